@@ -47,7 +47,9 @@ def train(habits: DataFrame, segments: int) -> DataFrame:
         centres = [[0.0] * len(HABITS)]
     else:
         points = habits.select(array_to_vector(F.array(*(_scaled(habit, *scaling[habit]) for habit in HABITS))))
-        centres = KMeans(k=segments, seed=1, maxIter=50, tol=0.01).fit(points.toDF("features")).clusterCenters()
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=1, maxIter=50, tol=0.01, solver="row")
+        centres = kmeans.fit(points.toDF("features")).clusterCenters()
     rows = [
         (segment, habit, float(value), *scaling[habit])
         for segment, centre in enumerate(sorted(centres, key=lambda centre: -centre[-1]))

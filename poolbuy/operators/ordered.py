@@ -97,7 +97,7 @@ def over_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str], **meas
 
 
 def _with_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str], cut_count: int, row_count: int) -> DataFrame:
-    """Add ``_slice``: how many of the group's cuts lie before the row, or null if the group has none.
+    """Add ``_slice``: how many of the group's cuts lie before the row, and ``_is_cut``: whether it has any.
 
     Cuts are rows picked by hash. So a group gets them in proportion to its size, they also fall between rows
     that tie in time, and a retried task picks the same ones.
@@ -112,11 +112,12 @@ def _with_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str], cut_co
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    # A binary search, unrolled so that it stays in generated code and never copies the array.
-    sliced = _attach(rows, cuts, by).withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
+    # A binary search, unrolled so that it stays in generated code and never copies the array. Nothing may
+    # filter on _slice: pushing a filter through these steps would double its size at each of them.
+    sliced = _attach(rows, cuts, by).selectExpr("*", "_cuts IS NOT NULL AS _is_cut", "0 AS _slice")
     for step in (2**bit for bit in reversed(range(cut_count.bit_length()))):
-        is_beyond = F.expr(f"get(_cuts, _slice + {step - 1})") < position
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_beyond, step).otherwise(0))
+        is_beyond = f"get(_cuts, _slice + {step - 1}) < struct({', '.join(order)})"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {step}, 0)"))
     return sliced.drop("_cuts")
 
 
@@ -126,7 +127,7 @@ def _across_slices(
     """What the other slices of its group add to each slice. There are at most two slices per cut."""
     position = F.struct(*order)
     summaries = (
-        sliced.where("_slice IS NOT NULL")
+        sliced.where("_is_cut")
         .groupBy(*by, "_slice")
         .agg(*(measure.summarize(measure.value, position).alias(name) for name, measure in measures.items()))
     )

@@ -1,6 +1,6 @@
 WITH queue AS (
     SELECT o.order_id, p.product_id, g.groupbuy_id, o.quantity,
-           coalesce(p.stock_qty, 0) + o.quantity - sum(o.quantity) OVER in_turn AS stock_left
+           coalesce(p.stock_qty, 0) - (sum(o.quantity) OVER in_turn - o.quantity) AS stock_left
     FROM (SELECT DISTINCT * FROM gb_order) o
     JOIN gb_groupbuy g USING (groupbuy_id)
     JOIN gb_product p USING (product_id)
