@@ -72,7 +72,9 @@ def busiest_groupbuys(db: Database, min_share: float) -> DataFrame:
         .select("groupbuy_id", F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN)).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(groupbuy_id, {tracked}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
+        # Grouped by a constant, as Spark fails to combine the sketches of a partition that has none.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total_rows")
         .toDF("groupbuy_id", "estimated_rows", "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * min_share))

@@ -1,0 +1,13 @@
+"""A new marketplace has no rows yet, and every job must cope with that."""
+
+import pytest
+
+from poolbuy.cli import JOBS
+
+# The jobs that report on tables, rules or views rather than on rows.
+ROWS_ABOUT_NOTHING = {"setup_database": 38, "load_tables": 7, "validate_tables": 28, "register_views": 21}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_runs_on_empty_tables(spark, empty, job):
+    assert len(JOBS[job](spark, empty).collect()) == ROWS_ABOUT_NOTHING.get(job, 0)
