@@ -14,7 +14,7 @@ from poolbuy.database import Database
 from poolbuy.defaults import AS_OF
 from poolbuy.models import cancellation, delivery, recommendations, segments, success
 from poolbuy.operators.frames import literal_rows
-from poolbuy.plans import changes, flows, integrity, loading, purge, settlement, setup
+from poolbuy.plans import changes, flows, history, integrity, loading, progress, purge, settlement, setup
 from poolbuy.reports import jobs as reports
 from poolbuy.session import start_session
 from poolbuy.sources.store import Store
@@ -28,7 +28,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(setup, loading, integrity, views),
-    *(writes, flows, changes, settlement, purge),
+    *(writes, flows, changes, progress, history, settlement, purge),
     *(reports, groupbuys, orders, payments),
     *(success, cancellation, delivery, recommendations, segments),
 )

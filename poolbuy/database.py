@@ -12,12 +12,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from poolbuy.operators.frames import rekeyed
-from poolbuy.schema import Table
+from poolbuy.schema import SCRIPT_LINE, Table
 from poolbuy.session import in_parallel
-from poolbuy.sources import files
+from poolbuy.sources import files, values_script
 from poolbuy.sources.store import Store, Written
 
-# One folder, or several that are searched in order. Each is a store or an export.
+# One place, or several that are searched in order. Each is a store, an export, or a script file (*.sql).
 Source = str | Sequence[str]
 
 
@@ -26,8 +26,8 @@ def export_path(folder: str, table: Table) -> str:
     return files.join(folder, f"{table.name}.parquet")
 
 
-def folders_of(source: Source) -> list[str]:
-    return [str(source)] if isinstance(source, (str, os.PathLike)) else [str(folder) for folder in source]
+def places_of(source: Source) -> list[str]:
+    return [str(source)] if isinstance(source, (str, os.PathLike)) else [str(place) for place in source]
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,33 @@ def _stored(table: Table, store: Store, written: Written) -> _Input:
     return _Input(store.read(written).select(*table.columns), written.has_copies, store.paths(written))
 
 
+def _folder(spark: SparkSession, folder: str) -> Callable[[Table], _Input | None]:
+    """Looks for tables in the version of a store that is the latest now, or else in an export."""
+    store = Store(spark, folder)
+
+    def look_for(table: Table) -> _Input | None:
+        if table.name in store:
+            return _stored(table, store, store.tables[table.name])
+        path = export_path(store.root, table)
+        if files.FileSystem(spark, path).exists(path):
+            return _Input(spark.read.schema(table.schema).parquet(path), table.redelivered, [path])
+        return None
+
+    return look_for
+
+
+def _script(spark: SparkSession, path: str) -> Callable[[Table], _Input | None]:
+    """Offers a text file's lines as the script table."""
+
+    def look_for(table: Table) -> _Input | None:
+        if table is not SCRIPT_LINE:
+            return None
+        fingerprint = files.FileSystem(spark, path).fingerprint(path)
+        return _Input(values_script.read_lines(spark, path), has_copies=False, token=fingerprint)
+
+    return look_for
+
+
 class Database:
     """Declared tables as lazy DataFrames, each opened when it is first used.
 
@@ -57,16 +84,13 @@ class Database:
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Database:
-        """Read each table, under its declared schema, from the first folder of ``source`` that has it."""
-        stores = [Store(spark, folder) for folder in folders_of(source)]
+        """Read each table, under its declared schema, from the first place of ``source`` that has it."""
+        places = [_script(spark, path) if path.endswith(".sql") else _folder(spark, path) for path in places_of(source)]
 
         def find(table: Table) -> _Input:
-            for store in stores:
-                if written := store.tables.get(table.name):
-                    return _stored(table, store, written)
-                path = export_path(store.root, table)
-                if files.FileSystem(spark, path).exists(path):
-                    return _Input(spark.read.schema(table.schema).parquet(path), table.redelivered, [path])
+            for look_in in places:
+                if found := look_in(table):
+                    return found
             raise FileNotFoundError(f"{table.name} is not in {source}")
 
         return cls(spark, find)
@@ -92,6 +116,10 @@ class Database:
         # which Spark can only deduplicate without a sort if it is part of the grouping.
         return frame.dropDuplicates([table.key]) if columns else frame.distinct()
 
+    def paths(self, table: Table) -> list[str]:
+        """The files or folders that hold ``table``; none if it is computed."""
+        return list(self._find(table).paths)
+
     def replace(self, table: Table, frame: DataFrame) -> Database:
         """A database in which ``table`` holds ``frame``, which must add no copies of its own."""
         replacement = _Input(frame.select(*table.columns), self._find(table).has_copies)
@@ -116,7 +144,7 @@ class Database:
         """
 
         def check_files(table: Table) -> None:
-            if paths := self._find(table).paths:
+            if paths := self.paths(table):
                 table.check(self.spark.read.parquet(*paths).schema)
 
         in_parallel(self.spark, check_files, tables)

@@ -16,7 +16,11 @@ from poolbuy.schema import ORDER
 from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store
 
-MODEL = Classifier("cancellation_model", features=("log_quantity", "log_price", "log_days_left"), parties=("member_id",))
+MODEL = Classifier(
+    "cancellation_model",
+    features=("log_quantity", "log_price", "log_days_left"),
+    parties=("member_id",),
+)
 
 
 def order_cases(db: Database) -> DataFrame:

@@ -22,7 +22,7 @@ from poolbuy.defaults import RECOMMENDATION_CUTOFF
 from poolbuy.functions import instant
 from poolbuy.operators.frames import clustered_by, rekeyed, union_all
 from poolbuy.operators.ordered import group_sum, over_groups, sum_before
-from poolbuy.sources.scratch import materialize
+from poolbuy.sources.scratch import materialize, materialize_all
 from poolbuy.sources.store import Store
 
 MARKET_SHELF = "market"
@@ -64,7 +64,8 @@ def weigh_tastes(picks: DataFrame) -> DataFrame:
     counts = picks.groupBy("member_id", "shelf").count()
     is_market = F.col("shelf") == MARKET_SHELF
     members = counts.groupBy("member_id").agg(
-        F.sum(F.when(is_market, F.col("count"))).alias("owned"), F.sum(F.when(~is_market, F.col("count"))).alias("picks")
+        F.sum(F.when(is_market, F.col("count"))).alias("owned"),
+        F.sum(F.when(~is_market, F.col("count"))).alias("picks"),
     )
     weight = F.when(is_market, MARKET_WEIGHT).otherwise(F.col("count") / F.col("picks"))
     return counts.join(rekeyed(members, "member_id"), "member_id").select(
@@ -92,11 +93,11 @@ def suggest(tastes: DataFrame, shelves: DataFrame, owned: DataFrame, top: int) -
     )
 
 
-def count_hits(suggestions: DataFrame, later: DataFrame) -> DataFrame:
-    """One row: how many suggestions were bought ``later``. The later best seller needs no model and is left out."""
+def hit_targets(later: DataFrame) -> DataFrame:
+    """What each member bought ``later``, except that time's best seller, which it takes no model to suggest."""
     best_seller = later.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(1)
-    bought = later.join(best_seller, "product_id", "left_anti").select("member_id", "product_id").distinct()
-    return suggestions.join(bought, ["member_id", "product_id"], "left_semi").agg(F.count("*").alias("hits"))
+    is_other = F.col("product_id") != best_seller.select("product_id").scalar()
+    return later.where(is_other).select("member_id", "product_id").distinct()
 
 
 def recommend_products(
@@ -113,22 +114,23 @@ def recommend_products(
     store = Store(spark, target)
     bought = materialize(purchases(Database.open(spark, source)))
     is_past = F.col("ordered_at") < instant(cutoff)
-    picks = materialize(shelf_picks(bought.where(is_past)))
-    model = store.stage_all({"recommendation_tastes": weigh_tastes(picks), "recommendation_shelves": rank_shelves(picks)})
+    picks, targets = materialize_all(shelf_picks(bought.where(is_past)), hit_targets(bought.where(~is_past)))
+    model = store.stage_all(
+        {"recommendation_tastes": weigh_tastes(picks), "recommendation_shelves": lambda: rank_shelves(picks)}
+    )
     tastes, shelves = map(store.read, model.values())
 
     is_market = F.col("shelf") == MARKET_SHELF
     owned = picks.where(is_market)
-    methods = {
-        "model": materialize(suggest(tastes, shelves, owned, top)),
-        "best_sellers": suggest(tastes.where(is_market), shelves, owned, top),
-    }
+    suggestions, best_sellers = materialize_all(
+        suggest(tastes, shelves, owned, top), suggest(tastes.where(is_market), shelves, owned, top)
+    )
     assessment = union_all(
-        count_hits(suggestions, bought.where(~is_past)).select(F.lit(method).alias("method"), "hits")
-        for method, suggestions in methods.items()
+        found.join(targets, targets.columns, "left_semi").selectExpr(f"'{method}' AS method", "count(*) AS hits")
+        for method, found in (("model", suggestions), ("best_sellers", best_sellers))
     )
-    suggestions = clustered_by(methods["model"], "member_id", "rank_no")
-    store.publish({**model, "recommendations": suggestions, "recommendation_quality": assessment})
+    by_member = clustered_by(suggestions, "member_id", "rank_no")
+    store.publish({**model, "recommendations": by_member, "recommendation_quality": assessment})
     return store.read("recommendations")
 
 

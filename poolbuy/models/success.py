@@ -17,7 +17,9 @@ from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store
 
 MODEL = Classifier(
-    "success_model", features=("log_target", "log_price", "log_days", "discount"), parties=("organizer_id", "product_id")
+    "success_model",
+    features=("log_target", "log_price", "log_days", "discount"),
+    parties=("organizer_id", "product_id"),
 )
 
 

@@ -19,9 +19,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str | StructType) -> DataFrame:
     """A few constant rows. Handed over as Arrow they become part of the plan, and need no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
 

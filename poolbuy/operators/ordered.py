@@ -68,11 +68,14 @@ def next_row(*columns: str) -> Measure:
     return Measure(F.struct(*columns), lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)
 
 
-def over_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def over_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], *, in_order: bool = False, **measures: Measure
+) -> DataFrame:
     """Add a column for each of ``measures``, taken over the groups ``by`` or, without any, over all rows.
 
-    ``order`` ascends with nulls first and must tell any two rows of a group apart. ``rows`` is computed
-    right away, and only once.
+    ``order`` ascends with nulls first and must tell any two rows of a group apart. With ``in_order`` the
+    result is sorted by group and order across its partitions, which takes no second shuffle. ``rows`` is
+    computed right away, and only once.
     """
     columns = rows.columns
     if not by:
@@ -81,14 +84,15 @@ def over_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str], **meas
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     cut_count = min(measured["count"] // slice_rows, MAX_CUTS)
 
+    piece = list(by)
     if cut_count:
-        rows = _with_slice(rows, by, order, cut_count, measured["count"])
-        window = Window.partitionBy(*by, "_slice").orderBy(*order)
-    else:
-        window = Window.partitionBy(*by).orderBy(*order)
-    result = rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
+        rows, piece = _with_slice(rows, by, order, cut_count, measured["count"]), [*by, "_slice"]
+    window = Window.partitionBy(*piece).orderBy(*order)
+    result = (rows.repartitionByRange(*piece) if in_order else rows).withColumns(
+        {name: measure.over(measure.value, window) for name, measure in measures.items()}
+    )
     if cut_count:
-        result = _attach(result, _across_slices(rows, by, order, measures), [*by, "_slice"])
+        result = _attach(result, _across_slices(rows, by, order, measures), piece)
 
     def combined(name: str) -> Column:
         return measures[name].combine(F.col(name), F.col(f"_across_{name}") if cut_count else F.lit(None))

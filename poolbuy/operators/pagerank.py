@@ -4,24 +4,25 @@ Up to a common factor, the scores solve ``x = 1 + flow(x)``, where ``flow`` hand
 along its edges. Nodes without outgoing edges only change that factor. Nodes without incoming edges score 1,
 so what they give is added once to a ``base``, and only the edges among the other nodes are iterated.
 
-The solver keeps a partial ``score`` and the ``residual`` that is still to be passed on. If every residual is
-within a share e of its node's base, every score is within the same share of the exact one.
+The solver keeps a partial ``score`` and the residual that is still to be settled and passed on. If every
+residual is within some share of its node's base, every score is within the same share of the exact one.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolbuy.operators.frames import rekeyed
+from poolbuy.operators.frames import rekeyed, union_all
 from poolbuy.sources.scratch import materialize, materialize_measured
 
-# How often the residual is passed along the edges between two writes of the state.
-HOPS = 12
-_RESIDUALS = [f"after_{hop}" for hop in range(HOPS + 1)]
+# Between two writes of the state the residual makes some plain hops, and then some whose results are blended.
+PLAIN_HOPS = 6
+BLENDED_HOPS = 6
+_RESIDUALS = [f"residual_{hop}" for hop in range(BLENDED_HOPS + 1)]
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -29,83 +30,95 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     ``edges`` holds one row per ``source`` and ``target``, with a positive ``weight``.
     """
-    edges = materialize(edges)
-    nodes = (
-        edges.selectExpr("stack(2, source, weight, false, target, NULL, true) AS (source, weight, receives)")
-        .groupBy("source")
-        .agg(F.sum("weight").alias("out_weight"), F.max("receives").alias("source_receives"))
-    )
-    # A node's shares add up to 1, so those of the nodes that receive nothing add up to their number.
-    links, measured = materialize_measured(
-        edges.join(rekeyed(nodes, "source"), "source").selectExpr(
-            "source", "target", "weight / out_weight AS share", "source_receives"
-        ),
-        givers=F.expr("coalesce(sum(IF(source_receives, 0, share)), 0)"),
-    )
-    receivers, counted = materialize_measured(
+    # A node's shares add up to 1, so those of the nodes that only give add up to their number.
+    outer_shares = F.expr("coalesce(sum(IF(is_inner, 0, share)), 0)")
+    links, outer = materialize_measured(_with_shares(materialize(edges)), count=outer_shares)
+    receivers, inner = materialize_measured(
         links.groupBy(F.col("target").alias("node")).agg(
-            F.count("*").alias("in_degree"),
-            (1 + damping * F.expr("sum(IF(source_receives, 0, share))")).alias("base"),
+            F.count("*").alias("in_degree"), (1 + damping * outer_shares).alias("base")
         ),
         count=F.count("*"),
     )
-    inner_links = links.where("source_receives").select("source", "target", (damping * F.col("share")).alias("share"))
+    inner_links = links.where("is_inner").select("source", "target", (damping * F.col("share")).alias("share"))
 
     # Scaling to the mean divides by a sum with the same relative error, which can double it.
     scores = _solve(receivers, inner_links, tolerance / (2 + tolerance))
-    giver_count = round(measured["givers"])
     score_sum = scores.agg(F.sum("score")).first()[0] or 1.0
-    scale = (giver_count + counted["count"]) / (giver_count + score_sum)
+    scale = (outer["count"] + inner["count"]) / (outer["count"] + score_sum)
     return scores.select("node", "in_degree", (F.col("score") * scale).alias("score"))
 
 
+def _with_shares(edges: DataFrame) -> DataFrame:
+    """Each edge's ``share`` of its source's weight, and ``is_inner`` if that source has incoming edges."""
+    sources = (
+        edges.selectExpr("stack(2, source, weight, false, target, NULL, true) AS (source, weight, receives)")
+        .groupBy("source")
+        .agg(F.sum("weight").alias("out_weight"), F.max("receives").alias("is_inner"))
+    )
+    return edges.join(rekeyed(sources, "source"), "source").selectExpr(
+        "source", "target", "weight / out_weight AS share", "is_inner"
+    )
+
+
 def _solve(receivers: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """Pass the residual on, ``HOPS`` hops at a time, until it is small enough everywhere."""
-    # A link without a share from each node to itself carries the node's own columns through the grouping.
-    routes = links.unionByName(receivers.selectExpr("node AS source", "node AS target"), allowMissingColumns=True)
-    state = receivers.selectExpr("*", "0D AS score", f"base AS {_RESIDUALS[0]}")
+    """Add ``score`` to the ``receivers`` by passing the residual on until it is small enough everywhere."""
+    routes = union_all([links, receivers.selectExpr("node AS source", "node AS target")])
+    first = _RESIDUALS[0]
+    state = receivers.selectExpr("*", "0D AS score", f"base AS {first}")
     while True:
-        for held, received in zip(_RESIDUALS, _RESIDUALS[1:]):
-            kept = [F.expr(f"max(IF(share IS NULL, {column}, NULL)) AS {column}") for column in state.columns[1:]]
-            state = (
-                routes.join(rekeyed(state, "node"), F.expr("source = node"))
-                .groupBy(F.expr("target AS node"))
-                .agg(*kept, F.expr(f"coalesce(sum(share * {held}), 0) AS {received}"))
-            )
-        state = materialize(state)
+        for _ in range(PLAIN_HOPS):
+            state = _hop(state, routes, kept={"score": f"score + {first}"}, sent=first, received=first)
+        for sent, received in pairwise(_RESIDUALS):
+            state = _hop(state, routes, {column: column for column in state.columns[1:]}, sent, received)
+        state = materialize(state.join(receivers, "node"))
+
         weights, error = _best_blend(state)
-        # Blending the residuals of several hops goes with settling each by the weight of the later ones.
+        # Going on from a blend of the residuals means settling each by the weight of the later ones.
         settled = F.col("score") + _blend(1 - np.cumsum(weights))
-        state = state.select(*receivers.columns, settled.alias("score"), _blend(weights).alias(_RESIDUALS[0]))
+        state = state.select(*receivers.columns, settled.alias("score"), _blend(weights).alias(first))
         if error <= tolerance:
             return state
 
 
+def _hop(state: DataFrame, routes: DataFrame, kept: dict[str, str], sent: str, received: str) -> DataFrame:
+    """Pass one column along the links.
+
+    The route without a share from each node to itself carries what is ``kept`` through the grouping. Thus
+    ``state`` is read once, and a chain of hops is one plan that shuffles the links only once.
+    """
+    carried = (F.expr(f"sum(IF(share IS NULL, {value}, 0)) AS {name}") for name, value in kept.items())
+    return (
+        routes.join(rekeyed(state, "node"), F.expr("source = node"))
+        .groupBy(F.expr("target AS node"))
+        .agg(*carried, F.expr(f"coalesce(sum(share * {sent}), 0) AS {received}"))
+    )
+
+
 def _best_blend(state: DataFrame) -> tuple[np.ndarray, float]:
-    """Weights for the hops' residuals that add up to 1, and the largest relative residual that they leave.
+    """Weights for the residuals that add up to 1, and the largest relative residual that they leave.
 
     Score that circles among a few nodes fades only by the damping. The least-squares blend cancels it
-    (reduced rank extrapolation), which saves about two thirds of the hops. It is used only if it leaves
-    less in total than the last hop alone, so convergence is never slower than that of plain iteration.
+    (reduced rank extrapolation), which saves over half the hops. It is used only if it leaves less in total
+    than the last hop alone, so convergence is as certain as that of plain iteration.
     """
-    last_hop = np.eye(HOPS + 1)[-1]
-    options = [last_hop, _least_squares_weights(state)]
+    options = [np.eye(len(_RESIDUALS))[-1]]
+    gram = _gram_matrix(state)
+    if (norms := np.sqrt(np.diag(gram))).all():
+        weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-13 * np.eye(len(norms)), 1 / norms) / norms
+        options.append(weights / weights.sum())
+
     sizes = [F.abs(_blend(weights)) for weights in options]
-    left = state.agg(*(F.array(F.sum(size), F.max(size / F.col("base"))) for size in sizes)).first()
-    best = min(range(len(options)), key=lambda option: left[option][0] or 0.0)
-    return options[best], left[best][1] or 0.0
+    left = state.agg(*(F.struct(F.sum(size), F.max(size / F.col("base"))) for size in sizes)).first()
+    weights, (_, largest) = min(zip(options, left), key=lambda option: option[1][0] or 0.0)
+    return weights, largest or 0.0
 
 
-def _least_squares_weights(state: DataFrame) -> np.ndarray:
+def _gram_matrix(state: DataFrame) -> np.ndarray:
+    """The inner products of the residuals, each taken relative to its node's base."""
     products = (f"sum({x} * {y} / (base * base))" for x, y in combinations_with_replacement(_RESIDUALS, 2))
-    gram = np.zeros((HOPS + 1, HOPS + 1))
-    gram[np.triu_indices(HOPS + 1)] = [product or 0.0 for product in state.selectExpr(*products).first()]
-    gram += np.triu(gram, 1).T
-    norms = np.sqrt(np.diag(gram))
-    if not norms.all():
-        return np.eye(HOPS + 1)[-1]
-    weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-13 * np.eye(HOPS + 1), 1 / norms) / norms
-    return weights / weights.sum()
+    gram = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
+    gram[np.triu_indices_from(gram)] = [product or 0.0 for product in state.selectExpr(*products).first()]
+    return gram + np.triu(gram, 1).T
 
 
 def _blend(weights: np.ndarray) -> Column:

@@ -1,4 +1,4 @@
-"""What follows from the change log of the orders: the merged table, refreshed progress and status histories.
+"""Merging the change log into the orders.
 
 Of one order's changes, the one with the greater ``change_id`` is the later. Their times may tie and they may
 arrive in any order, so neither is used to sequence them.
@@ -7,35 +7,11 @@ arrive in any order, so neither is used to sequence them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from poolbuy import facts
 from poolbuy.database import Database, Source
-from poolbuy.functions import first_that_applies, is_live, total
-from poolbuy.operators.frames import latest_per_key
-from poolbuy.operators.ordered import next_row, over_groups, previous_row, sum_before
+from poolbuy.operators.frames import latest_per_key, union_all
 from poolbuy.run import Run
-from poolbuy.schema import GROUPBUY, ORDER, ORDER_CHANGE
-
-TOTALS = "groupbuy_totals"
-
-
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Each changed order as its last change left it, with ``last_change_id`` and ``is_deleted``."""
-    return latest_per_key(changes, ["order_id"], "change_id").selectExpr(
-        *ORDER.columns, "change_id AS last_change_id", "op = 'delete' AS is_deleted"
-    )
-
-
-def _changed_ids(db: Database) -> DataFrame:
-    return db[ORDER_CHANGE].select("order_id").distinct()
-
-
-def merged_orders(db: Database) -> DataFrame:
-    """The orders after all changes. Any change but a delete puts its row in, whether the order existed or not."""
-    untouched = db.without(ORDER, _changed_ids(db)).rows(ORDER)
-    upserts = deciding_changes(db[ORDER_CHANGE]).where("NOT is_deleted").drop("is_deleted")
-    return untouched.unionByName(upserts, allowMissingColumns=True)
+from poolbuy.schema import ORDER, ORDER_CHANGE
 
 
 def merge_order_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -46,127 +22,19 @@ def merge_order_changes(spark: SparkSession, source: Source, target: str | None
     return run.read(ORDER.name)
 
 
-def refresh_progress_from_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Bring ``groupbuy_totals`` up to date with the change log, and list the group buys that it moves.
-
-    The exported orders are totalled once. As their log grows, a refresh only takes the changed orders out of
-    these totals and puts their last versions in, and only writes the group buys whose totals are out of date.
-    """
-    baseline = Run("progress_baseline", spark, source, target, [GROUPBUY, ORDER])
-    if not baseline.is_finished:
-        orders = facts.live_orders(baseline.db, "groupbuy_id", "member_id", "quantity")
-        tallies = baseline.step("buyer_tallies", lambda: _tally(orders.withColumn("sign", F.lit(1))))
-        old_totals = baseline.step("exported_totals", lambda: _totals(baseline.db, tallies))
-        baseline.finish({TOTALS: baseline.store.stage_keyed(TOTALS, old_totals, ["groupbuy_id"])})
-
-    run = Run("progress_refresh", spark, source, baseline.store.root, [GROUPBUY, ORDER, ORDER_CHANGE])
-    if not run.is_finished:
-        old_totals = baseline.read("exported_totals")
-        moves = run.step("progress_moves", lambda: _moves(run.db, baseline.read("buyer_tallies"), old_totals))
-        new_totals = old_totals.join(moves, "groupbuy_id", "left").selectExpr(
-            "groupbuy_id",
-            "target_qty",
-            "coalesce(new_qty, ordered_qty) AS ordered_qty",
-            "coalesce(new_participants, participant_count) AS participant_count",
-        )
-        stale = new_totals.join(run.store.read(TOTALS), ["groupbuy_id", "ordered_qty", "participant_count"], "left_anti")
-        run.finish({TOTALS: run.store.stage_upsert(TOTALS, stale.select(*old_totals.columns), ["groupbuy_id"])})
-    return run.read("progress_moves")
-
-
-def _tally(signed_orders: DataFrame) -> DataFrame:
-    """Orders and units per group buy and buyer. Unlike a count of distinct buyers, these can be subtracted."""
-    return signed_orders.groupBy("groupbuy_id", "member_id").agg(
-        F.sum("sign").alias("orders"), total(F.expr("bigint(sign) * quantity")).alias("units")
-    )
-
-
-def _totals(db: Database, tallies: DataFrame) -> DataFrame:
-    totals = tallies.groupBy("groupbuy_id").agg(
-        F.sum("units").alias("ordered_qty"), F.count("member_id").alias("participant_count")
-    )
-    return (
-        facts.groupbuys(db, "target_qty")
-        .join(totals, "groupbuy_id", "left")
-        .fillna({"ordered_qty": 0, "participant_count": 0})
-    )
-
-
-def _moves(db: Database, tallies: DataFrame, old_totals: DataFrame) -> DataFrame:
-    """The group buys whose totals the log changes, before and after, and whether they cross their target."""
-    columns = ["order_id", "groupbuy_id", "member_id", "quantity"]
-    retracted = db[ORDER].where(is_live()).select(*columns).distinct().join(_changed_ids(db), "order_id", "left_semi")
-    asserted = deciding_changes(db[ORDER_CHANGE]).where(is_live() & ~F.col("is_deleted")).select(*columns)
-    deltas = _tally(retracted.withColumn("sign", F.lit(-1)).unionByName(asserted.withColumn("sign", F.lit(1))))
-
-    held = tallies.where("member_id IS NOT NULL").selectExpr("groupbuy_id", "member_id", "orders AS held")
-    shifts = (
-        deltas.join(held, ["groupbuy_id", "member_id"], "left")
-        .fillna({"held": 0})
-        .groupBy("groupbuy_id")
-        .agg(
-            F.expr("sum(units) AS qty_shift"),
-            F.expr("sum(IF(member_id IS NULL, 0, int(held + orders > 0) - int(held > 0))) AS participant_shift"),
-        )
-        .where("qty_shift <> 0 OR participant_shift <> 0")
-    )
-    crossing = first_that_applies(
-        {
-            "reached": F.expr("old_qty < target_qty AND target_qty <= new_qty"),
-            "lost": F.expr("new_qty < target_qty AND target_qty <= old_qty"),
-        },
-        otherwise="none",
-    )
-    return (
-        shifts.join(old_totals, "groupbuy_id")
-        .selectExpr(
-            "groupbuy_id",
-            "target_qty",
-            "ordered_qty AS old_qty",
-            "ordered_qty + qty_shift AS new_qty",
-            "participant_count AS old_participants",
-            "participant_count + participant_shift AS new_participants",
-        )
-        .withColumn("crossing", crossing)
-        .drop("target_qty")
-    )
-
+def merged_orders(db: Database) -> DataFrame:
+    """The orders after all changes. Any change but a delete puts its row in, whether the order existed or not."""
+    untouched = db.without(ORDER, changed_order_ids(db)).rows(ORDER)
+    upserts = deciding_changes(db[ORDER_CHANGE]).where("NOT is_deleted").drop("is_deleted")
+    return union_all([untouched, upserts])
 
-def status_history(db: Database) -> DataFrame:
-    """One row per order and unbroken stretch in one status, or deleted, with the times at which it held.
 
-    The stretch that the export shows has no known start. Orders without changes skip the windows.
-    """
-    exported = db.rows(ORDER, "status").withColumn("is_deleted", F.lit(False))
-    logged = db.rows(ORDER_CHANGE, "order_id", "changed_at", "op", "status").selectExpr(
-        "order_id", "IF(op = 'delete', NULL, status) AS status", "op = 'delete' AS is_deleted", "change_id", "changed_at"
-    )
-    # The exported state has no change_id, and null sorts first.
-    states = logged.unionByName(exported.join(_changed_ids(db), "order_id", "left_semi"), allowMissingColumns=True)
-    turns = (
-        over_groups(states, ["order_id"], ["change_id"], previous=previous_row("status", "is_deleted"))
-        .where("NOT (status <=> previous.status AND is_deleted <=> previous.is_deleted)")
-        .drop("previous")
-    )
-    changed = over_groups(turns, ["order_id"], ["change_id"], earlier=sum_before(F.lit(1)), next=next_row("changed_at"))
-    versions = changed.selectExpr(
-        "order_id",
-        "int(earlier + 1) AS version_no",
-        "status",
-        "is_deleted",
-        "changed_at AS valid_from",
-        "next.changed_at AS valid_to",
-        "next IS NULL AS is_current",
-    )
-    unchanged = exported.join(_changed_ids(db), "order_id", "left_anti")
-    return versions.unionByName(
-        unchanged.selectExpr("*", "1 AS version_no", "true AS is_current"), allowMissingColumns=True
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """Each changed order as its last change left it, with ``last_change_id`` and ``is_deleted``."""
+    return latest_per_key(changes, ["order_id"], "change_id").selectExpr(
+        *ORDER.columns, "change_id AS last_change_id", "op = 'delete' AS is_deleted"
     )
 
 
-def order_status_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish every order's statuses over time, each with the period in which it held."""
-    run = Run("order_status_history", spark, source, target, [ORDER, ORDER_CHANGE])
-    if not run.is_finished:
-        run.finish({"order_status_history": status_history(run.db)})
-    return run.read("order_status_history")
+def changed_order_ids(db: Database) -> DataFrame:
+    return db[ORDER_CHANGE].select("order_id").distinct()

@@ -1,13 +1,7 @@
-"""Several writes in sequence, for one role or for all, published as one next version of the database.
-
-Each write sees what the writes before it have done. Between writes only the outcomes are stored, from which
-a restart picks up; a table is rewritten once, at the end, however many writes touch it.
-"""
+"""Several writes in sequence, for one role or for all, published as one next version of the database."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -15,53 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolbuy import facts
-from poolbuy.database import Database, Source
+from poolbuy.database import Source
 from poolbuy.defaults import AS_OF
 from poolbuy.functions import money, total
 from poolbuy.operators.frames import clustered_by, union_all
 from poolbuy.plans import integrity
-from poolbuy.run import Builds, Run
-from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PRODUCT, WRITABLE_TABLES, Table
+from poolbuy.run import Run
+from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PRODUCT, WRITABLE_TABLES
 from poolbuy.views import catalog, organizer
 from poolbuy.writes import audit, rules
-from poolbuy.writes.guards import Create, Delete
-
-
-@dataclass(frozen=True)
-class Batch:
-    """A sequence of writes: the database ``before`` and ``after`` them, and each one's ``outcomes``."""
-
-    before: Database
-    after: Database
-    outcomes: dict[Create | Delete, DataFrame]
-
-    @classmethod
-    def judge(cls, run: Run, writes: Sequence[Create | Delete], as_of: datetime = AS_OF) -> Batch:
-        db, outcomes = run.db, {}
-        for write in writes:
-            outcomes[write] = run.step(write.outcome_table, partial(write.judge, db, as_of))
-            db = write.apply(db, outcomes[write])
-        return cls(run.db, db, outcomes)
-
-    def accepted(self, write: Create | Delete) -> DataFrame:
-        return self.outcomes[write].where("outcome = 'ok'")
-
-    def next_tables(self) -> Builds:
-        return {write.table.name: partial(self.after.rows, write.table) for write in self.outcomes}
-
-
-def _inputs(writes: Sequence[Create | Delete]) -> list[Table]:
-    return [table for write in writes for table in write.inputs]
+from poolbuy.writes.batch import Batch, inputs_of
 
 
 def member_flow(spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Start group buys, place and withdraw orders, and show what that did to every group buy."""
     writes = rules.writes_of("member")
-    run = Run("member_flow", spark, source, target, _inputs(writes), as_of)
+    run = Run("member_flow", spark, source, target, inputs_of(writes), as_of)
     if not run.is_finished:
-        batch = Batch.judge(run, writes, as_of)
-        run.steps({**batch.next_tables(), "member_flow_report": partial(_groupbuy_movements, batch)})
-        run.finish()
+        batch = Batch(run, run.db, writes, as_of)
+        run.finish({**batch.next_tables(), "member_flow_report": partial(_groupbuy_movements, batch)})
     catalog.register(run.next_db, "member", as_of)
     return run.read("member_flow_report")
 
@@ -96,14 +62,13 @@ def _groupbuy_movements(batch: Batch) -> DataFrame:
 def organizer_flow(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Withdraw group buys, export the organizers' summaries and order lists, and account for the exports."""
     writes = rules.writes_of("organizer")
-    run = Run("organizer_flow", spark, source, target, [*_inputs(writes), PRODUCT, MEMBER])
+    run = Run("organizer_flow", spark, source, target, [*inputs_of(writes), PRODUCT, MEMBER])
     if not run.is_finished:
-        batch = Batch.judge(run, writes)
+        batch = Batch(run, run.db, writes)
+        summary, orders = organizer.groupbuy_summary(batch.after), organizer.groupbuy_orders(batch.after)
         exports = {
-            "organizer_summary": lambda: clustered_by(
-                organizer.groupbuy_summary(batch.after), "organizer_id", "groupbuy_id"
-            ),
-            "organizer_orders": lambda: clustered_by(organizer.groupbuy_orders(batch.after), "organizer_id", "order_id"),
+            "organizer_summary": clustered_by(summary, "organizer_id", "groupbuy_id"),
+            "organizer_orders": clustered_by(orders, "organizer_id", "order_id"),
         }
         run.steps({**batch.next_tables(), **exports})
         run.finish({"organizer_flow_report": _export_totals(batch, *map(run.read, exports))})
@@ -131,11 +96,10 @@ def _export_totals(batch: Batch, summary: DataFrame, orders: DataFrame) -> DataF
 def admin_flow(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Add and remove members, suppliers and products, and list each as added, removed or kept."""
     writes = rules.writes_of("admin")
-    run = Run("admin_flow", spark, source, target, _inputs(writes))
+    run = Run("admin_flow", spark, source, target, inputs_of(writes))
     if not run.is_finished:
-        batch = Batch.judge(run, writes)
-        run.steps({**batch.next_tables(), "admin_flow_report": partial(_effects, batch)})
-        run.finish()
+        batch = Batch(run, run.db, writes)
+        run.finish({**batch.next_tables(), "admin_flow_report": partial(_effects, batch)})
     catalog.register(run.next_db, "admin")
     return run.read("admin_flow_report")
 
@@ -164,19 +128,35 @@ def apply_write_batch(
 
     Nothing is published if the next tables would hold an orphan or a repeated key that the old ones did not.
     """
-    run = Run("apply_write_batch", spark, source, target, _inputs(rules.WRITES), as_of)
+    run = Run("apply_write_batch", spark, source, target, inputs_of(rules.WRITES), as_of)
+    if not run.is_finished:
+        unserved = audit.role_mismatches(run.db).where("required_role IS NULL")
+        _finish_batch(run, Batch(run, run.db, rules.WRITES, as_of), unserved)
+    return run.read("request_outcomes")
+
+
+def apply_permitted_writes(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Like ``apply_write_batch``, but hold each role to the writes that its own views offer.
+
+    Any other request is ``not_permitted``. It has no effect at all, so it cannot block a key for others.
+    """
+    run = Run("apply_permitted_writes", spark, source, target, inputs_of(rules.WRITES), as_of)
     if not run.is_finished:
-        batch = Batch.judge(run, rules.WRITES, as_of)
-        run.steps({**batch.next_tables(), "request_outcomes": partial(_request_outcomes, batch)})
-        integrity.require_none(integrity.added_violations(run.db, run.next_db, WRITABLE_TABLES))
-        run.finish()
+        batch = Batch(run, audit.without_role_mismatches(run.db), rules.WRITES, as_of)
+        _finish_batch(run, batch, audit.role_mismatches(run.db))
     return run.read("request_outcomes")
 
 
-def _request_outcomes(batch: Batch) -> DataFrame:
-    judged = [
+def _finish_batch(run: Run, batch: Batch, turned_away: DataFrame) -> None:
+    """Publish a batch once it is validated, with its outcomes and those of the requests that it never saw."""
+    decided = [
         outcomes.selectExpr(f"'{write.action}' AS action", "request_id", f"'{write.table}' AS target_table", "outcome")
         for write, outcomes in batch.outcomes.items()
     ]
-    unserved = audit.all_requests(batch.before).where("required_role IS NULL")
-    return union_all([*judged, unserved.selectExpr("action", "request_id", "target_table", "'unknown_table' AS outcome")])
+    reason = "IF(required_role IS NULL, 'unknown_table', 'not_permitted') AS outcome"
+    outcomes = union_all([*decided, turned_away.selectExpr("action", "request_id", "target_table", reason)])
+    run.steps({**batch.next_tables(), "request_outcomes": outcomes})
+    integrity.require_none(integrity.added_violations(run.db, run.next_db, WRITABLE_TABLES))
+    run.finish()

@@ -1,4 +1,4 @@
-"""Three ways to get the base tables into a store: as they are, with the rules enforced, or from a script."""
+"""Getting the base tables into a store, as they are, with the rules enforced or from a script, and out again."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from poolbuy.functions import any_null, first_that_applies
 from poolbuy.operators.frames import rekeyed, union_all
 from poolbuy.plans import integrity
 from poolbuy.run import Run
-from poolbuy.schema import BASE_TABLES, SCRIPT_LINE, Table
+from poolbuy.schema import BASE_TABLES, GENERATIONS, SCRIPT_LINE, Table
 from poolbuy.sources import values_script
+from poolbuy.sources.store import Tables
 
 
 def load_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -42,11 +43,15 @@ def load_with_quarantine(spark: SparkSession, source: Source, target: str | None
     """
     run = Run("load_with_quarantine", spark, source, target, BASE_TABLES)
     if not run.is_finished:
-        accepted, refused = run.db, {}
-        for table in BASE_TABLES:
-            refused[table] = run.step(f"{table}_quarantine", partial(refused_rows, run.db, table, refused))
-            accepted = accepted.without(table, refused[table])
-        run.steps({table.name: partial(accepted.rows, table) for table in BASE_TABLES})
+        refused: dict[Table, DataFrame] = {}
+        accepted: Tables = {}
+        for generation in GENERATIONS:
+            # A generation is checked while the accepted rows of the one before are written.
+            checked = {f"{table}_quarantine": partial(refused_rows, run.db, table, refused) for table in generation}
+            run.steps({**checked, **accepted})
+            refused |= {table: run.read(f"{table}_quarantine") for table in generation}
+            accepted = {table.name: run.db.without(table, refused[table]).rows(table) for table in generation}
+        run.steps(accepted)
         integrity.require_none(integrity.violations(run.next_db))
         run.finish()
     return union_all(
@@ -60,16 +65,14 @@ def refused_rows(db: Database, table: Table, refused: dict[Table, DataFrame]) ->
     rows = db[table]
     is_orphan = lost_parent = F.lit(False)
     for column, parent in table.parents.items():
-        exists, is_refused = f"{column}_exists", f"{column}_is_refused"
-        parents = (
-            db[parent]
-            .selectExpr(f"{parent.key} AS {column}", f"true AS {exists}")
-            .unionByName(refused[parent].selectExpr(f"{parent.key} AS {column}", f"true AS {is_refused}"), True)
-            .groupBy(column)
-            .agg(F.max(exists).alias(exists), F.max(is_refused).alias(is_refused))
+        is_refused = f"{column}_is_refused"
+        verdicts = union_all(
+            frame.selectExpr(f"{parent.key} AS {column}", f"{verdict} AS {is_refused}")
+            for frame, verdict in ((db[parent], "false"), (refused[parent], "true"))
         )
+        parents = verdicts.groupBy(column).agg(F.max(is_refused).alias(is_refused))
         rows = rows.join(rekeyed(parents, column), column, "left")
-        is_orphan, lost_parent = is_orphan | F.isnull(exists), lost_parent | F.col(is_refused)
+        is_orphan, lost_parent = is_orphan | F.isnull(is_refused), lost_parent | F.col(is_refused)
     reason = first_that_applies(
         {
             "missing_value": any_null(table.required),
@@ -95,3 +98,15 @@ def load_values_script(spark: SparkSession, source: Source, target: str | None =
         tables["script_quarantine"] = parsed.where("outcome <> 'ok'").select(*position, "text")
         run.finish({name: replace(written, has_copies=True) for name, written in run.store.stage_all(tables).items()})
     return run.read("script_tuples").select(*position, "row_values")
+
+
+def dump_values_script(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Write the base tables' required columns as a script of INSERT statements, parents before children.
+
+    It seeds a SQL database, or another store through ``load_values_script``.
+    """
+    run = Run("dump_values_script", spark, source, target, BASE_TABLES)
+    if not run.is_finished:
+        script = union_all(values_script.write_lines(run.db.rows(table), table) for table in BASE_TABLES)
+        run.finish({SCRIPT_LINE.name: script})
+    return run.read(SCRIPT_LINE.name)

@@ -19,7 +19,8 @@ from poolbuy.defaults import AS_OF
 from poolbuy.functions import has_ended
 from poolbuy.operators.frames import union_all
 from poolbuy.run import Run
-from poolbuy.schema import BASE_TABLES, GROUPBUY, ORDER, WRITABLE_TABLES, Table
+from poolbuy.schema import BASE_TABLES, GENERATIONS, GROUPBUY, ORDER, WRITABLE_TABLES, Table
+from poolbuy.sources.store import Tables
 
 
 def purge_stale_rows(
@@ -28,11 +29,16 @@ def purge_stale_rows(
     """Publish the tables without their stale, unneeded rows, and list each with the pass in which it went."""
     run = Run("purge_stale_rows", spark, source, target, BASE_TABLES, as_of)
     if not run.is_finished:
-        kept, purged = run.db, {}
-        for table in reversed(WRITABLE_TABLES):
-            purged[table] = run.step(f"{table}_purged", partial(purgeable_rows, run.db, table, purged, as_of))
-            kept = kept.without(table, purged[table])
-        run.finish({table.name: kept.rows(table) for table in WRITABLE_TABLES})
+        purged: dict[Table, DataFrame] = {}
+        kept: Tables = {}
+        for generation in reversed(GENERATIONS):
+            # A generation is checked while the kept rows of its children are written.
+            tables = [table for table in generation if table in WRITABLE_TABLES]
+            checked = {f"{table}_purged": partial(purgeable_rows, run.db, table, purged, as_of) for table in tables}
+            run.steps({**checked, **kept})
+            purged |= {table: run.read(f"{table}_purged") for table in tables}
+            kept = {table.name: run.db.without(table, purged[table]).rows(table) for table in tables}
+        run.finish(kept)
     return union_all(
         run.read(f"{table}_purged").selectExpr(f"'{table}' AS table_name", f"{table.key} AS row_id", "round_no")
         for table in WRITABLE_TABLES

@@ -33,18 +33,14 @@ def setup_database(
     views = catalog.register(loaded, as_of=as_of)
 
     if not run.is_finished:
-        role_views = literal_rows(spark, views, "role string, view_name string")
-        stages = {
-            "define": literal_rows(spark, [(table.name, 0) for table in BASE_TABLES], "name string, rows bigint"),
-            "load": loading.row_counts(loaded),
-            "publish": catalog.row_counts(spark, views).drop("role"),
-            "authorize": role_views.groupBy("role").count(),
-        }
-        report = union_all(
-            counts.toDF("object_name", "row_count").selectExpr(f"{number} AS stage_no", f"'{stage}' AS stage", "*")
-            for number, (stage, counts) in enumerate(stages.items(), start=1)
+        grants = literal_rows(spark, views, "role string, view_name string")
+        report = _report(
+            define=literal_rows(spark, [(table.name, 0) for table in BASE_TABLES], "name string, rows bigint"),
+            load=loading.row_counts(loaded),
+            publish=catalog.row_counts(spark, views).drop("role"),
+            authorize=grants.groupBy("role").count(),
         )
-        run.finish({"validation_report": integrity.violations(loaded), "role_views": role_views, "setup_report": report})
+        run.finish({"validation_report": integrity.violations(loaded), "role_views": grants, "setup_report": report})
     return run.read("setup_report")
 
 
@@ -52,3 +48,11 @@ def _define(store: Store) -> None:
     """Publish, empty, the base tables that the store lacks. Those that it has stay readable during the load."""
     if missing := [table for table in BASE_TABLES if table.name not in store]:
         store.publish({table.name: Written.empty(table.schema) for table in missing})
+
+
+def _report(**stages: DataFrame) -> DataFrame:
+    """Number the stages, each given as names and counts."""
+    return union_all(
+        counts.toDF("object_name", "row_count").selectExpr(f"{number} AS stage_no", f"'{stage}' AS stage", "*")
+        for number, (stage, counts) in enumerate(stages.items(), start=1)
+    )

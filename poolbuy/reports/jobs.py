@@ -25,10 +25,7 @@ def find_double_charges(spark: SparkSession, source: Source, within_seconds: int
 
 def member_statement(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish every member's account statement, laid out for lookup by member."""
-    statements = payments.statements(Database.open(spark, source))
-    return Store(spark, target).save(
-        "member_statement", clustered_by(statements, "member_id", *payments.STATEMENT_ORDER)
-    )
+    return Store(spark, target).save("member_statement", payments.statements(Database.open(spark, source)))
 
 
 def allocate_stock(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,9 +12,6 @@ from poolbuy.operators.frames import rekeyed
 from poolbuy.operators.ordered import over_groups, previous_row, sum_before
 from poolbuy.schema import ORDER, PAYMENT
 
-# Entries without a time come first, and "charge" sorts before "payment".
-STATEMENT_ORDER = ("entry_at", "entry_type", "entry_id")
-
 
 def open_balances(db: Database) -> DataFrame:
     """Orders whose payments differ from what is due, and payments for unknown orders, each with a ``finding``."""
@@ -56,23 +53,31 @@ def double_charges(db: Database, within_seconds: int) -> DataFrame:
 
 
 def statements(db: Database) -> DataFrame:
-    """Each member's charges and payments with a running ``balance``, which is positive if the member owes."""
+    """Each member's charges and payments with a running ``balance``, which is positive if the member owes.
+
+    The rows are sorted by member and time. Entries without a time come first, and a charge comes before a
+    payment of the same moment.
+    """
     charges = (
         facts.live_orders(db, "groupbuy_id", "member_id", "quantity", "ordered_at")
         .join(facts.groupbuys(db, "group_price"), "groupbuy_id")
-        .withColumn("amount", order_amount())
-        .selectExpr(
-            "member_id", "'charge' AS entry_type", "order_id AS entry_id", "order_id", "ordered_at AS entry_at", "amount"
-        )
+        .select("member_id", F.lit("charge"), "order_id", "order_id", "ordered_at", order_amount())
     )
     payments = (
-        db.rows(PAYMENT, "order_id", "paid_at", money(-F.col("amount")).alias("amount"), where="status = 'paid'")
+        db.rows(PAYMENT, "order_id", "paid_at", "amount", where="status = 'paid'")
         .join(rekeyed(db.rows(ORDER, "member_id"), "order_id"), "order_id")
-        .selectExpr(
-            "member_id", "'payment' AS entry_type", "payment_id AS entry_id", "order_id", "paid_at AS entry_at", "amount"
-        )
+        .select("member_id", F.lit("payment"), "payment_id", "order_id", "paid_at", money(-F.col("amount")))
     )
-    entries = charges.unionByName(payments).where("member_id IS NOT NULL AND amount IS NOT NULL")
-    return over_groups(entries, ["member_id"], STATEMENT_ORDER, opening=sum_before(F.col("amount"))).select(
-        *entries.columns, money(F.col("opening") + F.col("amount")).alias("balance")
+    entries = (
+        charges.union(payments)
+        .toDF("member_id", "entry_type", "entry_id", "order_id", "entry_at", "amount")
+        .where("member_id IS NOT NULL AND amount IS NOT NULL")
+    )
+    sequenced = over_groups(
+        entries,
+        by=["member_id"],
+        order=["entry_at", "entry_type", "entry_id"],
+        in_order=True,
+        opening=sum_before(F.col("amount")),
     )
+    return sequenced.select(*entries.columns, money(F.col("opening") + F.col("amount")).alias("balance"))

@@ -44,7 +44,8 @@ def unpaid_stakes(db: Database, as_of: datetime) -> DataFrame:
         .agg(F.expr("avg(int(has_paid)) AS paid_share"))
         .where(F.col("paid_share") <= MAX_PAID_SHARE)
     )
-    return stakes.where("NOT has_paid").join(rekeyed(non_payers, "member_id"), "member_id", "left_semi").drop("has_paid")
+    unpaid = stakes.where("NOT has_paid").drop("has_paid")
+    return unpaid.join(rekeyed(non_payers, "member_id"), "member_id", "left_semi")
 
 
 def ring_members(stakes: DataFrame) -> DataFrame:

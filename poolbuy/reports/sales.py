@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from poolbuy import facts
 from poolbuy.database import Database
 from poolbuy.functions import first_that_applies, has_ended, is_live, is_sent, money, month_of, order_amount, total
-from poolbuy.operators.frames import rekeyed
 from poolbuy.operators.ordered import over_groups, sum_before
 from poolbuy.schema import FULFILLMENT, ORDER, PRODUCT
 from poolbuy.sources.scratch import materialize
@@ -110,7 +109,7 @@ def order_funnel(db: Database) -> DataFrame:
         facts.with_paid_amount(db, orders)
         .join(shipments, "order_id", "left")
         .join(facts.groupbuys(db, "group_price"), "groupbuy_id", "left")
-        .withColumn("is_paid", F.col("is_live") & (F.col("paid_amount") >= order_amount()))
+        .withColumn("is_paid", F.expr("is_live AND paid_amount >= quantity * group_price"))
         .groupBy("order_month")
         .agg(
             F.expr("count(*) AS placed_count"),

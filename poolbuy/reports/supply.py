@@ -15,24 +15,22 @@ from poolbuy.schema import FULFILLMENT, GROUPBUY, ORDER, PRODUCT, SUPPLIER
 def stock_allocation(db: Database) -> DataFrame:
     """Each waiting order's share of its product's stock, first come first served across active group buys."""
     waiting = "status IN ('pending', 'confirmed') AND quantity > 0"
+    active = db.rows(GROUPBUY, "product_id", where="status = 'active'")
     queue = (
         db.rows(ORDER, "groupbuy_id", "quantity", "ordered_at", where=waiting)
-        .join(
-            db.rows(GROUPBUY, "product_id", where="status = 'active'").join(db.rows(PRODUCT, "stock_qty"), "product_id"),
-            "groupbuy_id",
-        )
+        .join(active.join(db.rows(PRODUCT, "stock_qty"), "product_id"), "groupbuy_id")
         .withColumn("is_undated", F.isnull("ordered_at"))
     )
-    stock_left = F.greatest(F.col("stock_qty") - F.col("qty_ahead"), F.lit(0))
-    return (
-        over_groups(
-            queue, ["product_id"], ["is_undated", "ordered_at", "order_id"], qty_ahead=sum_before(F.col("quantity"))
-        )
-        .withColumn("allocated_qty", F.least("quantity", stock_left).cast("int"))
-        .selectExpr(
-            "order_id", "product_id", "groupbuy_id", "quantity", "allocated_qty", "quantity - allocated_qty AS short_qty"
-        )
+    in_turn = over_groups(
+        queue, ["product_id"], ["is_undated", "ordered_at", "order_id"], qty_ahead=sum_before(F.col("quantity"))
     )
+    return in_turn.selectExpr(
+        "order_id",
+        "product_id",
+        "groupbuy_id",
+        "quantity",
+        "int(least(quantity, greatest(coalesce(stock_qty, 0) - qty_ahead, 0))) AS allocated_qty",
+    ).withColumn("short_qty", F.expr("quantity - allocated_qty"))
 
 
 def dispatch_list(db: Database) -> DataFrame:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from poolbuy.database import Database, Source
 from poolbuy.schema import Table
-from poolbuy.sources.store import Store, Written
-
-Tables = Mapping[str, DataFrame | Written]
-Builds = Mapping[str, Callable[[], DataFrame]]
+from poolbuy.sources.store import Store, Tables, Written
 
 
 class Run:
@@ -43,7 +40,7 @@ class Run:
         if not earlier or stamp not in earlier["stamps"]:
             earlier = {"stamps": [stamp], "written": {}, "is_finished": False}
         self._stamps: list[str] = earlier["stamps"]
-        self._written = {name: Written(**fields) for name, fields in earlier["written"].items()}
+        self._written = {name: Written.from_json(fields) for name, fields in earlier["written"].items()}
         self.is_finished: bool = earlier["is_finished"]
 
     @property
@@ -51,6 +48,11 @@ class Run:
         """The source with the tables that this run has written so far in place of its own."""
         return self.db.with_stored(self.store, self._written)
 
+    def can_append_to(self, table: Table) -> bool:
+        """Whether the source's ``table`` is the target's own, so that its next version can keep its files."""
+        stored = self.store.tables.get(table.name)
+        return stored is not None and not stored.key and self.store.paths(stored) == self.db.paths(table)
+
     def read(self, name: str) -> DataFrame:
         """A table as this run wrote it."""
         return self.store.read(self._written[name])
@@ -60,9 +62,9 @@ class Run:
         self.steps({name: build})
         return self.read(name)
 
-    def steps(self, builds: Builds) -> None:
-        """Write, side by side, those of several tables that no earlier attempt has written."""
-        if missing := {name: build() for name, build in builds.items() if name not in self._written}:
+    def steps(self, tables: Tables) -> None:
+        """Write, side by side, those of ``tables`` that no earlier attempt has written."""
+        if missing := {name: table for name, table in tables.items() if name not in self._written}:
             self._written = self._written | self.store.stage_all(missing)
             self._record(published={})
 

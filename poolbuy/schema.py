@@ -142,8 +142,9 @@ FULFILLMENT = Table(
     redelivered=True,
 )
 
-# Parents come before their children.
-BASE_TABLES = (MEMBER, SUPPLIER, PRODUCT, GROUPBUY, ORDER, PAYMENT, FULFILLMENT)
+# A table's parents all belong to earlier generations.
+GENERATIONS = ((SUPPLIER,), (MEMBER, PRODUCT), (GROUPBUY,), (ORDER,), (PAYMENT, FULFILLMENT))
+BASE_TABLES = tuple(table for generation in GENERATIONS for table in generation)
 
 # The tables that users may add rows to and remove rows from.
 WRITABLE_TABLES = (MEMBER, SUPPLIER, PRODUCT, GROUPBUY, ORDER)

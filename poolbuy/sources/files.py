@@ -20,7 +20,11 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The one full spelling of a path that may be relative or lack its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))

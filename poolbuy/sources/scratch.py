@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from poolbuy.session import in_parallel
 from poolbuy.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,3 +53,9 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it without its lineage."""
     return materialize_measured(frame)[0]
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent frames side by side."""
+    done = in_parallel(frames[0].sparkSession, lambda place: materialize(frames[place]), range(len(frames)))
+    return list(done.values())

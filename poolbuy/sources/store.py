@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poolbuy.operators.frames import latest_per_key
+from poolbuy.operators.frames import latest_per_key, literal_rows
 from poolbuy.session import in_parallel
 from poolbuy.sources import files, scratch
 
@@ -44,17 +44,25 @@ class Written:
 
     schema: str
     folders: Mapping[str, int] = field(default_factory=dict)
-    key: Sequence[str] = ()
+    key: tuple[str, ...] = ()
     has_copies: bool = False
 
     @classmethod
     def empty(cls, schema: StructType) -> Written:
         return cls(schema.json())
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> Written:
+        return cls(**{**fields, "key": tuple(fields["key"])})
+
     def only(self, folders: Sequence[str]) -> Written:
         return replace(self, folders={folder: self.folders[folder] for folder in folders})
 
 
+# Tables by name: rows to write, a table that is on disk already, or a function that gives either.
+Tables = Mapping[str, DataFrame | Written | Callable[[], DataFrame | Written]]
+
+
 class Store:
     """One version of the tables under ``root``: the latest when opened, and then whatever it publishes.
 
@@ -63,14 +71,15 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
-        self.root = str(root or scratch.new_folder(spark, "store"))
-        self._files = files.FileSystem(spark, self.root)
+        root = str(root or scratch.new_folder(spark, "store"))
+        self._files = files.FileSystem(spark, root)
+        self.root = self._files.qualified(root)
         self.version = self._latest_version() if version is None else version
         self.tables: dict[str, Written] = {}
         self.marks: dict[str, Any] = {}
         if self.version:
             manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
-            self.tables = {name: Written(**fields) for name, fields in manifest["tables"].items()}
+            self.tables = {name: Written.from_json(fields) for name, fields in manifest["tables"].items()}
             self.marks = manifest["marks"]
 
     def __contains__(self, name: str) -> bool:
@@ -81,10 +90,12 @@ class Store:
 
     def read(self, table: str | Written) -> DataFrame:
         """The current rows of a published table, or of one that is staged."""
+        if isinstance(table, str) and table not in self:
+            raise KeyError(f"{self.root} has no table {table} in version {self.version}")
         written = self.tables[table] if isinstance(table, str) else table
         if not written.key:
             return self._scan(written)
-        return self._resolve(written).where(~F.col(_DELETED)).drop(_SEQUENCE, _DELETED)
+        return self._resolve(written).where(f"{_DELETED} IS NOT TRUE").drop(_SEQUENCE, _DELETED)
 
     def stage(self, name: str, rows: DataFrame) -> Written:
         """Write ``rows`` as the whole next content of a table, which no reader sees until it is published."""
@@ -92,35 +103,34 @@ class Store:
         measured = scratch.write_measured(rows, files.join(self.root, folder), rows=F.expr("count(*)"))
         return Written(rows.schema.json(), {folder: measured["rows"]})
 
-    def stage_all(self, tables: Mapping[str, DataFrame | Written]) -> dict[str, Written]:
-        """Stage, all at once, those of ``tables`` that are not on disk yet."""
-        unwritten = [name for name, table in tables.items() if not isinstance(table, Written)]
-        return {**tables, **in_parallel(self.spark, lambda name: self.stage(name, tables[name]), unwritten)}
+    def stage_all(self, tables: Tables) -> dict[str, Written]:
+        """Build and stage several tables side by side."""
+
+        def stage_one(name: str) -> Written:
+            table = tables[name]() if callable(tables[name]) else tables[name]
+            return table if isinstance(table, Written) else self.stage(name, table)
+
+        return in_parallel(self.spark, stage_one, tables)
 
     def stage_append(self, name: str, rows: DataFrame) -> Written:
         """Stage a table with ``rows`` added. Only the new rows are written."""
         return self._extend(name, self.stage(name, rows))
 
-    def stage_keyed(
+    def stage_upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], sequence: str | None = None, deleted: str | None = None
     ) -> Written:
-        """Like ``stage``, for a table that will take upserts. ``rows`` has one row per non-null ``key``.
+        """Stage a table with ``rows``, one per non-null ``key``, put in. Only these rows are written.
 
-        Of a key's rows the one with the greatest ``sequence`` holds, nulls lowest; by default the one staged
-        last. A row in which the flag ``deleted`` is set hides its key from readers. It stays on disk, so that
-        a row with a lesser sequence cannot bring the key back.
+        Of the rows upserted for a key, the one with the greatest ``sequence`` holds; by default the last. A row
+        in which the flag ``deleted`` is set hides its key from readers. It stays on disk, so that a row with a
+        lesser sequence cannot bring the key back.
         """
         hidden = {_SEQUENCE: F.expr(f"bigint({sequence or self.version})"), _DELETED: F.expr(deleted or "false")}
-        rows = rows.withColumns(hidden)
-        return replace(self.stage(name, rows.drop(deleted) if deleted else rows), key=list(key))
-
-    def stage_upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], sequence: str | None = None, deleted: str | None = None
-    ) -> Written:
-        """Stage a table with ``rows`` put in by key, as ``stage_keyed`` describes. Only they are written."""
-        return self._extend(name, self.stage_keyed(name, rows, key, sequence, deleted))
+        changes = rows.withColumns(hidden)
+        staged = self.stage(name, changes.drop(deleted) if deleted else changes)
+        return self._extend(name, replace(staged, key=tuple(key)))
 
-    def publish(self, tables: Mapping[str, DataFrame | Written], marks: Mapping[str, Any] | None = None) -> None:
+    def publish(self, tables: Tables, marks: Mapping[str, Any] | None = None) -> None:
         """Make the next version, in which all of ``tables`` are replaced together and other tables stay.
 
         ``marks`` are JSON values recorded in the same step, in which a job notes how far it has come.
@@ -155,7 +165,7 @@ class Store:
     def _scan(self, table: Written) -> DataFrame:
         schema = StructType.fromJson(json.loads(table.schema))
         if not table.folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*self.paths(table))
 
     def _resolve(self, table: Written) -> DataFrame:

@@ -6,11 +6,12 @@ expressions and casts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from poolbuy.functions import any_null, first_that_applies
+from poolbuy.operators.ordered import over_groups, sum_before
 from poolbuy.schema import BASE_TABLES, TEXT, TIME, Table
 
 # All repetition is possessive: matching then takes linear time and no stack, however long a line is.
@@ -21,6 +22,28 @@ _HEAD = rf"\AINSERT INTO ({'|'.join(table.name for table in BASE_TABLES)}) VALUE
 _STATEMENT = rf"{_HEAD}{_TUPLE}(?:,{_TUPLE})*+;\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# A written statement holds the rows whose keys agree in all but this many low bits, so at most 512.
+_STATEMENT_KEY_BITS = 9
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id``, from 1, and ``line_text`` of a text file, which is read in parallel however large it is."""
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value"
+    )
+    numbered = over_groups(lines, [], ["block", "place"], before=sum_before(F.lit(1)))
+    return numbered.selectExpr("before + 1 AS line_id", "value AS line_text")
+
+
+def write_lines(rows: DataFrame, table: Table) -> DataFrame:
+    """The required columns of ``rows`` as statements. Their ``line_id`` orders them by table and then by key."""
+    literals = F.concat_ws(",", *(_literal(column, table.columns[column]) for column in table.required))
+    first_id = BASE_TABLES.index(table) << (64 - _STATEMENT_KEY_BITS)
+    line_id = F.shiftrightunsigned(table.key, _STATEMENT_KEY_BITS) + first_id
+    tuples = F.array_join(F.sort_array(F.collect_list(F.struct(table.key, literals.alias("text"))))["text"], "),(")
+    statement = F.concat(F.lit(f"INSERT INTO {table} VALUES ("), tuples, F.lit(");"))
+    return rows.groupBy(line_id.alias("line_id")).agg(statement.alias("line_text"))
+
 
 def parse(lines: DataFrame) -> DataFrame:
     """One row per tuple of each statement, or with ``tuple_no`` 0 for a broken one. Other lines give none.
@@ -56,6 +79,13 @@ def rows_of(parsed: DataFrame, table: Table) -> DataFrame:
     return parsed.where(f"table_name = '{table}' AND outcome = 'ok'").select(f"{table}.*").to(table.schema)
 
 
+def _literal(column: str, kind: DataType) -> Column:
+    text = F.col(column).cast("string")
+    if kind in (TEXT, TIME):
+        text = F.concat(F.lit("'"), F.regexp_replace(text, r"['\\]", "$0$0"), F.lit("'"))
+    return F.coalesce(text, F.lit("NULL"))
+
+
 def _matches(text: str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 0)
 
@@ -78,6 +108,6 @@ def _typed_value(place: int, kind: DataType) -> Column:
         return string
     if kind == TIME:
         return F.regexp_extract(string, _TIME, 0).try_cast(kind)
-    # A cast would round, so the digits beyond the type's scale must all be zeros.
+    # A cast would lose them silently, so the digits beyond the type's scale must all be zeros.
     kept = rf"-?[0-9]++(?:\.[0-9]{{1,{kind.scale}}})?" if isinstance(kind, DecimalType) else r"-?[0-9]++"
     return F.regexp_extract(F.expr(f"literals[{place}]"), rf"\A({kept})\.?0*+\z", 1).try_cast(kind)

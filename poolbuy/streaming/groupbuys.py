@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from poolbuy import facts
 from poolbuy.database import Database, Source
 from poolbuy.functions import is_live, total
-from poolbuy.run import Tables
 from poolbuy.schema import ORDER
-from poolbuy.sources.store import Store
+from poolbuy.sources.store import Store, Tables
 from poolbuy.streaming.runtime import Pace, publish_batches, read_stream
 
 PROGRESS = "live_progress"
@@ -23,9 +22,10 @@ def running_totals(orders: DataFrame) -> DataFrame:
     A stream cannot count distinct values. So each order is split into two sightings, of the order and of its
     buyer in the group buy, and only the first of equal sightings is counted.
     """
+    sightings = "stack(2, true, order_id, quantity, false, member_id, NULL) AS (is_order, id, quantity)"
     return (
         orders.where(is_live() & F.isnotnull("groupbuy_id"))
-        .selectExpr("groupbuy_id", "stack(2, true, order_id, quantity, false, member_id, NULL) AS (is_order, id, quantity)")
+        .selectExpr("groupbuy_id", sightings)
         .where("id IS NOT NULL")
         .dropDuplicates(["groupbuy_id", "is_order", "id"])
         .groupBy("groupbuy_id")
@@ -56,9 +56,10 @@ def stream_groupbuy_progress(
 
 def buyers_per_window(orders: DataFrame) -> DataFrame:
     """Each group buy's distinct buyers in windows of 24 hours that start every six, over a stream."""
+    window = F.window("ordered_at", "24 hours", "6 hours")
     return (
         orders.where(is_live() & F.expr("groupbuy_id IS NOT NULL AND member_id IS NOT NULL"))
-        .select(F.window("ordered_at", "24 hours", "6 hours")["start"].alias("window_start"), "groupbuy_id", "member_id")
+        .select(window["start"].alias("window_start"), "groupbuy_id", "member_id")
         .distinct()
         .groupBy("window_start", "groupbuy_id")
         .agg(F.count("*").alias("buyer_count"))

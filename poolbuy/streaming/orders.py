@@ -9,15 +9,15 @@ from poolbuy.database import Database, Source
 from poolbuy.functions import first_that_applies, is_running
 from poolbuy.operators.frames import rekeyed, union_all
 from poolbuy.plans.changes import deciding_changes
-from poolbuy.run import Tables
 from poolbuy.schema import CREATE_REQUEST, FULFILLMENT, ORDER, ORDER_CHANGE
-from poolbuy.sources.store import Store
-from poolbuy.streaming.runtime import Pace, cached, publish_batches, read_stream
+from poolbuy.sources.store import Store, Tables
+from poolbuy.streaming.runtime import NO_BATCH, Pace, cached, publish_batches, read_stream
 from poolbuy.views import admin, member
 from poolbuy.writes.rules import CREATE_ORDER
 
 ACCEPTED = "accepted_orders"
 REFUSED = "refused_order_requests"
+MIRROR = "order_mirror"
 FULFILLMENT_STATE = "latest_fulfillment"
 
 
@@ -83,16 +83,15 @@ def stream_merge_order_changes(
     deleted order, and the stream needs no state of its own.
     """
     store = Store(spark, target)
-    keyed = {"key": ["order_id"], "sequence": "last_change_id"}
-    if ORDER.name not in store or not store.tables[ORDER.name].key:
+    if MIRROR not in store.marks:
         exported = Database.open(spark, source).check(ORDER).rows(ORDER)
-        start = exported.withColumn("last_change_id", F.lit(None).cast("long"))
-        store.publish({ORDER.name: store.stage_keyed(ORDER.name, start, **keyed)})
+        store.publish({ORDER.name: exported.selectExpr("*", "bigint(NULL) AS last_change_id")}, {MIRROR: NO_BATCH})
 
     def stage(changes: DataFrame) -> Tables:
-        return {ORDER.name: store.stage_upsert(ORDER.name, deciding_changes(changes), deleted="is_deleted", **keyed)}
+        latest = deciding_changes(changes)
+        return {ORDER.name: store.stage_upsert(ORDER.name, latest, ["order_id"], "last_change_id", "is_deleted")}
 
-    publish_batches(read_stream(spark, source, ORDER_CHANGE, pace), store, "order_mirror", stage, pace)
+    publish_batches(read_stream(spark, source, ORDER_CHANGE, pace), store, MIRROR, stage, pace)
     return store.read(ORDER.name)
 
 

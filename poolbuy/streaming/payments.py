@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from poolbuy.database import Source
 from poolbuy.defaults import AS_OF, PAYMENT_TERM_HOURS
 from poolbuy.functions import first_that_applies, instant, is_live, money, total
-from poolbuy.run import Tables
 from poolbuy.schema import ORDER, PAYMENT
-from poolbuy.sources.store import Store
+from poolbuy.sources.store import Store, Tables
 from poolbuy.streaming.runtime import Pace, cached, publish_batches, read_stream
 
 HOURLY = "hourly_payments"

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolbuy.database import Source, export_path, folders_of
-from poolbuy.run import Tables
+from poolbuy.database import Source, export_path, places_of
+from poolbuy.operators.frames import literal_rows
 from poolbuy.schema import Table
 from poolbuy.sources import files
-from poolbuy.sources.store import Store
+from poolbuy.sources.store import Store, Tables
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would take a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams of one session start one at a time, as they share its settings.
+_STARTING = threading.Lock()
+
+# The mark of a stream that has published no batch yet.
+NO_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,11 +46,11 @@ class Pace:
 
 def read_stream(spark: SparkSession, source: Source, table: Table, pace: Pace) -> DataFrame:
     """The rows of ``table`` in the first export of ``source`` that has it, with those of files yet to come."""
-    for folder in folders_of(source):
+    for folder in places_of(source):
         if files.FileSystem(spark, folder).exists(export_path(folder, table)):
+            reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch)
             # Spark streams from a single file only if it is named by a pattern.
-            pattern = files.join(folder, f"{{{table}.parquet}}")
-            return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+            return reader.parquet(files.join(folder, f"{{{table}.parquet}}"))
     raise FileNotFoundError(f"No export of {table} is in {source}")
 
 
@@ -55,7 +64,7 @@ def publish_batches(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published_id = store.marks.get(name, -1)
+        published_id = store.marks.get(name, NO_BATCH)
         if batch_id == published_id + 1:
             store.publish(stage(batch), {name: batch_id})
         elif batch_id == published_id:
@@ -71,12 +80,15 @@ def publish_batches(
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     # A stream keeps its number of state partitions for life, and adaptive execution does not adjust it.
     partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
-    with _defaults(store.spark, _STATE_SETTINGS | partitions):
+    with _STARTING, _defaults(store.spark, _STATE_SETTINGS | partitions):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if store.marks.get(name, NO_BATCH) == NO_BATCH:
+        # No file has arrived so far. Readers should find the tables all the same.
+        store.publish(stage(literal_rows(store.spark, [], stream.schema)))
 
 
 @contextmanager

@@ -18,7 +18,7 @@ WITH checked AS (
            END AS fault
     FROM gb_create_request r
     WHERE r.target_table = 'gb_order'
-), judged AS (
+), decided AS (
     SELECT order_id,
            CASE
                WHEN fault IS NOT NULL THEN fault
@@ -27,4 +27,4 @@ WITH checked AS (
            END AS outcome
     FROM checked
 )
-SELECT order_id, outcome, count(*) AS request_count FROM judged GROUP BY ALL
+SELECT order_id, outcome, count(*) AS request_count FROM decided GROUP BY ALL

@@ -1,32 +1,43 @@
-"""Which requests were made under a role that has no view for them."""
+"""Which requests were made under the role that has a view for them. No role includes another."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolbuy.database import Database
 from poolbuy.operators.frames import union_all
-from poolbuy.writes.guards import Create, Delete
+from poolbuy.writes.guards import Create, Delete, Write
 from poolbuy.writes.rules import WRITES
 
 
-def all_requests(db: Database) -> DataFrame:
-    """Creates and deletes together, each with its ``required_role``: null if no write serves its table."""
-    requests = union_all(
-        db[kind.request_table].selectExpr(
-            f"'{kind.action}' AS action", "request_id", "target_table", "actor_role", "requested_at"
+def role_mismatches(db: Database) -> DataFrame:
+    """Requests whose role is not the ``required_role``, which is null where no write serves their table."""
+    return union_all(
+        db[kind.request_table]
+        .where(~_is_permitted(kind))
+        .select(
+            F.lit(kind.action).alias("action"),
+            "request_id",
+            "target_table",
+            "actor_role",
+            _required_role(kind).alias("required_role"),
+            "requested_at",
         )
         for kind in (Create, Delete)
     )
-    roles = [F.when((F.col("action") == write.action) & write.is_requested(), write.role) for write in WRITES]
-    return requests.withColumn("required_role", F.coalesce(*roles))
 
 
-def role_mismatches(db: Database) -> DataFrame:
-    """Requests whose role is not the required one. No role includes another."""
-    return (
-        all_requests(db)
-        .where("(actor_role = required_role) IS NOT TRUE")
-        .select("action", "request_id", "target_table", "actor_role", "required_role", "requested_at")
-    )
+def without_role_mismatches(db: Database) -> Database:
+    """The database with only the requests that their role may make."""
+    for kind in (Create, Delete):
+        db = db.replace(kind.request_table, db[kind.request_table].where(_is_permitted(kind)))
+    return db
+
+
+def _required_role(kind: type[Write]) -> Column:
+    return F.coalesce(*(F.when(write.is_requested(), write.role) for write in WRITES if isinstance(write, kind)))
+
+
+def _is_permitted(kind: type[Write]) -> Column:
+    return F.coalesce(F.col("actor_role") == _required_role(kind), F.lit(False))

@@ -1,11 +1,12 @@
-"""How a batch of create or delete requests is judged and applied.
+"""How a batch of create or delete requests is checked and applied.
 
-Every request is judged against the tables as they stood before the batch, so the order of requests never
+Every request is checked against the tables as they stood before the batch, so the order of requests never
 matters. Its ``outcome`` is ``ok`` or names the first guard that it fails.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -24,9 +25,8 @@ EligibleParents = Callable[[Database, datetime], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
-class Write:
-    """What creates and deletes share: the table, the role whose view offers the write, and the status of
-    the rows that it concerns."""
+class Write(ABC):
+    """One kind of change to ``table``, offered by a view of ``role`` that shows the rows in ``status``."""
 
     action: ClassVar[str]
     request_table: ClassVar[Table]
@@ -47,6 +47,23 @@ class Write:
         """Picks this write's rows of the request table."""
         return F.col("target_table") == self.table.name
 
+    @property
+    @abstractmethod
+    def inputs(self) -> list[Table]:
+        """Every table that deciding and applying the write reads."""
+
+    @abstractmethod
+    def decide(self, db: Database, as_of: datetime) -> DataFrame:
+        """One row per request, with its ``request_id``, the key that it names and its ``outcome``."""
+
+    @abstractmethod
+    def apply(self, db: Database, outcomes: DataFrame) -> Database:
+        """The database after the requests that ``decide`` accepted."""
+
+    @abstractmethod
+    def report(self, outcomes: DataFrame) -> DataFrame:
+        """The outcomes in short."""
+
 
 @dataclass(frozen=True, eq=False)
 class Create(Write):
@@ -76,7 +93,7 @@ class Create(Write):
             "bad_value": F.expr(self.bad_value),
         }
 
-    def judge(self, db: Database, as_of: datetime) -> DataFrame:
+    def decide(self, db: Database, as_of: datetime) -> DataFrame:
         """Each request with the row that it asks for and its ``outcome``.
 
         Requests that share a key are all refused, since nothing says which of them is right.
@@ -88,17 +105,17 @@ class Create(Write):
         claims = requests.select(key)
         holders = db[self.table].select(key).distinct().join(claims.distinct(), key, "left_semi")
         contested = claims.unionByName(holders).groupBy(key).agg(F.count("*").alias("claims")).where("claims > 1")
-        judged = requests.join(rekeyed(contested, key), key, "left")
+        checked = requests.join(rekeyed(contested, key), key, "left")
 
         lacks_parent = F.lit(False)
         for column, eligible in self.parents.items():
             parent_key, found = self.table.parents[column].key, f"{column}_is_eligible"
             parents = eligible(db, as_of).selectExpr(f"{parent_key} AS {column}", f"true AS {found}")
-            judged = judged.join(parents, column, "left")
+            checked = checked.join(parents, column, "left")
             lacks_parent |= F.isnull(found)
 
         faults = self.row_faults() | {"duplicate_key": F.isnotnull("claims"), "parent_not_eligible": lacks_parent}
-        return judged.select(*columns, first_that_applies(faults, "ok").alias("outcome"))
+        return checked.select(*columns, first_that_applies(faults, "ok").alias("outcome"))
 
     def new_rows(self, outcomes: DataFrame) -> DataFrame:
         """The table rows of the accepted requests."""
@@ -133,7 +150,7 @@ class Delete(Write):
     def inputs(self) -> list[Table]:
         return [self.request_table, self.table, *(child for child, _ in self.table.children)]
 
-    def judge(self, db: Database, as_of: datetime) -> DataFrame:
+    def decide(self, db: Database, as_of: datetime) -> DataFrame:
         """Each request with its key, its actor and its ``outcome``."""
         key = self.table.key
         requests = db[DELETE_REQUEST].where(self.is_requested()).select("request_id", key, "actor_id")

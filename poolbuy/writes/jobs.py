@@ -14,16 +14,16 @@ from poolbuy.database import Database, Source
 from poolbuy.defaults import AS_OF
 from poolbuy.run import Run
 from poolbuy.writes import audit, rules
-from poolbuy.writes.guards import Create, Delete
+from poolbuy.writes.batch import Batch
+from poolbuy.writes.guards import Write
 
 
 def _publish(
-    write: Create | Delete, spark: SparkSession, source: Source, target: str | None, as_of: datetime = AS_OF
+    write: Write, spark: SparkSession, source: Source, target: str | None, as_of: datetime = AS_OF
 ) -> DataFrame:
     run = Run(write.name, spark, source, target, write.inputs, as_of)
     if not run.is_finished:
-        outcomes = run.step(write.outcome_table, lambda: write.judge(run.db, as_of))
-        run.finish({write.table.name: write.apply(run.db, outcomes).rows(write.table)})
+        run.finish(Batch(run, run.db, [write], as_of).next_tables())
     return write.report(run.read(write.outcome_table))
 
 

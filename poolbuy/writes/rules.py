@@ -2,7 +2,7 @@
 
 from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PRODUCT, SUPPLIER
 from poolbuy.views import admin, member
-from poolbuy.writes.guards import Create, Delete
+from poolbuy.writes.guards import Create, Delete, Write
 
 CREATE_MEMBER = Create(MEMBER, role="admin", status="active")
 CREATE_SUPPLIER = Create(SUPPLIER, role="admin", status="active")
@@ -56,6 +56,6 @@ WRITES = (
 )
 
 
-def writes_of(role: str) -> list[Create | Delete]:
+def writes_of(role: str) -> list[Write]:
     """The writes that one role's views offer, in batch order."""
     return [write for write in WRITES if write.role == role]

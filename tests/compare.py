@@ -35,6 +35,11 @@ def rows(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; once ``frame`` has been collected, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order. Floats may differ in their last digits."""
     left, right = (

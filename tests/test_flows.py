@@ -4,6 +4,7 @@ from dataclasses import replace
 import pytest
 
 from poolbuy import Store
+from poolbuy.definitions import sql
 from poolbuy.plans import flows, loading
 from poolbuy.plans.integrity import IntegrityError
 from poolbuy.schema import (
@@ -19,7 +20,7 @@ from poolbuy.schema import (
 from poolbuy.views import jobs as views
 from poolbuy.writes import rules
 from tests.by_hand import Ledger
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, query, rows
 from tests.failures import stop_before_writing, written_tables
 
 
@@ -29,13 +30,13 @@ def assert_tables_equal(store, ledger, tables):
 
 
 def whole_batch_by_hand(ledger):
-    judged = {
+    decided = {
         "create": [ledger.create(table) for table in (MEMBER, SUPPLIER, PRODUCT, GROUPBUY, ORDER)],
         "delete": [ledger.delete(table) for table in (ORDER, GROUPBUY, PRODUCT, SUPPLIER, MEMBER)],
     }
     expected = []
     for action, requests in (("create", CREATE_REQUEST), ("delete", DELETE_REQUEST)):
-        outcomes = {request_id: outcome for step in judged[action] for request_id, outcome in step.items()}
+        outcomes = {request_id: outcome for step in decided[action] for request_id, outcome in step.items()}
         expected += [
             (action, row["request_id"], row["target_table"], outcomes.get(row["request_id"], "unknown_table"))
             for row in ledger.exported[requests]
@@ -123,6 +124,19 @@ def test_write_batch(spark, sample, target):
     assert_tables_equal(Store(spark, target), ledger, WRITABLE_TABLES)
 
 
+def test_a_request_under_the_wrong_role_is_refused_and_blocks_nothing(spark, messy, target):
+    ledger, refused = Ledger(messy), {}
+    for action, request_id, table, _, required_role, _ in query(messy, sql("writes", "role_mismatches")):
+        if required_role:
+            refused[action, request_id] = (action, request_id, table, "not_permitted")
+    for action, requests in (("create", CREATE_REQUEST), ("delete", DELETE_REQUEST)):
+        made = ledger.exported[requests]
+        ledger.exported[requests] = [row for row in made if (action, row["request_id"]) not in refused]
+
+    assert_same(flows.apply_permitted_writes(spark, messy, target), [*whole_batch_by_hand(ledger), *refused.values()])
+    assert_tables_equal(Store(spark, target), ledger, WRITABLE_TABLES)
+
+
 def test_a_stopped_batch_leaves_the_database_as_it_was_and_resumes(spark, messy, target):
     loading.load_tables(spark, messy, target)
     loaded, in_place = Store(spark, target).tables, [target, messy]

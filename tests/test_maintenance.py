@@ -2,7 +2,7 @@
 
 from poolbuy import Store
 from poolbuy.definitions import sql
-from poolbuy.plans import changes, purge, settlement
+from poolbuy.plans import changes, history, progress, purge, settlement
 from poolbuy.schema import GROUPBUY, MEMBER, ORDER, ORDER_CHANGE, PRODUCT, SUPPLIER, WRITABLE_TABLES
 from poolbuy.views import jobs as views
 from tests import marketplace
@@ -27,16 +27,16 @@ def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, handmade, mess
 
 def assert_totals_are_fresh(spark, export, target, merged):
     changes.merge_order_changes(spark, export, str(merged))
-    totals = Store(spark, target).read(changes.TOTALS)
+    totals = Store(spark, target).read(progress.TOTALS)
     assert_same(totals, views.v_m_groupbuy_progress(spark, [merged, export]).select(*totals.columns))
 
 
 def test_refreshed_totals_equal_totals_computed_afresh(spark, export, target, tmp_path):
-    moves = changes.refresh_progress_from_changes(spark, export, target)
+    moves = progress.refresh_progress_from_changes(spark, export, target)
     assert_matches_sql(moves, export, sql("plans", "progress_moves"))
     assert_totals_are_fresh(spark, export, target, tmp_path / "merged")
     with written_tables() as written:
-        assert_same(changes.refresh_progress_from_changes(spark, export, target), moves)
+        assert_same(progress.refresh_progress_from_changes(spark, export, target), moves)
     assert written == []
 
 
@@ -44,19 +44,19 @@ def test_a_grown_log_can_take_back_an_earlier_move(spark, tmp_path, target):
     export = marketplace.write_export(tmp_path / "export", marketplace.handmade())
     marketplace.add_file(export, ORDER_CHANGE, rows_of(ORDER_CHANGE, (1, "update", january(16), 1000, 101, 1, 8)))
     assert_same(
-        changes.refresh_progress_from_changes(spark, export, target),
+        progress.refresh_progress_from_changes(spark, export, target),
         [(100, 12, 4, 2, 1, "lost"), (101, 0, 8, 0, 1, "reached")],
     )
 
     marketplace.add_file(export, ORDER_CHANGE, rows_of(ORDER_CHANGE, (2, "update", january(17), 1000, 100, 1, 9)))
     with written_tables() as written:
-        assert_same(changes.refresh_progress_from_changes(spark, export, target), [(100, 12, 13, 2, 2, "none")])
+        assert_same(progress.refresh_progress_from_changes(spark, export, target), [(100, 12, 13, 2, 2, "none")])
     assert "buyer_tallies" not in written
     assert_totals_are_fresh(spark, export, target, tmp_path / "merged")
 
 
 def test_status_history_matches_its_definition(spark, export):
-    assert_matches_sql(changes.order_status_history(spark, export), export, sql("plans", "status_history"))
+    assert_matches_sql(history.order_status_history(spark, export), export, sql("plans", "status_history"))
 
 
 def test_status_history_merges_repeats_and_shows_a_return(spark, tmp_path):
@@ -69,7 +69,7 @@ def test_status_history_merges_repeats_and_shows_a_return(spark, tmp_path):
     )
     export = marketplace.write_export(tmp_path, {ORDER: rows_of(ORDER, (7, 1, 1, 1, "pending")), ORDER_CHANGE: log})
     assert_same(
-        changes.order_status_history(spark, export),
+        history.order_status_history(spark, export),
         [
             (7, 1, "pending", False, None, january(17), False),
             (7, 2, None, False, january(17), january(18), False),

@@ -84,7 +84,8 @@ def test_frequent_pairs_are_exact_whatever_is_set_aside(spark, min_support, larg
     sizes = [60, 55, 40, 30, 30, 20, 20, 12, 9, 7] + [dice.randrange(1, 7) for _ in range(120)]
     entries = [(basket, item) for basket, size in enumerate(sizes) for item in dice.sample(range(60), size)]
     frame = literal_rows(spark, entries, "basket long, item long")
-    assert_same(cooccurrence.frequent_pairs(frame, min_support, large_basket), pairs_by_brute_force(entries, min_support))
+    found = cooccurrence.frequent_pairs(frame, min_support, large_basket)
+    assert_same(found, pairs_by_brute_force(entries, min_support))
 
 
 def test_baskets_with_every_item_count_without_being_paired_up(spark):

@@ -8,7 +8,7 @@ from poolbuy import Store
 from poolbuy.definitions import sql
 from poolbuy.schema import CREATE_REQUEST, FULFILLMENT, ORDER, ORDER_CHANGE, PAYMENT
 from poolbuy.streaming import groupbuys, orders, payments
-from poolbuy.streaming.runtime import Pace
+from poolbuy.streaming.runtime import NO_BATCH, Pace
 from poolbuy.views import jobs as views
 from tests import marketplace
 from tests.compare import assert_matches_sql, assert_same, query
@@ -33,8 +33,8 @@ def run_until_stopped(job, spark, export, target, *, after_publishing):
     """Stop a stream in its next batch, just before or just after that batch is published."""
     publish = Store.publish
 
-    def stop(store, tables, marks=None):
-        is_batch = marks is not None
+    def stop(store, tables, marks):
+        is_batch = NO_BATCH not in marks.values()
         staged = store.stage_all(tables)
         if after_publishing or not is_batch:
             publish(store, staged, marks)
@@ -111,3 +111,11 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, handmade):
     settings = spark.conf.getAll
     orders.stream_latest_fulfillment(spark, handmade)
     assert spark.conf.getAll == settings and spark.streams.active == []
+
+
+def test_a_stream_without_files_publishes_an_empty_table_and_goes_on_later(spark, tmp_path, target):
+    export = tmp_path / "export"
+    (export / "gb_payment.parquet").mkdir(parents=True)
+    assert payments.stream_hourly_payments(spark, str(export), target).isEmpty()
+    marketplace.add_file(export, PAYMENT, rows_of(PAYMENT, (1, 1, 5, "paid", january(2, 9, 59))))
+    assert_same(payments.stream_hourly_payments(spark, str(export), target), [(january(2, 9), 1, 0, 5, 0.0)])

@@ -3,12 +3,14 @@
 import re
 from datetime import datetime
 from decimal import Decimal
+from itertools import groupby
 
 from poolbuy import Database, Store
 from poolbuy.plans import loading
 from poolbuy.schema import BASE_TABLES, MEMBER, SCRIPT_LINE
 from poolbuy.sources import values_script
 from tests import marketplace
+from tests.by_hand import Ledger
 from tests.compare import assert_same, rows
 
 NOT_STATEMENTS = [
@@ -187,3 +189,29 @@ def test_a_repeated_line_is_stored_twice_and_counted_once(spark, tmp_path, targe
     loading.load_values_script(spark, marketplace.write_export(tmp_path / "export", script), target)
     db = Database.open(spark, target)
     assert (db[MEMBER].count(), db.rows(MEMBER).count()) == (2, 1)
+
+
+def test_a_script_file_is_numbered_by_line_across_its_splits(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    lines = [f"INSERT INTO gb_member VALUES ({key},'小林','active');" if key % 7 else "" for key in range(1, 200)]
+    script = tmp_path / "values.sql"
+    script.write_bytes("\r\n".join(lines).encode())
+    assert_same(
+        loading.load_values_script(spark, str(script)).select("line_id", "row_values"),
+        [(key, f"{key}|小林|active") for key in range(1, 200) if key % 7],
+    )
+
+
+def test_a_dump_loads_back_to_the_same_rows(spark, messy, tmp_path, target):
+    script = loading.dump_values_script(spark, messy, str(tmp_path / "dump"))
+    tables_in_turn = [text.split()[2] for _, text in sorted(rows(script))]
+    assert [name for name, _ in groupby(tables_in_turn)] == [table.name for table in BASE_TABLES]
+
+    outcomes = loading.load_values_script(spark, str(tmp_path / "dump"), target)
+    ledger, store = Ledger(messy), Store(spark, target)
+    assert outcomes.where("tuple_no > 0").count() == sum(map(len, ledger.tables.values()))
+    for table in BASE_TABLES:
+        dumped = [[row[column] for column in table.required] for row in ledger.tables[table].values()]
+        # A script is loaded without nulls, and without times that have fractions of a second.
+        loadable = [row for row in dumped if None not in row and not any(getattr(v, "microsecond", 0) for v in row)]
+        assert_same(store.read(table.name).select(*table.required), loadable)

@@ -3,7 +3,7 @@ import pytest
 from poolbuy import Database, Store
 from poolbuy.defaults import AS_OF
 from poolbuy.definitions import sql
-from poolbuy.schema import DELETE_REQUEST
+from poolbuy.schema import DELETE_REQUEST, ORDER
 from poolbuy.writes import jobs
 from poolbuy.writes.guards import Delete
 from poolbuy.writes.rules import WRITES
@@ -28,7 +28,7 @@ def test_write_publishes_the_right_outcomes_and_next_table(spark, export, target
     assert store.read(write.table.name).schema == write.table.schema
     assert_same(store.read(write.table.name), ledger.tuples(write.table))
 
-    replayed = write.judge(Database.open(spark, [target, export]), AS_OF)
+    replayed = write.decide(Database.open(spark, [target, export]), AS_OF)
     assert replayed.where("outcome = 'ok'").isEmpty()
 
 
@@ -36,7 +36,7 @@ def test_write_publishes_the_right_outcomes_and_next_table(spark, export, target
 def test_write_reads_only_the_tables_that_it_declares(spark, messy, write):
     whole = Database.open(spark, messy)
     declared = Database.of(spark, {table: whole[table] for table in write.inputs})
-    assert write.apply(declared, write.judge(declared, AS_OF)).rows(write.table).columns == list(write.table.columns)
+    assert write.apply(declared, write.decide(declared, AS_OF)).rows(write.table).columns == list(write.table.columns)
 
 
 def test_owners_asking_to_delete_everything_only_remove_rows_without_children(spark, tmp_path):
@@ -49,10 +49,21 @@ def test_owners_asking_to_delete_everything_only_remove_rows_without_children(sp
     tables[DELETE_REQUEST] = [request | {"request_id": number} for number, request in enumerate(asked)]
     db = Database.open(spark, marketplace.write_export(tmp_path, tables))
     removed = {
-        write.table.name: [row[1] for row in write.judge(db, AS_OF).where("outcome = 'ok'").collect()]
+        write.table.name: [row[1] for row in write.decide(db, AS_OF).where("outcome = 'ok'").collect()]
         for write in deletes
     }
-    assert removed == {"gb_order": [1002], "gb_groupbuy": [101], "gb_product": [14], "gb_supplier": [3], "gb_member": [4]}
+    assert removed == dict(gb_order=[1002], gb_groupbuy=[101], gb_product=[14], gb_supplier=[3], gb_member=[4])
+
+
+def test_a_create_in_the_same_store_writes_only_the_new_rows(spark, messy, target):
+    store = Store(spark, target)
+    old_files = store.save("gb_order", Database.open(spark, messy).rows(ORDER)).inputFiles()
+    jobs.create_pending_order(spark, [f"file://{target}/", messy], target)
+
+    ledger, orders = Ledger(messy), Store(spark, target).read("gb_order")
+    ledger.create(ORDER)
+    assert_same(orders, ledger.tuples(ORDER))
+    assert set(old_files) < set(orders.inputFiles())
 
 
 def test_a_stopped_write_publishes_no_outcomes(spark, messy, target):
