@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -47,6 +48,8 @@ JOBS: dict[str, Job] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("poolbuy").setLevel(logging.INFO)
     spark = start_session(f"poolbuy {options.command}")
     options.action(spark, options).show(options.rows, truncate=40)
 

@@ -32,7 +32,7 @@ def merged_orders(db: Database) -> DataFrame:
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each changed order as its last change left it, with ``last_change_id`` and ``is_deleted``."""
     return latest_per_key(changes, ["order_id"], "change_id").selectExpr(
-        *ORDER.columns, "change_id AS last_change_id", "op = 'delete' AS is_deleted"
+        *ORDER.columns, "change_id AS last_change_id", "op <=> 'delete' AS is_deleted"
     )
 
 

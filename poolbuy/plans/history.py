@@ -32,7 +32,7 @@ def status_history(db: Database) -> DataFrame:
     logged = db[ORDER_CHANGE].selectExpr(
         "order_id",
         "IF(op = 'delete', NULL, status) AS status",
-        "op = 'delete' AS is_deleted",
+        "op <=> 'delete' AS is_deleted",
         "change_id",
         "changed_at",
     )

@@ -26,9 +26,6 @@ from poolbuy.views import admin
 # A non-payer has paid in at most this share of their group buys; a token payment does not clear them.
 MAX_PAID_SHARE = 0.25
 
-# Two non-payers act together if they have left this many of the same group buys unpaid.
-MIN_SHARED_GROUPBUYS = 2
-
 
 def unpaid_stakes(db: Database, as_of: datetime) -> DataFrame:
     """Each non-payer's ``quantity`` in each group buy where payment is overdue and nothing has been paid."""
@@ -49,9 +46,20 @@ def unpaid_stakes(db: Database, as_of: datetime) -> DataFrame:
 
 
 def ring_members(stakes: DataFrame) -> DataFrame:
-    """``member_id`` and ``ring_id``, the least id among the non-payers who are linked by acting together."""
-    pairs = frequent_pairs(stakes.selectExpr("groupbuy_id AS basket", "member_id AS item"), MIN_SHARED_GROUPBUYS)
-    return connected_components(pairs, "item_a", "item_b").selectExpr("node AS member_id", "component AS ring_id")
+    """``member_id`` and ``ring_id``, the least id in a chain of non-payers who act together.
+
+    Members act together if they have left the same two group buys unpaid. All who share two are tied to the
+    least of them, which connects them just as well as tying each to each.
+    """
+    entries = stakes.selectExpr("member_id AS basket", "groupbuy_id AS item")
+    shared = frequent_pairs(entries, min_support=2).selectExpr(
+        "IF(support_a <= support_b, item_a, item_b) AS smaller", "IF(support_a <= support_b, item_b, item_a) AS larger"
+    )
+    in_smaller = shared.join(entries.toDF("member_id", "smaller"), "smaller")
+    in_both = materialize(in_smaller.join(entries.toDF("member_id", "larger"), ["member_id", "larger"], "left_semi"))
+    anchors = in_both.groupBy(*shared.columns).agg(F.min("member_id").alias("anchor_id"))
+    ties = in_both.join(rekeyed(anchors, *shared.columns), shared.columns)
+    return connected_components(ties, "member_id", "anchor_id").selectExpr("node AS member_id", "component AS ring_id")
 
 
 def inflated_groupbuys(db: Database, as_of: datetime, min_share: float) -> DataFrame:

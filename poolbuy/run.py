@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict
 
@@ -11,6 +12,8 @@ from poolbuy.database import Database, Source
 from poolbuy.schema import Table
 from poolbuy.sources.store import Store, Tables, Written
 
+log = logging.getLogger(__name__)
+
 
 class Run:
     """One job's way from ``source`` to the next version of ``target``.
@@ -37,7 +40,9 @@ class Run:
         self.db = Database.open(spark, source).check(*self._inputs)
 
         stamp, earlier = self._stamp(self.db), self.store.marks.get(job)
-        if not earlier or stamp not in earlier["stamps"]:
+        if earlier and stamp in earlier["stamps"]:
+            log.info("%s %s on these inputs", job, "has already run" if earlier["is_finished"] else "resumes its run")
+        else:
             earlier = {"stamps": [stamp], "written": {}, "is_finished": False}
         self._stamps: list[str] = earlier["stamps"]
         self._written = {name: Written.from_json(fields) for name, fields in earlier["written"].items()}

@@ -9,6 +9,7 @@ and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +23,8 @@ from poolbuy.operators.frames import latest_per_key, literal_rows
 from poolbuy.session import in_parallel
 from poolbuy.sources import files, scratch
 
+log = logging.getLogger(__name__)
+
 # Hidden columns of an upserted table: which of a key's rows is the latest, and whether it removes the key.
 _SEQUENCE = "_sequence"
 _DELETED = "_deleted"
@@ -101,6 +104,7 @@ class Store:
         """Write ``rows`` as the whole next content of a table, which no reader sees until it is published."""
         folder = files.join("data", name, uuid.uuid4().hex)
         measured = scratch.write_measured(rows, files.join(self.root, folder), rows=F.expr("count(*)"))
+        log.info("Wrote %d rows for %s", measured["rows"], name)
         return Written(rows.schema.json(), {folder: measured["rows"]})
 
     def stage_all(self, tables: Tables) -> dict[str, Written]:
@@ -143,6 +147,8 @@ class Store:
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} has moved on from version {self.version}") from taken
         self.version, self.tables, self.marks = self.version + 1, next_tables, next_marks
+        if tables:
+            log.info("Published version %d of %s: %s", self.version, self.root, ", ".join(tables))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish one table and read it back."""

@@ -49,13 +49,14 @@ def stream_order_intake(
 def _with_fault(requests: DataFrame, db: Database) -> DataFrame:
     """Add ``fault``, the first guard that a request fails whatever other requests there are."""
     # Looking the batch up in the orders, not the reverse, lets Spark scan them without a shuffle.
-    taken = db[ORDER].select("order_id").join(requests.select("order_id").distinct(), "order_id", "left_semi")
+    asked = requests.select("order_id").distinct()
+    taken = db[ORDER].select("order_id").distinct().join(asked, "order_id", "left_semi")
     buyers = admin.active_members(db).selectExpr("member_id", "true AS may_order")
     windows = member.offered_groupbuys(db).select("groupbuy_id", "start_at", "end_at")
     is_eligible = F.coalesce(F.col("may_order") & is_running(F.col("requested_at")), F.lit(False))
     faults = CREATE_ORDER.row_faults() | {"duplicate_key": F.col("is_taken"), "parent_not_eligible": ~is_eligible}
     return (
-        requests.join(rekeyed(taken.distinct(), "order_id").withColumn("is_taken", F.lit(True)), "order_id", "left")
+        requests.join(rekeyed(taken, "order_id").withColumn("is_taken", F.lit(True)), "order_id", "left")
         .join(buyers, "member_id", "left")
         .join(windows, "groupbuy_id", "left")
         .select(*requests.columns, first_that_applies(faults).alias("fault"))

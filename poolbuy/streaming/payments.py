@@ -12,7 +12,7 @@ from poolbuy.defaults import AS_OF, PAYMENT_TERM_HOURS
 from poolbuy.functions import first_that_applies, instant, is_live, money, total
 from poolbuy.schema import ORDER, PAYMENT
 from poolbuy.sources.store import Store, Tables
-from poolbuy.streaming.runtime import Pace, cached, publish_batches, read_stream
+from poolbuy.streaming.runtime import Pace, cached, first_arrivals, publish_batches, read_stream
 
 HOURLY = "hourly_payments"
 QUARANTINE = "hourly_payments_quarantine"
@@ -29,7 +29,7 @@ def stream_hourly_payments(
     store = Store(spark, target)
     is_known = F.coalesce(F.col("status").isin(*PAYMENT.statuses), F.lit(False))
     reason = first_that_applies({"missing_time": F.isnull("paid_at"), "unknown_status": ~is_known})
-    payments = read_stream(spark, source, PAYMENT, pace).dropDuplicates(["payment_id"]).withColumn("reason", reason)
+    payments = first_arrivals(read_stream(spark, source, PAYMENT, pace), ["payment_id"]).withColumn("reason", reason)
 
     def stage(batch: DataFrame) -> Tables:
         with cached(batch):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from poolbuy.database import Source, export_path, places_of
@@ -35,9 +36,9 @@ NO_BATCH = -1
 class Pace:
     """How a stream is consumed.
 
-    ``files_per_batch`` bounds a micro-batch, and with it the rows that one key can send to one task. With an
-    ``interval``, such as ``"1 minute"``, the job runs until it is stopped. Without one it works off the files
-    that are there and returns, and its next run goes on from there.
+    ``files_per_batch`` bounds a micro-batch. With an ``interval``, such as ``"1 minute"``, the job runs until
+    it is stopped. Without one it works off the files that are there and returns, and its next run goes on
+    from there.
     """
 
     files_per_batch: int = 256
@@ -54,6 +55,20 @@ def read_stream(spark: SparkSession, source: Source, table: Table, pace: Pace) -
     raise FileNotFoundError(f"No export of {table} is in {source}")
 
 
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of each ``key`` that the stream ever brings. Rows with the same key must be copies.
+
+    Unlike a grouping, a stream's ``dropDuplicates`` combines nothing before its shuffle, and would send every
+    copy of a much-repeated row to one task. So copies are first dropped within each batch of rows read.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(key)
+
+
 def publish_batches(
     stream: DataFrame, store: Store, name: str, stage: Callable[[DataFrame], Tables], pace: Pace
 ) -> None:

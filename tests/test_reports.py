@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from poolbuy.definitions import sql
-from poolbuy.reports import jobs
+from poolbuy.operators.frames import literal_rows
+from poolbuy.reports import jobs, rings
 from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PAYMENT, PRODUCT
 from tests import marketplace
 from tests.compare import assert_matches_sql, assert_same, query, rows
@@ -172,3 +173,11 @@ def test_only_group_buys_that_rest_on_a_ring_are_flagged(spark, tmp_path):
         flagged.drop("organizer_id", "status"),
         [(1, 10, 14, 21, 3, 2, 6, 6 / 14, True), (2, 50, 14, 21, 3, 2, 6, 6 / 14, False)],
     )
+
+
+def test_a_crowd_of_non_payers_forms_one_ring_without_being_paired_up(spark):
+    crowd = spark.range(200_000).selectExpr("id % 2 AS groupbuy_id", "10 + id div 2 AS member_id")
+    unpaid = {1: (5, 6, 7), 2: (5, 6), 3: (6, 7), 4: (7, 8)}
+    chain = [(groupbuy, member) for member, groupbuys in unpaid.items() for groupbuy in groupbuys]
+    stakes = crowd.union(literal_rows(spark, chain, crowd.schema))
+    assert_same(rings.ring_members(stakes).groupBy("ring_id").count(), [(1, 3), (10, 100_000)])
