@@ -41,7 +41,8 @@ class _Input:
 
 
 def _stored(table: Table, store: Store, written: Written) -> _Input:
-    return _Input(store.read(written).select(*table.columns), written.has_copies, store.paths(written))
+    frame = store.read(written).select(*table.columns)
+    return _Input(frame, written.has_copies, store.paths(written), token="no rows")
 
 
 def _folder(spark: SparkSession, folder: str) -> Callable[[Table], _Input | None]:

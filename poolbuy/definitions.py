@@ -1,7 +1,7 @@
 """Plain SQL that states what a job returns, with no thought for scale.
 
 Each package keeps these statements in its ``sql`` folder. They are written for DuckDB, over the tables under
-their own names, and the tests hold the Spark jobs to them.
+their own names and with the jobs' default parameters, and the tests hold the Spark jobs to them.
 """
 
 from importlib import resources

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,6 @@ def predict_order_cancellation(
     predictions = MODEL.predict(store, model, cases.where(~is_past)).selectExpr(
         "order_id", "probability", "outcome AS is_cancelled"
     )
-    assessment = quality(predictions, "is_cancelled")
+    assessment = partial(quality, predictions, "is_cancelled")
     store.publish({**model, "cancellation_predictions": predictions, "cancellation_quality": assessment})
     return store.read("cancellation_predictions")

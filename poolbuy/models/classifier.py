@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolbuy.operators.frames import literal_rows
+from poolbuy.operators.ordered import over_groups, sum_before
 from poolbuy.sources.scratch import materialize_measured
 from poolbuy.sources.store import Store, Written
 
@@ -89,9 +90,8 @@ def quality(predictions: DataFrame, outcome: str) -> DataFrame:
     bins = predictions.groupBy(F.round("probability", ROC_PLACES).alias("probability")).agg(
         F.expr(f"double(count_if({outcome})) AS yes"), F.expr(f"double(count_if(NOT {outcome})) AS no")
     )
-    # Rounding bounds the rows of this window, however many cases there are.
-    return bins.withColumn("no_so_far", F.sum("no").over(Window.orderBy("probability"))).selectExpr(
+    return over_groups(bins, [], ["probability"], no_below=sum_before(F.col("no"))).selectExpr(
         "bigint(coalesce(sum(yes + no), 0)) AS case_count",
-        "try_divide(sum(yes * (no_so_far - no / 2)), sum(yes) * sum(no)) AS area_under_roc",
+        "try_divide(sum(yes * (no_below + no / 2)), sum(yes) * sum(no)) AS area_under_roc",
         "sum(yes * pow(1 - probability, 2) + no * pow(probability, 2)) / sum(yes + no) AS brier_score",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,6 @@ def predict_groupbuy_success(
     predictions = MODEL.predict(store, model, cases.where(~is_past)).select(
         "groupbuy_id", "probability", F.col("outcome").alias("reached"), has_ended(as_of).alias("has_ended")
     )
-    assessment = quality(predictions.where("has_ended"), "reached")
+    assessment = partial(quality, predictions.where("has_ended"), "reached")
     store.publish({**model, "success_predictions": predictions, "success_quality": assessment})
     return store.read("success_predictions")

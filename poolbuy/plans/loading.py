@@ -22,7 +22,7 @@ def load_tables(spark: SparkSession, source: Source, target: str | None = None)
     """Copy the base tables to a store, each distinct row once and nothing repaired, and count them."""
     run = Run("load_tables", spark, source, target, BASE_TABLES)
     if not run.is_finished:
-        run.finish({table.name: run.db.rows(table) for table in BASE_TABLES})
+        run.finish(distinct_tables(run.db))
     counts = [row_counts(run.db).withColumnRenamed("row_count", "source_rows"), row_counts(run.next_db)]
     return (
         union_all(counts)
@@ -31,6 +31,11 @@ def load_tables(spark: SparkSession, source: Source, target: str | None = None)
     )
 
 
+def distinct_tables(db: Database) -> Tables:
+    """The base tables without copies, even those that should have none, as readers of a store rely on that."""
+    return {table.name: db[table].distinct() for table in BASE_TABLES}
+
+
 def row_counts(db: Database) -> DataFrame:
     """``table_name`` and ``row_count`` of each base table, which Spark takes from the files' footers."""
     return union_all(db[table].selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table in BASE_TABLES)
@@ -50,7 +55,7 @@ def load_with_quarantine(spark: SparkSession, source: Source, target: str | None
             checked = {f"{table}_quarantine": partial(refused_rows, run.db, table, refused) for table in generation}
             run.steps({**checked, **accepted})
             refused |= {table: run.read(f"{table}_quarantine") for table in generation}
-            accepted = {table.name: run.db.without(table, refused[table]).rows(table) for table in generation}
+            accepted = {table.name: run.db.without(table, refused[table])[table].distinct() for table in generation}
         run.steps(accepted)
         integrity.require_none(integrity.violations(run.next_db))
         run.finish()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +26,7 @@ def setup_database(
     """
     run = Run("setup_database", spark, source, target, BASE_TABLES, as_of)
     _define(run.store)
-    run.steps({table.name: partial(run.db.rows, table) for table in BASE_TABLES})
+    run.steps(loading.distinct_tables(run.db))
     loaded = run.next_db
     # Views live in the session, so even a finished setup registers them again.
     views = catalog.register(loaded, as_of=as_of)

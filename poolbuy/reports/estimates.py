@@ -16,7 +16,7 @@ from poolbuy.schema import ORDER
 HLL_LOG_REGISTERS = 14
 
 # A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 
 # The sketches of all input partitions are first merged into this many, so that no task has to merge them all.
 MERGE_FAN_IN = 256

@@ -185,9 +185,9 @@ class Store:
         return contested.unionByName(oldest.join(touched, key, "left_anti"))
 
     def _extend(self, name: str, added: Written) -> Written:
-        earlier = self.tables[name].folders if name in self else {}
-        folders = {folder: rows for folder, rows in {**earlier, **added.folders}.items() if rows}
-        table = replace(added, folders=folders)
+        earlier = self.tables.get(name, added)
+        folders = {folder: rows for folder, rows in {**earlier.folders, **added.folders}.items() if rows}
+        table = replace(added, folders=folders, has_copies=earlier.has_copies)
         return self._merge_newest(name, table) if len(folders) > MAX_FOLDERS else table
 
     def _merge_newest(self, name: str, table: Written) -> Written:

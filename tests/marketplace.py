@@ -48,7 +48,10 @@ def add_file(export: Path | str, table: Table, rows: list[Row]) -> None:
     """Let one more file of a table arrive in an export."""
     folder = Path(export, f"{table.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), folder / f"{uuid.uuid4()}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    name = f"{uuid.uuid4()}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_export(export: Path | str, tables: Tables) -> str:

@@ -1,4 +1,6 @@
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -119,3 +121,25 @@ def test_a_stream_without_files_publishes_an_empty_table_and_goes_on_later(spark
     assert payments.stream_hourly_payments(spark, str(export), target).isEmpty()
     marketplace.add_file(export, PAYMENT, rows_of(PAYMENT, (1, 1, 5, "paid", january(2, 9, 59))))
     assert_same(payments.stream_hourly_payments(spark, str(export), target), [(january(2, 9), 1, 0, 5, 0.0)])
+
+
+def test_with_an_interval_a_stream_follows_new_files_until_it_is_stopped(spark, tmp_path, target):
+    export = marketplace.write_export(tmp_path / "export", marketplace.handmade())
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while Store(spark, target).version < version:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(orders.stream_latest_fulfillment, spark, export, target, Pace(interval="200 milliseconds"))
+        try:
+            wait_for_version(1)
+            marketplace.add_file(export, FULFILLMENT, rows_of(FULFILLMENT, (4, 1000, january(13), "delivered")))
+            wait_for_version(2)
+        finally:
+            for running in spark.streams.active:
+                running.processAllAvailable()
+                running.stop()
+    assert_same(job.result().select("order_id", "first_delivered_at"), [(1000, january(13)), (1004, january(14))])
