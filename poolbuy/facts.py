@@ -20,9 +20,9 @@ def live_orders(db: Database, *columns: str | Column) -> DataFrame:
     return db.rows(ORDER, *columns, where=is_live())
 
 
-def only_orders_in(db: Database, campaigns: DataFrame) -> Database:
-    """The database with only the orders of some group buys, picked before their copies are dropped."""
-    return db.replace(ORDER, rekeyed(db[ORDER].join(campaigns, "groupbuy_id", "left_semi"), "groupbuy_id"))
+def only_orders_in(db: Database, chosen: DataFrame) -> Database:
+    """The database with only the orders of the ``chosen`` group buys, picked before their copies are dropped."""
+    return db.replace(ORDER, rekeyed(db[ORDER].join(chosen, "groupbuy_id", "left_semi"), "groupbuy_id"))
 
 
 def groupbuys(db: Database, *columns: str | Column) -> DataFrame:
@@ -41,7 +41,7 @@ def participations(db: Database) -> DataFrame:
 
 
 def patronage(db: Database) -> DataFrame:
-    """Each ``member_id`` and ``organizer_id`` with ``groupbuy_count``, the latter's that the former joined."""
+    """For each ``member_id`` and ``organizer_id``, in how many of the organizer's group buys the member ordered."""
     return (
         participations(db)
         .join(groupbuys(db, "organizer_id").where("organizer_id IS NOT NULL"), "groupbuy_id")
@@ -50,15 +50,18 @@ def patronage(db: Database) -> DataFrame:
     )
 
 
-def with_ordered_qty(db: Database, campaigns: DataFrame) -> DataFrame:
-    """Add ``ordered_qty`` to rows of group buys: the units of their live orders, 0 if there are none."""
+def with_ordered_qty(db: Database, chosen: DataFrame) -> DataFrame:
+    """Add ``ordered_qty`` to the ``chosen`` group buys: the units of their live orders, 0 if there are none."""
     orders = live_orders(db, "groupbuy_id", "quantity")
     ordered = orders.groupBy("groupbuy_id").agg(F.sum("quantity").alias("ordered_qty"))
-    return campaigns.join(ordered, "groupbuy_id", "left").fillna({"ordered_qty": 0})
+    return chosen.join(ordered, "groupbuy_id", "left").fillna({"ordered_qty": 0})
 
 
 def with_paid_amount(db: Database, orders: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``paid_amount`` to rows of orders: the sum of their paid payments, 0 if there are none."""
+    """Add ``paid_amount`` to rows of orders: the sum of their paid payments, 0 if there are none.
+
+    With ``how="full"``, money that was paid for none of ``orders`` gets rows of its own.
+    """
     payments = db.rows(PAYMENT, "order_id", "amount", where="status = 'paid' AND order_id IS NOT NULL")
     paid = payments.groupBy("order_id").agg(F.sum("amount").alias("paid_amount"))
     return orders.join(paid, "order_id", how).withColumn("paid_amount", money(F.zeroifnull("paid_amount")))

@@ -17,10 +17,13 @@ from poolbuy.sources.scratch import materialize_measured
 
 # The average number of rows between two cuts.
 SLICE_ROWS_SETTING = "spark.poolbuy.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 100_000
 
 # Bounds both broadcasts below. Beyond it, slices grow instead of their number.
-MAX_CUTS = 250_000
+MAX_CUTS = 50_000
+
+# Of this many drawn rows one becomes a cut. That evens out the slices and leaves small groups whole.
+DRAWS_PER_CUT = 8
 
 
 @dataclass(frozen=True)
@@ -81,45 +84,60 @@ def over_groups(
     if not by:
         rows, by = rows.withColumn("_group", F.lit(0)), ["_group"]
     rows, measured = materialize_measured(rows, count=F.count("*"))
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    cut_count = min(measured["count"] // slice_rows, MAX_CUTS)
+    cuts = _choose_cuts(rows, by, order, measured["count"])
 
     piece = list(by)
-    if cut_count:
-        rows, piece = _with_slice(rows, by, order, cut_count, measured["count"]), [*by, "_slice"]
+    if cuts is not None:
+        rows, piece = _with_slice(rows, by, order, cuts), [*by, "_slice"]
     window = Window.partitionBy(*piece).orderBy(*order)
     result = (rows.repartitionByRange(*piece) if in_order else rows).withColumns(
         {name: measure.over(measure.value, window) for name, measure in measures.items()}
     )
-    if cut_count:
+    if cuts is not None:
         result = _attach(result, _across_slices(rows, by, order, measures), piece)
 
     def combined(name: str) -> Column:
-        return measures[name].combine(F.col(name), F.col(f"_across_{name}") if cut_count else F.lit(None))
+        return measures[name].combine(F.col(name), F.lit(None) if cuts is None else F.col(f"_across_{name}"))
 
     return result.select(*columns, *(combined(name).alias(name) for name in measures))
 
 
-def _with_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str], cut_count: int, row_count: int) -> DataFrame:
-    """Add ``_slice``: how many of the group's cuts lie before the row, and ``_is_cut``: whether it has any.
+@dataclass(frozen=True)
+class _Cuts:
+    """The large ``groups``, each with its sorted ``_cuts``, and the ``most`` cuts that any of them has."""
+
+    groups: DataFrame
+    most: int
+
 
-    Cuts are rows picked by hash. So a group gets them in proportion to its size, they also fall between rows
-    that tie in time, and a retried task picks the same ones.
+def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int) -> _Cuts | None:
+    """Where to cut, or None if no group is large enough to need it.
+
+    Cuts are rows drawn by hash. So a group gets them in proportion to its size, and they also fall between
+    rows that tie in time. Which rows are drawn affects only the balance of the tasks, never the result.
     """
-    position = F.struct(*order)
-    draw = F.xxhash64(*by, *order) / 2.0**64 + 0.5
-    cuts = (
-        rows.select(*by, position.alias("_cut"), draw.alias("_draw"))
-        .where(F.col("_draw") < 2 * cut_count / row_count)
-        .orderBy("_draw", *by, "_cut")
-        .limit(cut_count)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if row_count < 2 * slice_rows:
+        return None
+    draws = DRAWS_PER_CUT * min(row_count // slice_rows, MAX_CUTS)
+    drawn = (
+        rows.select(*by, F.struct(*order).alias("_cut"), (F.xxhash64(*by, *order) / 2.0**64 + 0.5).alias("_lot"))
+        .where(F.col("_lot") < 2 * draws / row_count)
+        .orderBy("_lot")
+        .limit(draws)
     )
+    spaced = F.filter(F.sort_array(F.collect_list("_cut")), lambda _, place: (place + 1) % DRAWS_PER_CUT == 0)
+    groups = drawn.groupBy(*by).agg(spaced.alias("_cuts")).where("size(_cuts) > 0")
+    groups, measured = materialize_measured(groups, most=F.max(F.size("_cuts")))
+    return _Cuts(groups, measured["most"]) if measured["most"] else None
+
+
+def _with_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
+    """Add ``_slice``: how many of the group's cuts lie before the row, and ``_is_cut``: whether it has any."""
     # A binary search, unrolled so that it stays in generated code and never copies the array. Nothing may
     # filter on _slice: pushing a filter through these steps would double its size at each of them.
-    sliced = _attach(rows, cuts, by).selectExpr("*", "_cuts IS NOT NULL AS _is_cut", "0 AS _slice")
-    for step in (2**bit for bit in reversed(range(cut_count.bit_length()))):
+    sliced = _attach(rows, cuts.groups, by).selectExpr("*", "_cuts IS NOT NULL AS _is_cut", "0 AS _slice")
+    for step in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
         is_beyond = f"get(_cuts, _slice + {step - 1}) < struct({', '.join(order)})"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {step}, 0)"))
     return sliced.drop("_cuts")

@@ -1,4 +1,4 @@
-"""Orders on the move: taking them in, mirroring their changes and following their fulfillment."""
+"""Taking orders in, mirroring their changes and following their fulfillment, each from its own stream."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def stream_order_intake(
 
 def _with_fault(requests: DataFrame, db: Database) -> DataFrame:
     """Add ``fault``, the first guard that a request fails whatever other requests there are."""
-    # Looking the batch up in the orders, not the reverse, lets Spark scan them without a shuffle.
+    # The orders are first cut down to the batch's keys, which for a small batch takes a scan and no shuffle.
     asked = requests.select("order_id").distinct()
     taken = db[ORDER].select("order_id").distinct().join(asked, "order_id", "left_semi")
     buyers = admin.active_members(db).selectExpr("member_id", "true AS may_order")
@@ -99,7 +99,7 @@ def stream_merge_order_changes(
 def fulfillment_states(steps: DataFrame) -> DataFrame:
     """Each order's latest fulfillment step and the time of its first delivery, over a stream.
 
-    Copies and late rows need no care: neither can change a maximum or a minimum wrongly.
+    A maximum and a minimum come out the same whatever is repeated or late, so neither needs handling.
     """
     return (
         steps.where("order_id IS NOT NULL")

@@ -62,7 +62,7 @@ class Write(ABC):
 
     @abstractmethod
     def report(self, outcomes: DataFrame) -> DataFrame:
-        """The outcomes in short."""
+        """The outcomes as the write's job returns them: which request, which key and what became of it."""
 
 
 @dataclass(frozen=True, eq=False)

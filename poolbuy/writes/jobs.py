@@ -1,7 +1,7 @@
 """Each write as a job of its own.
 
 A job publishes the table's next version and ``<job>_outcomes`` to ``target``, both or neither, and returns
-the outcomes in short. ``poolbuy.plans.flows`` chains several writes.
+the outcomes. ``poolbuy.plans.flows`` chains several writes.
 """
 
 from __future__ import annotations

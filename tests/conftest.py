@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # A zone with clock changes, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",
             # So that even the small test tables have groups that get cut into slices.
-            SLICE_ROWS_SETTING: "40",
+            SLICE_ROWS_SETTING: "16",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -51,7 +51,7 @@ def test_sliced_windows_equal_plain_windows(spark, configure, by, slice_rows):
 
 def test_a_window_works_with_the_most_cuts_there_can_be(spark, configure):
     configure(ordered.SLICE_ROWS_SETTING, 1)
-    row_count = ordered.MAX_CUTS + 1000
+    row_count = ordered.MAX_CUTS * ordered.DRAWS_PER_CUT + 1000
     numbered = ordered.over_groups(spark.range(row_count), [], ["id"], place=ordered.sum_before(F.lit(1)))
     assert numbered.where("place = id").count() == row_count
 
