@@ -95,16 +95,20 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     if isinstance(default, Pace):
         _add_option(command, "files_per_batch", default.files_per_batch)
         command.add_argument("--interval", help='keep running, with a batch at this interval, such as "1 minute"')
+        command.add_argument("--partitions", type=int, help="of the stream's state; default: one per core")
         return
     convert = {datetime: datetime.fromisoformat, type(None): str}.get(type(default), type(default))
     command.add_argument(f"--{name.replace('_', '-')}", type=convert, default=default, help=f"default: {default}")
 
 
+def _chosen(options: argparse.Namespace, name: str, default: object) -> object:
+    if isinstance(default, Pace):
+        return Pace(options.files_per_batch, options.interval, options.partitions)
+    return getattr(options, name)
+
+
 def _run(job: Job, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    chosen = {
-        name: Pace(options.files_per_batch, options.interval) if isinstance(default, Pace) else getattr(options, name)
-        for name, default in _defaults(job).items()
-    }
+    chosen = {name: _chosen(options, name, default) for name, default in _defaults(job).items()}
     if "target" in inspect.signature(job).parameters:
         return job(spark, options.source, options.target, **chosen)
     result = job(spark, options.source, **chosen)

@@ -22,7 +22,11 @@ from poolbuy.writes.batch import Batch, inputs_of
 
 
 def member_flow(spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
-    """Start group buys, place and withdraw orders, and show what that did to every group buy."""
+    """Start group buys, place and withdraw orders, and show what that did to every group buy.
+
+    An order may join a group buy that the same run starts. The result tells for each group buy whether it is
+    new, how many orders came and went, and where it now stands. The member views then show the new tables.
+    """
     writes = rules.writes_of("member")
     run = Run("member_flow", spark, source, target, inputs_of(writes), as_of)
     if not run.is_finished:
@@ -60,7 +64,11 @@ def _groupbuy_movements(batch: Batch) -> DataFrame:
 
 
 def organizer_flow(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Withdraw group buys, export the organizers' summaries and order lists, and account for the exports."""
+    """Withdraw group buys, export the organizers' summaries and order lists, and account for the exports.
+
+    ``organizer_summary`` and ``organizer_orders`` are laid out for lookup by organizer. The result gives each
+    organizer's withdrawn group buys, and the rows, units and amount that are read back from the exports.
+    """
     writes = rules.writes_of("organizer")
     run = Run("organizer_flow", spark, source, target, [*inputs_of(writes), PRODUCT, MEMBER])
     if not run.is_finished:
@@ -94,7 +102,11 @@ def _export_totals(batch: Batch, summary: DataFrame, orders: DataFrame) -> DataF
 
 
 def admin_flow(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Add and remove members, suppliers and products, and list each as added, removed or kept."""
+    """Add and remove members, suppliers and products, and list each as added, removed or kept.
+
+    A product may name a supplier that the same run adds, and a supplier may go together with its last
+    product. The admin views then show the new tables.
+    """
     writes = rules.writes_of("admin")
     run = Run("admin_flow", spark, source, target, inputs_of(writes))
     if not run.is_finished:
@@ -126,6 +138,7 @@ def apply_write_batch(
 ) -> DataFrame:
     """Apply every role's create and delete requests, and tell each request's outcome.
 
+    The writes run in the order of ``rules.WRITES``, and a request for any other table is an ``unknown_table``.
     Nothing is published if the next tables would hold an orphan or a repeated key that the old ones did not.
     """
     run = Run("apply_write_batch", spark, source, target, inputs_of(rules.WRITES), as_of)

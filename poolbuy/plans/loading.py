@@ -44,7 +44,8 @@ def row_counts(db: Database) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the rows that keep all rules, and list the others, which go whole to ``<table>_quarantine``.
 
-    A row whose parent is refused is refused too, so the loaded tables pass validation.
+    The ``reason`` is the first of ``missing_value``, ``unknown_status``, ``orphan`` and ``parent_refused``.
+    The last carries a refusal down to all that depends on the row, so the loaded tables pass validation.
     """
     run = Run("load_with_quarantine", spark, source, target, BASE_TABLES)
     if not run.is_finished:
@@ -108,7 +109,8 @@ def load_values_script(spark: SparkSession, source: Source, target: str | None =
 def dump_values_script(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the base tables' required columns as a script of INSERT statements, parents before children.
 
-    It seeds a SQL database, or another store through ``load_values_script``.
+    It seeds a SQL database, or another store through ``load_values_script``. Values are written in full, so
+    the latter sets aside rows with a null or with a fraction of a second.
     """
     run = Run("dump_values_script", spark, source, target, BASE_TABLES)
     if not run.is_finished:

@@ -26,7 +26,10 @@ from poolbuy.sources.store import Tables
 def purge_stale_rows(
     spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Publish the tables without their stale, unneeded rows, and list each with the pass in which it went."""
+    """Publish the tables without their stale, unneeded rows, and list each with the pass in which it went.
+
+    ``round_no`` is 1 for a row that had no children, and otherwise one more than that of its last child.
+    """
     run = Run("purge_stale_rows", spark, source, target, BASE_TABLES, as_of)
     if not run.is_finished:
         purged: dict[Table, DataFrame] = {}

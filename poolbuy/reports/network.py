@@ -40,13 +40,20 @@ def product_pairs(db: Database, min_buyers: int) -> DataFrame:
 
 
 def buying_circles(db: Database, min_groupbuys: int) -> DataFrame:
-    """Members connected, directly or not, by having ordered in at least ``min_groupbuys`` of another's."""
+    """Each member's circle, named after its least member id.
+
+    A buyer is linked to an organizer by ordering in at least ``min_groupbuys`` of their group buys. A circle is
+    everyone whom a chain of such links connects.
+    """
     regulars = facts.patronage(db).where(F.col("groupbuy_count") >= min_groupbuys)
     return connected_components(regulars, "member_id", "organizer_id").toDF("member_id", "circle_id", "circle_size")
 
 
 def organizer_influence(db: Database) -> DataFrame:
-    """Organizers' PageRank along buyer-to-organizer edges, where the average member scores 1."""
+    """Organizers' PageRank, within 0.1%, on a scale where the average member scores 1.
+
+    An edge leads from a buyer to each organizer that they bought from, weighted by the number of group buys.
+    """
     edges = (
         facts.patronage(db)
         .where("member_id <> organizer_id")

@@ -63,15 +63,36 @@ def ring_members(stakes: DataFrame) -> DataFrame:
 
 
 def inflated_groupbuys(db: Database, as_of: datetime, min_share: float) -> DataFrame:
-    """Group buys in which rings hold ``min_share`` of the units, or the units that make up the target.
+    """Each group buy in which non-payers hold unpaid units, with the part of them that rings hold.
 
-    A ring counts where at least two of its members hold unpaid units. ``ring_id`` is the ring that holds most.
-    ``dormant_members`` counts the ring members whose account is not active or does not exist.
+    It ``is_inflated`` if the rings' units are ``min_share`` of all, or if it would miss its target without them.
     """
     stakes = materialize(unpaid_stakes(db, as_of))
+    suspect = stakes.groupBy("groupbuy_id").agg(F.sum("quantity").alias("non_payer_qty"))
+    terms = facts.groupbuys(db, "organizer_id", "status", "target_qty")
+    return (
+        facts.with_ordered_qty(db, terms)
+        .join(suspect, "groupbuy_id")
+        .join(_ring_presence(db, stakes), "groupbuy_id", "left")
+        .fillna({"ring_members": 0, "dormant_members": 0, "ring_qty": 0})
+        .selectExpr(
+            "*",
+            "ring_qty / greatest(ordered_qty, non_payer_qty) AS ring_share",
+            "(ordered_qty >= target_qty AND ordered_qty - ring_qty < target_qty) IS TRUE AS decides_target",
+        )
+        .withColumn("is_inflated", F.col("decides_target") | (F.col("ring_share") >= min_share))
+    )
+
+
+def _ring_presence(db: Database, stakes: DataFrame) -> DataFrame:
+    """Per group buy, the members and units of the rings that have at least two members in it.
+
+    ``ring_id`` is the ring that holds most. ``dormant_members`` have an account that is not active, or none.
+    """
     accounts = admin.active_members(db).selectExpr("member_id", "true AS is_active")
-    ringed = (
-        stakes.join(rekeyed(ring_members(stakes).join(accounts, "member_id", "left"), "member_id"), "member_id")
+    members = ring_members(stakes).join(accounts, "member_id", "left")
+    return (
+        stakes.join(rekeyed(members, "member_id"), "member_id")
         .groupBy("groupbuy_id", "ring_id")
         .agg(F.count("*").alias("members"), F.count("is_active").alias("active"), F.sum("quantity").alias("quantity"))
         .where("members >= 2")
@@ -83,13 +104,3 @@ def inflated_groupbuys(db: Database, as_of: datetime, min_share: float) -> DataF
             F.expr("sum(quantity) AS ring_qty"),
         )
     )
-    return (
-        facts.with_ordered_qty(db, facts.groupbuys(db, "organizer_id", "status", "target_qty"))
-        .join(ringed, "groupbuy_id")
-        .selectExpr(
-            "*",
-            "ring_qty / greatest(ordered_qty, ring_qty) AS ring_share",
-            "(ordered_qty >= target_qty AND ordered_qty - ring_qty < target_qty) IS TRUE AS decides_target",
-        )
-        .where(F.col("decides_target") | (F.col("ring_share") >= min_share))
-    )

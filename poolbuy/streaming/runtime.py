@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,6 +16,7 @@ from poolbuy.schema import Table
 from poolbuy.sources import files
 from poolbuy.sources.store import Store, Tables
 
+# Used unless the session has its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,10 +40,14 @@ class Pace:
     ``files_per_batch`` bounds a micro-batch. With an ``interval``, such as ``"1 minute"``, the job runs until
     it is stopped. Without one it works off the files that are there and returns, and its next run goes on
     from there.
+
+    Every partition of a stream's state costs time in every batch, so by default there is one per core. The
+    first start fixes their number for good; give ``partitions`` if the cluster is not at full size by then.
     """
 
     files_per_batch: int = 256
     interval: str | None = None
+    partitions: int | None = None
 
 
 def read_stream(spark: SparkSession, source: Source, table: Table, pace: Pace) -> DataFrame:
@@ -93,9 +98,7 @@ def publish_batches(
         .option("checkpointLocation", files.join(store.root, "checkpoints", name))
     )
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    # A stream keeps its number of state partitions for life, and adaptive execution does not adjust it.
-    partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
-    with _STARTING, _defaults(store.spark, _STATE_SETTINGS | partitions):
+    with _stream_settings(store.spark, pace):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -117,13 +120,19 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves open. A query keeps what held when it started."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Hold the settings for a stream just while it starts, which is when it takes its own copy of them."""
+    with _STARTING:
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(pace.partitions or spark.sparkContext.defaultParallelism)
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

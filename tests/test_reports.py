@@ -171,7 +171,13 @@ def test_only_group_buys_that_rest_on_a_ring_are_flagged(spark, tmp_path):
     flagged = jobs.flag_inflated_groupbuys(spark, marketplace.write_export(tmp_path, tables))
     assert_same(
         flagged.drop("organizer_id", "status"),
-        [(1, 10, 14, 21, 3, 2, 6, 6 / 14, True), (2, 50, 14, 21, 3, 2, 6, 6 / 14, False)],
+        [
+            (1, 10, 14, 6, 21, 3, 2, 6, 6 / 14, True, True),
+            (2, 50, 14, 6, 21, 3, 2, 6, 6 / 14, False, True),
+            (3, 10, 608, 6, 21, 3, 2, 6, 6 / 608, False, False),
+            (4, 10, 17, 9, None, 0, 0, 0, 0.0, False, False),
+            (6, 10, 28, 10, None, 0, 0, 0, 0.0, False, False),
+        ],
     )
 
 

@@ -1,6 +1,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -17,6 +18,8 @@ from tests.compare import assert_matches_sql, assert_same, query
 from tests.failures import Stopped
 from tests.marketplace import january, rows_of
 
+FILE_BY_FILE = Pace(files_per_batch=1, partitions=2)
+
 STREAMS = [
     (orders.stream_order_intake, [CREATE_REQUEST], sql("streaming", "intake_outcomes")),
     (orders.stream_merge_order_changes, [ORDER_CHANGE], sql("plans", "merged_orders")),
@@ -44,7 +47,7 @@ def run_until_stopped(job, spark, export, target, *, after_publishing):
             raise Stopped
 
     with mock.patch.object(Store, "publish", stop), pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, export, target, pace=Pace(files_per_batch=1))
+        job(spark, export, target, pace=FILE_BY_FILE)
 
 
 @each_stream
@@ -54,9 +57,8 @@ def test_stream_matches_its_definition(spark, sample, job, streamed, definition)
 
 @each_stream
 def test_result_is_the_same_over_shuffled_batches_and_stops(
-    spark, configure, messy_tables, tmp_path, target, job, streamed, definition
+    spark, messy_tables, tmp_path, target, job, streamed, definition
 ):
-    configure("spark.sql.shuffle.partitions", 2)
     dice, export = random.Random(11), str(tmp_path / "export")
     for table, rows in messy_tables.items():
         shuffled, parts = dice.sample(rows, len(rows)), 3 if table in streamed else 1
@@ -65,7 +67,7 @@ def test_result_is_the_same_over_shuffled_batches_and_stops(
 
     run_until_stopped(job, spark, export, target, after_publishing=True)
     run_until_stopped(job, spark, export, target, after_publishing=False)
-    assert_matches_sql(job(spark, export, target, pace=Pace(files_per_batch=1)), export, definition)
+    assert_matches_sql(job(spark, export, target, pace=FILE_BY_FILE), export, definition)
 
 
 def test_a_timely_payment_that_arrives_late_lifts_the_flag(spark, tmp_path, target):
@@ -109,10 +111,12 @@ def test_intake_accepts_an_order_once_even_after_refusing_it(spark, tmp_path, ta
     assert_same(refused, [(3, "parent_not_eligible"), (1, "duplicate_key")])
 
 
-def test_a_stream_leaves_the_session_as_it_found_it(spark, handmade):
+def test_a_stream_has_settings_of_its_own_and_leaves_the_session_as_it_was(spark, handmade, target):
     settings = spark.conf.getAll
-    orders.stream_latest_fulfillment(spark, handmade)
+    orders.stream_latest_fulfillment(spark, handmade, target, Pace(partitions=3))
     assert spark.conf.getAll == settings and spark.streams.active == []
+    first_batch = Path(target, "checkpoints", orders.FULFILLMENT_STATE, "offsets", "0").read_text()
+    assert "RocksDBStateStoreProvider" in first_batch and '"spark.sql.shuffle.partitions":"3"' in first_batch
 
 
 def test_a_stream_without_files_publishes_an_empty_table_and_goes_on_later(spark, tmp_path, target):
