@@ -10,9 +10,10 @@ from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from poolbuy.operators.frames import rekeyed
-from poolbuy.schema import SCRIPT_LINE, Table
+from poolbuy.schema import SCRIPT_LINE, TIME, Table
 from poolbuy.session import in_parallel
 from poolbuy.sources import files, values_script
 from poolbuy.sources.store import Store, Written
@@ -72,6 +73,14 @@ def _script(spark: SparkSession, path: str) -> Callable[[Table], _Input | None]:
     return look_for
 
 
+def _schema_on_disk(spark: SparkSession, paths: Sequence[str]) -> StructType:
+    found = spark.read.parquet(*paths).schema
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled").lower() == "true":
+        return found
+    # Such a session reports a zone on every time, whatever the files say.
+    return StructType([StructField(col.name, TIME) if col.dataType == TimestampType() else col for col in found])
+
+
 class Database:
     """Declared tables as lazy DataFrames, each opened when it is first used.
 
@@ -146,7 +155,7 @@ class Database:
 
         def check_files(table: Table) -> None:
             if paths := self.paths(table):
-                table.check(self.spark.read.parquet(*paths).schema)
+                table.check(_schema_on_disk(self.spark, paths))
 
         in_parallel(self.spark, check_files, tables)
         return self

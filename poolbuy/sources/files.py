@@ -47,6 +47,10 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that this application has made removed when the application ends."""
+        self._hadoop.deleteOnExit(self._path(folder))
+
     def fingerprint(self, path: str) -> str:
         """Text that changes when the file or folder at ``path`` is replaced, or gains or loses data."""
         location = self._path(path)

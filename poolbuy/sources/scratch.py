@@ -1,4 +1,7 @@
-"""Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, written to the cluster's shared folder so that they outlive any executor.
+
+A lazy result may read them at any later time, so they stay until the application ends.
+"""
 
 from __future__ import annotations
 
@@ -47,6 +50,8 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     measured = write_measured(frame, folder, **metrics)
+    # The write fails on a path that exists, so by now the folder is known to be this call's own.
+    files.FileSystem(spark, folder).remove_at_exit(folder)
     return spark.read.schema(frame.schema).parquet(folder), measured
 
 

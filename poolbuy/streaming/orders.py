@@ -10,6 +10,7 @@ from poolbuy.functions import first_that_applies, is_running
 from poolbuy.operators.frames import rekeyed, union_all
 from poolbuy.plans.changes import deciding_changes
 from poolbuy.schema import CREATE_REQUEST, FULFILLMENT, ORDER, ORDER_CHANGE
+from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store, Tables
 from poolbuy.streaming.runtime import NO_BATCH, Pace, cached, publish_batches, read_stream
 from poolbuy.views import admin, member
@@ -32,9 +33,11 @@ def stream_order_intake(
     """
     store, db = Store(spark, target), Database.open(spark, source)
     requests = read_stream(spark, source, CREATE_REQUEST, pace).where(CREATE_ORDER.is_requested())
+    # Worked out once, as it takes two joins of whole tables that every batch would otherwise repeat.
+    windows = materialize(member.offered_groupbuys(db).select("groupbuy_id", "start_at", "end_at"))
 
     def stage(batch: DataFrame) -> Tables:
-        with cached(_with_fault(batch, db)) as checked:
+        with cached(_with_fault(batch, db, windows)) as checked:
             outcomes = _with_outcome(checked, store.read(ACCEPTED) if ACCEPTED in store else None)
             return {
                 ACCEPTED: store.stage_append(ACCEPTED, CREATE_ORDER.new_rows(outcomes)),
@@ -46,13 +49,12 @@ def stream_order_intake(
     return union_all(outcomes).groupBy("order_id", "outcome").agg(F.count("*").alias("request_count"))
 
 
-def _with_fault(requests: DataFrame, db: Database) -> DataFrame:
+def _with_fault(requests: DataFrame, db: Database, windows: DataFrame) -> DataFrame:
     """Add ``fault``, the first guard that a request fails whatever other requests there are."""
     # The orders are first cut down to the batch's keys, which for a small batch takes a scan and no shuffle.
     asked = requests.select("order_id").distinct()
     taken = db[ORDER].select("order_id").distinct().join(asked, "order_id", "left_semi")
     buyers = admin.active_members(db).selectExpr("member_id", "true AS may_order")
-    windows = member.offered_groupbuys(db).select("groupbuy_id", "start_at", "end_at")
     is_eligible = F.coalesce(F.col("may_order") & is_running(F.col("requested_at")), F.lit(False))
     faults = CREATE_ORDER.row_faults() | {"duplicate_key": F.col("is_taken"), "parent_not_eligible": ~is_eligible}
     return (

@@ -1,3 +1,8 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from poolbuy import Store, cli
@@ -41,3 +46,18 @@ def test_help_says_what_every_job_is_for(capsys):
         cli.main(["--help"])
     printed = capsys.readouterr().out
     assert all(name in printed for name in cli.JOBS)
+
+
+def test_an_application_keeps_what_it_published_and_removes_its_intermediate_results(spark, handmade, tmp_path):
+    shared = tmp_path / "shared"
+    options = f"--master local[2] --conf spark.checkpoint.dir={shared} pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "poolbuy", "member_statement", "--source", handmade],
+        cwd=Path(cli.__file__).parents[1],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": options},
+        check=True,
+        capture_output=True,
+        timeout=300,
+    )
+    (left_behind,) = shared.glob("poolbuy-*/*")
+    assert Store(spark, str(left_behind)).read("member_statement").count() == 7
