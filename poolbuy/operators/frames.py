@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The most ids that are sent to every executor: some tens of megabytes as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name. A column that a frame lacks is null in its rows."""
@@ -45,6 +48,15 @@ def rekeyed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
+def ids_to_filter_by(rows: DataFrame, key: str) -> DataFrame:
+    """The ``key`` column of ``rows`` for a semi join: counted, and broadcast if there are few enough.
+
+    Spark sizes a filtered table like the whole one, and so would shuffle the other side before it found out.
+    """
+    ids = rows.select(key)
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay rows out so that a filter on the first column skips nearly all files once they are written.
 

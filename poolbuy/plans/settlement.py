@@ -11,7 +11,7 @@ from poolbuy import facts
 from poolbuy.database import Database, Source
 from poolbuy.defaults import AS_OF
 from poolbuy.functions import has_ended, money
-from poolbuy.operators.frames import rekeyed
+from poolbuy.operators.frames import ids_to_filter_by, rekeyed
 from poolbuy.run import Run
 from poolbuy.schema import GROUPBUY, ORDER, PAYMENT, Table
 
@@ -50,9 +50,9 @@ def decisions(db: Database, as_of: datetime) -> DataFrame:
     """The ``new_status`` of each active group buy that has ended. One without a target cannot be decided."""
     is_due = has_ended(as_of) & F.expr("status = 'active' AND target_qty IS NOT NULL")
     expired = db.rows(GROUPBUY, "target_qty", where=is_due)
-    return facts.with_ordered_qty(facts.only_orders_in(db, expired), expired).withColumn(
-        "new_status", F.expr("IF(ordered_qty >= target_qty, 'closed', 'cancelled')")
-    )
+    their_orders = facts.only_orders_in(db, ids_to_filter_by(expired, "groupbuy_id"))
+    new_status = F.expr("IF(ordered_qty >= target_qty, 'closed', 'cancelled')")
+    return facts.with_ordered_qty(their_orders, expired).withColumn("new_status", new_status)
 
 
 def refunds(db: Database, failed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from poolbuy import facts
 from poolbuy.database import Database
 from poolbuy.functions import order_amount
+from poolbuy.operators.frames import ids_to_filter_by
 from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PRODUCT
 
 
@@ -17,7 +18,7 @@ def of_organizer(db: Database, organizer_id: int) -> Database:
     Filtering a finished view gives the same rows, but first shuffles every other organizer's orders.
     """
     own = db[GROUPBUY].where(F.col("organizer_id") == organizer_id)
-    return facts.only_orders_in(db, own).replace(GROUPBUY, own)
+    return facts.only_orders_in(db, ids_to_filter_by(own, "groupbuy_id")).replace(GROUPBUY, own)
 
 
 def groupbuy_summary(db: Database) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from poolbuy import Database, Store
 from poolbuy.defaults import AS_OF
-from poolbuy.operators import ordered
+from poolbuy.operators import frames, ordered
 from poolbuy.plans import loading
 from poolbuy.reports import groupbuys, sales
 from poolbuy.reports import jobs as reports
@@ -49,9 +49,17 @@ def test_a_loaded_table_needs_no_shuffle_to_drop_copies(spark, sample, target):
     assert "Exchange" not in plan_of(views.v_m_create_pending_order(spark, target))
 
 
+@pytest.mark.parametrize(("most_ids", "join"), [(1000, "BroadcastHashJoin"), (3, "SortMergeJoin")])
+def test_an_organizers_group_buys_are_broadcast_only_if_few(spark, sample, configure, monkeypatch, most_ids, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", most_ids)
+    assert re.search(f"{join} .* LeftSemi", plan_of(views.v_o_my_groupbuy_orders_by_organizer(spark, sample)))
+
+
 @pytest.fixture
-def lopsided(spark, sample, configure):
+def lopsided(spark, sample, configure, monkeypatch):
     """A third of the orders in one group buy, a third of the requests for one order, and nothing broadcast."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
