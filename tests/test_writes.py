@@ -32,6 +32,16 @@ def test_write_publishes_the_right_outcomes_and_next_table(spark, export, target
     assert replayed.where("outcome = 'ok'").isEmpty()
 
 
+@each_write
+def test_the_messy_export_makes_every_guard_of_a_write_fail(messy, write):
+    if isinstance(write, Delete):
+        guards = {"not_found", "bad_status", "referenced"} | ({"not_owner"} if write.owner else set())
+    else:
+        guards = {"missing_value", "bad_status", "duplicate_key"}
+        guards |= {"bad_value", "parent_not_eligible"} if write.parents else set()
+    assert set(getattr(Ledger(messy), write.action)(write.table).values()) == guards | {"ok"}
+
+
 @each_write
 def test_write_reads_only_the_tables_that_it_declares(spark, messy, write):
     whole = Database.open(spark, messy)
