@@ -24,7 +24,8 @@ def merge_order_changes(spark: SparkSession, source: Source, target: str | None
 
 def merged_orders(db: Database) -> DataFrame:
     """The orders after all changes. Any change but a delete puts its row in, whether the order existed or not."""
-    untouched = db.without(ORDER, changed_order_ids(db)).rows(ORDER)
+    _, *values = ORDER.columns
+    untouched = db.rows(ORDER, *values).join(changed_order_ids(db), "order_id", "left_anti")
     upserts = deciding_changes(db[ORDER_CHANGE]).where("NOT is_deleted").drop("is_deleted")
     return union_all([untouched, upserts])
 

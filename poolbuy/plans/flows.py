@@ -39,13 +39,8 @@ def member_flow(spark: SparkSession, source: Source, target: str | None = None,
 def _groupbuy_movements(batch: Batch) -> DataFrame:
     started = batch.accepted(rules.CREATE_GROUPBUY).selectExpr("groupbuy_id", "true AS is_new")
     placed = batch.accepted(rules.CREATE_ORDER).select("order_id", "groupbuy_id")
-    withdrawn = (
-        batch.before[ORDER]
-        .select(*placed.columns)
-        .unionByName(placed)
-        .distinct()
-        .join(batch.accepted(rules.DELETE_ORDER).select("order_id").distinct(), "order_id", "left_semi")
-    )
+    gone = batch.accepted(rules.DELETE_ORDER).select("order_id").distinct()
+    withdrawn = batch.before.rows(ORDER, "groupbuy_id").unionByName(placed).join(gone, "order_id", "left_semi")
     return (
         facts.with_ordered_qty(batch.after, facts.groupbuys(batch.after, "target_qty"))
         .join(started, "groupbuy_id", "left")

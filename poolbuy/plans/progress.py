@@ -95,11 +95,10 @@ def _tally(signed_orders: DataFrame) -> DataFrame:
 
 def _tally_changes(db: Database) -> DataFrame:
     """What the log adds to the tallies: the changed orders' last versions, less their exported ones."""
-    columns = ["order_id", "groupbuy_id", "member_id", "quantity"]
-    exported = db[ORDER].where(is_live()).select(*columns).distinct()
+    exported = facts.live_orders(db, "groupbuy_id", "member_id", "quantity")
     taken_out = exported.join(changed_order_ids(db), "order_id", "left_semi").withColumn("sign", F.lit(-1))
     last_versions = deciding_changes(db[ORDER_CHANGE]).where(is_live() & ~F.col("is_deleted"))
-    return _tally(taken_out.unionByName(last_versions.selectExpr(*columns, "1 AS sign")))
+    return _tally(taken_out.unionByName(last_versions.selectExpr(*exported.columns, "1 AS sign")))
 
 
 def _totals(db: Database, tallies: DataFrame) -> DataFrame:
