@@ -81,5 +81,5 @@ def stream_trending_groupbuys(
         )
         return {TRENDING: leaders}
 
-    publish_batches(buyers_per_window(read_stream(spark, source, ORDER, pace)), store, TRENDING, stage, pace)
+    publish_batches(buyers_per_window(read_stream(spark, source, ORDER, pace)), store, TRENDING, stage, pace, top=top)
     return store.read(TRENDING)

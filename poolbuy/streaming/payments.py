@@ -17,6 +17,8 @@ from poolbuy.streaming.runtime import Pace, cached, first_arrivals, publish_batc
 HOURLY = "hourly_payments"
 QUARANTINE = "hourly_payments_quarantine"
 UNPAID = "unpaid_orders"
+NOT_YET_DUE = "unpaid_orders_not_yet_due"
+_AS_OF_MARK = "unpaid_orders_as_of"
 
 
 def stream_hourly_payments(
@@ -64,17 +66,14 @@ def _add_to_hours(payments: DataFrame, hours: DataFrame | None) -> DataFrame:
     )
 
 
-def payment_deadlines(orders: DataFrame, payments: DataFrame, as_of: datetime, term_hours: int) -> DataFrame:
-    """Each live order that is due by ``as_of``, with ``due_at`` and ``first_paid_at``, over two streams.
+def payment_deadlines(orders: DataFrame, payments: DataFrame, term_hours: int) -> DataFrame:
+    """Each live, dated order with its ``due_at`` and ``first_paid_at``, over two streams.
 
     Both streams update one state row per order. A stream-stream join would need a bound on how late a
     payment may come, and could not take back an order that it had reported.
     """
-    due = (
-        orders.where(is_live())
-        .selectExpr("order_id", "member_id", "groupbuy_id", f"ordered_at + INTERVAL {term_hours:d} HOURS AS due_at")
-        .where(F.col("due_at") <= instant(as_of))
-    )
+    due_at = f"ordered_at + INTERVAL {term_hours:d} HOURS AS due_at"
+    due = orders.where(is_live()).selectExpr("order_id", "member_id", "groupbuy_id", due_at)
     paid = payments.where("status = 'paid'").selectExpr("order_id", "paid_at AS first_paid_at").dropna()
     events = due.unionByName(paid, allowMissingColumns=True)
     return (
@@ -92,13 +91,35 @@ def stream_unpaid_orders(
     term_hours: int = PAYMENT_TERM_HOURS,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep ``unpaid_orders`` current: those not paid in time. A timely payment lifts the flag when it arrives."""
+    """Keep ``unpaid_orders`` current: those not paid in time. A timely payment lifts the flag when it arrives.
+
+    Unpaid orders that are not due by ``as_of`` wait in a table of their own, for a run with a later one.
+    """
     store = Store(spark, target)
+    _flag_newly_due(store, as_of)
     orders, payments = (read_stream(spark, source, table, pace) for table in (ORDER, PAYMENT))
+    is_due = F.col("due_at") <= instant(as_of)
 
     def stage(updated: DataFrame) -> Tables:
-        verdicts = updated.withColumn("was_timely", F.expr("(first_paid_at <= due_at) IS TRUE"))
-        return {UNPAID: store.stage_upsert(UNPAID, verdicts, ["order_id"], deleted="was_timely")}
+        with cached(updated.withColumn("was_timely", F.expr("(first_paid_at <= due_at) IS TRUE"))) as verdicts:
+            return {
+                name: store.stage_upsert(name, verdicts.where(belongs), ["order_id"], deleted="was_timely")
+                for name, belongs in ((UNPAID, is_due), (NOT_YET_DUE, ~is_due))
+            }
 
-    publish_batches(payment_deadlines(orders, payments, as_of, term_hours), store, UNPAID, stage, pace)
+    publish_batches(payment_deadlines(orders, payments, term_hours), store, UNPAID, stage, pace, term_hours=term_hours)
     return store.read(UNPAID)
+
+
+def _flag_newly_due(store: Store, as_of: datetime) -> None:
+    """Flag the waiting orders that have fallen due since the last run, for which no new row need arrive."""
+    last_run = store.marks.get(_AS_OF_MARK)
+    since = datetime.fromisoformat(last_run) if last_run else as_of
+    if as_of < since:
+        raise ValueError(f"{UNPAID} is current as of {since}; going back to {as_of} needs a new target.")
+    tables = {}
+    if since < as_of and NOT_YET_DUE in store:
+        is_newly_due = (instant(since) < F.col("due_at")) & (F.col("due_at") <= instant(as_of))
+        tables[UNPAID] = store.stage_upsert(UNPAID, store.read(NOT_YET_DUE).where(is_newly_due), ["order_id"])
+    if last_run != as_of.isoformat():
+        store.publish(tables, {_AS_OF_MARK: as_of.isoformat()})

@@ -75,18 +75,23 @@ def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
 
 
 def publish_batches(
-    stream: DataFrame, store: Store, name: str, stage: Callable[[DataFrame], Tables], pace: Pace
+    stream: DataFrame, store: Store, name: str, stage: Callable[[DataFrame], Tables], pace: Pace, **fixed: int
 ) -> None:
     """Run ``stream`` and publish what ``stage`` makes of each batch of updated rows.
 
     A batch's id is published with its tables. If the job stops before Spark has noted the batch as done,
     Spark runs it again, and the id shows that only Spark's own state is left to catch up.
+
+    ``fixed`` are the job's parameters that shape its state or its tables, which a restart must not change.
     """
+    fixed_mark = f"{name}_parameters"
+    if store.marks.get(fixed_mark, fixed) != fixed:
+        raise ValueError(f"{name} was started with {store.marks[fixed_mark]}; {fixed} needs a new target.")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         published_id = store.marks.get(name, NO_BATCH)
         if batch_id == published_id + 1:
-            store.publish(stage(batch), {name: batch_id})
+            store.publish(stage(batch), {name: batch_id, fixed_mark: fixed})
         elif batch_id == published_id:
             batch.write.format("noop").mode("append").save()
         else:

@@ -39,7 +39,7 @@ def run_until_stopped(job, spark, export, target, *, after_publishing):
     publish = Store.publish
 
     def stop(store, tables, marks):
-        is_batch = NO_BATCH not in marks.values()
+        is_batch = any(isinstance(mark, int) and mark != NO_BATCH for mark in marks.values())
         staged = store.stage_all(tables)
         if after_publishing or not is_batch:
             publish(store, staged, marks)
@@ -82,6 +82,23 @@ def test_a_timely_payment_that_arrives_late_lifts_the_flag(spark, tmp_path, targ
     assert_same(flagged(), [(1002, january(6, 0, 1)), (1004, january(8))])
 
 
+def test_orders_are_flagged_as_time_passes_even_if_nothing_arrives(spark, tmp_path, target):
+    export = marketplace.write_export(tmp_path / "export", marketplace.handmade())
+
+    def flagged(day, **options):
+        return payments.stream_unpaid_orders(spark, export, target, january(day), **options).select("order_id")
+
+    assert_same(flagged(5), [])
+    assert_same(flagged(6), [(1001,), (1002,)])
+    marketplace.add_file(export, PAYMENT, rows_of(PAYMENT, (5, 1001, 270, "paid", january(5))))
+    assert_same(flagged(6), [(1002,)])
+    assert_same(flagged(9), [(1002,), (1004,)])
+    with pytest.raises(ValueError, match="going back"):
+        flagged(8)
+    with pytest.raises(ValueError, match="was started with"):
+        flagged(9, term_hours=24)
+
+
 def test_a_late_change_does_not_revive_a_deleted_order(spark, tmp_path, target):
     export = marketplace.write_export(tmp_path / "export", marketplace.handmade())
     for change in [(9, "delete", january(17), 1001), (8, "update", january(18), 1001, 100, 2, 7, "pending")]:
