@@ -15,7 +15,7 @@ from poolbuy.database import Database
 from poolbuy.defaults import AS_OF
 from poolbuy.models import cancellation, delivery, recommendations, segments, success
 from poolbuy.operators.frames import literal_rows
-from poolbuy.plans import changes, flows, history, integrity, loading, progress, purge, settlement, setup
+from poolbuy.plans import changes, flows, history, integrity, loading, progress, purge, roles, settlement, setup
 from poolbuy.reports import jobs as reports
 from poolbuy.session import start_session
 from poolbuy.sources.store import Store
@@ -27,8 +27,10 @@ from poolbuy.writes import jobs as writes
 
 Job = Callable[..., DataFrame]
 
+_SOURCE_HELP = "an export or a store; if repeated, each table comes from the first that has it"
+
 _MODULES = (
-    *(setup, loading, integrity, views),
+    *(setup, loading, integrity, views, roles),
     *(writes, flows, changes, progress, history, settlement, purge),
     *(reports, groupbuys, orders, payments),
     *(success, cancellation, delivery, recommendations, segments),
@@ -63,13 +65,15 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         command.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
         if reads_tables:
-            hint = "an export or a store; if repeated, each table comes from the first that has it"
-            command.add_argument("--source", action="append", required=True, help=hint)
+            command.add_argument("--source", action="append", required=True, help=_SOURCE_HELP)
         return command
 
-    sql = add_command("sql", _sql, "Run a SQL statement over the views.")
+    sql = add_command("sql", _sql, "Run a SQL statement over the views, or over a store's tables.", reads_tables=False)
     sql.add_argument("statement")
-    sql.add_argument("--role", choices=list(catalog.views_by_role()), help="offer only this role's views")
+    offered = sql.add_mutually_exclusive_group(required=True)
+    offered.add_argument("--source", action="append", help=_SOURCE_HELP)
+    offered.add_argument("--store", help="offer this store's tables, as they were published, instead of the views")
+    sql.add_argument("--role", choices=list(catalog.views_by_role()), help="with --source: only this role's views")
     _add_option(sql, "as_of", AS_OF)
 
     show = add_command("show", _show, "List a store's tables, or print one of them.", reads_tables=False)
@@ -98,7 +102,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument("--partitions", type=int, help="of the stream's state; default: one per core")
         return
     convert = {datetime: datetime.fromisoformat, type(None): str}.get(type(default), type(default))
-    command.add_argument(f"--{name.replace('_', '-')}", type=convert, default=default, help=f"default: {default}")
+    parsing = {"action": argparse.BooleanOptionalAction} if convert is bool else {"type": convert}
+    command.add_argument(f"--{name.replace('_', '-')}", **parsing, default=default, help=f"default: {default}")
 
 
 def _chosen(options: argparse.Namespace, name: str, default: object) -> object:
@@ -116,7 +121,12 @@ def _run(job: Job, spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    catalog.register(Database.open(spark, options.source), options.role, options.as_of)
+    if options.store:
+        store = Store(spark, options.store)
+        for name in store.tables:
+            store.read(name).createOrReplaceTempView(name)
+    else:
+        catalog.register(Database.open(spark, options.source), options.role, options.as_of)
     return spark.sql(options.statement)
 
 

@@ -1,5 +1,6 @@
 """Models learned from the order history.
 
 A model is published as tables, in one version with its predictions and its quality on held-out rows. It can
-be read, compared between versions and applied again like any other data.
+be read, compared between versions and applied again like any other data. A job that takes ``retrain`` scores
+with the model that its target already holds if that is false.
 """

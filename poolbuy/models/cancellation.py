@@ -13,6 +13,7 @@ from poolbuy.database import Database, Source
 from poolbuy.defaults import PREDICTION_CUTOFF
 from poolbuy.functions import days_between, instant, is_live, log_scale
 from poolbuy.models.classifier import Classifier, quality
+from poolbuy.models.training import Model
 from poolbuy.schema import ORDER
 from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store
@@ -43,7 +44,11 @@ def order_cases(db: Database) -> DataFrame:
 
 
 def predict_order_cancellation(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: datetime = PREDICTION_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoff: datetime = PREDICTION_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn from the orders placed before the cutoff, and give the later ones their risk of cancellation.
 
@@ -52,10 +57,10 @@ def predict_order_cancellation(
     store = Store(spark, target)
     cases = materialize(order_cases(Database.open(spark, source)))
     is_past = F.col("ordered_at") < instant(cutoff)
-    model = MODEL.train(store, cases.where(is_past))
-    predictions = MODEL.predict(store, model, cases.where(~is_past)).selectExpr(
+    model = Model.obtain(store, MODEL.name, cutoff, retrain, partial(MODEL.train, store, cases.where(is_past)))
+    predictions = MODEL.predict(store, model.tables, cases.where(~is_past)).selectExpr(
         "order_id", "probability", "outcome AS is_cancelled"
     )
     assessment = partial(quality, predictions, "is_cancelled")
-    store.publish({**model, "cancellation_predictions": predictions, "cancellation_quality": assessment})
+    model.publish_with({"cancellation_predictions": predictions, "cancellation_quality": assessment})
     return store.read("cancellation_predictions")

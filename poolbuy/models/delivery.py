@@ -15,9 +15,12 @@ from poolbuy import facts
 from poolbuy.database import Database, Source
 from poolbuy.defaults import PREDICTION_CUTOFF
 from poolbuy.functions import days_between, instant
+from poolbuy.models.training import Model
 from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store
 
+MODEL = "delivery_model"
+
 # The overall median weighs as much as this many of a supplier's own deliveries.
 PRIOR_DELIVERIES = 1
 
@@ -56,7 +59,11 @@ def predict(model: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def predict_delivery_days(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: datetime = PREDICTION_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoff: datetime = PREDICTION_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn from the deliveries before the cutoff, and estimate the wait for orders that end later.
 
@@ -65,15 +72,16 @@ def predict_delivery_days(
     store = Store(spark, target)
     waits = materialize(order_waits(Database.open(spark, source)))
     is_past = F.col("end_at") < instant(cutoff)
-    staged = store.stage("delivery_model", train(waits.where(is_past & (F.col("delivered_at") < instant(cutoff)))))
-    model = store.read(staged)
-    predictions = predict(model, waits.where(~is_past)).select("order_id", "predicted_days", "actual_days")
-    assessment = predictions.withColumn("baseline_days", _overall_median(model)).selectExpr(
+    known = waits.where(is_past & (F.col("delivered_at") < instant(cutoff)))
+    model = Model.obtain(store, MODEL, cutoff, retrain, lambda: {MODEL: train(known)})
+    medians = store.read(model.tables[MODEL])
+    predictions = predict(medians, waits.where(~is_past)).select("order_id", "predicted_days", "actual_days")
+    assessment = predictions.withColumn("baseline_days", _overall_median(medians)).selectExpr(
         "count(actual_days) AS case_count",
         "avg(abs(actual_days - predicted_days)) AS mean_absolute_error",
         "avg(abs(actual_days - baseline_days)) AS baseline_error",
     )
-    store.publish({"delivery_model": staged, "delivery_predictions": predictions, "delivery_quality": assessment})
+    model.publish_with({"delivery_predictions": predictions, "delivery_quality": assessment})
     return store.read("delivery_predictions")
 
 

@@ -13,10 +13,12 @@ from poolbuy import facts
 from poolbuy.database import Database, Source
 from poolbuy.defaults import AS_OF
 from poolbuy.functions import instant, money, order_amount
+from poolbuy.models.training import Model
 from poolbuy.operators.frames import literal_rows
 from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store
 
+MODEL = "segment_model"
 HABITS = ("recency_days", "order_count", "order_amount")
 
 
@@ -72,13 +74,18 @@ def assign(model: DataFrame, habits: DataFrame) -> DataFrame:
 
 
 def segment_members(
-    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = AS_OF, segments: int = 5
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    as_of: datetime = AS_OF,
+    segments: int = 5,
+    retrain: bool = True,
 ) -> DataFrame:
     """Group the buying members by their habits, and publish the groups with ``segment_model``."""
     store = Store(spark, target)
     habits = materialize(buying_habits(Database.open(spark, source), as_of))
-    model = train(habits, segments)
-    store.publish({"segment_model": model, "member_segments": assign(model, habits)})
+    model = Model.obtain(store, MODEL, as_of, retrain, lambda: {MODEL: train(habits, segments)})
+    model.publish_with({"member_segments": assign(store.read(model.tables[MODEL]), habits)})
     return store.read("member_segments")
 
 

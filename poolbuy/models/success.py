@@ -13,6 +13,7 @@ from poolbuy.database import Database, Source
 from poolbuy.defaults import AS_OF, PREDICTION_CUTOFF
 from poolbuy.functions import days_between, has_ended, instant, log_scale
 from poolbuy.models.classifier import Classifier, quality
+from poolbuy.models.training import Model
 from poolbuy.schema import GROUPBUY, PRODUCT
 from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store
@@ -51,6 +52,7 @@ def predict_groupbuy_success(
     target: str | None = None,
     cutoff: datetime = PREDICTION_CUTOFF,
     as_of: datetime = AS_OF,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn from the group buys that ended before the cutoff, and give the others their chance of success.
 
@@ -59,10 +61,10 @@ def predict_groupbuy_success(
     store = Store(spark, target)
     cases = materialize(groupbuy_cases(Database.open(spark, source)))
     is_past = F.col("end_at") < instant(cutoff)
-    model = MODEL.train(store, cases.where(is_past))
-    predictions = MODEL.predict(store, model, cases.where(~is_past)).select(
+    model = Model.obtain(store, MODEL.name, cutoff, retrain, partial(MODEL.train, store, cases.where(is_past)))
+    predictions = MODEL.predict(store, model.tables, cases.where(~is_past)).select(
         "groupbuy_id", "probability", F.col("outcome").alias("reached"), has_ended(as_of).alias("has_ended")
     )
     assessment = partial(quality, predictions.where("has_ended"), "reached")
-    store.publish({**model, "success_predictions": predictions, "success_quality": assessment})
+    model.publish_with({"success_predictions": predictions, "success_quality": assessment})
     return store.read("success_predictions")

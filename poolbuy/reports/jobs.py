@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from poolbuy.database import Database, Source
 from poolbuy.defaults import AS_OF
 from poolbuy.operators.frames import clustered_by
-from poolbuy.reports import estimates, groupbuys, network, payments, rings, sales, supply
+from poolbuy.reports import estimates, groupbuys, network, payments, rings, sales, supply, timelines
 from poolbuy.sources.store import Store
 
 
@@ -23,6 +23,11 @@ def find_double_charges(spark: SparkSession, source: Source, within_seconds: int
     return payments.double_charges(Database.open(spark, source), within_seconds)
 
 
+def audit_order_timelines(spark: SparkSession, source: Source) -> DataFrame:
+    """List the orders whose status, group buy, payments and fulfillment steps contradict each other."""
+    return timelines.contradictions(Database.open(spark, source))
+
+
 def member_statement(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish every member's account statement, laid out for lookup by member."""
     return Store(spark, target).save("member_statement", payments.statements(Database.open(spark, source)))

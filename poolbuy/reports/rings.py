@@ -17,7 +17,7 @@ from poolbuy.database import Database
 from poolbuy.defaults import PAYMENT_TERM_HOURS
 from poolbuy.functions import instant, is_live
 from poolbuy.operators.components import connected_components
-from poolbuy.operators.cooccurrence import frequent_pairs
+from poolbuy.operators.cycles import links_by_two_items
 from poolbuy.operators.frames import rekeyed
 from poolbuy.schema import ORDER
 from poolbuy.sources.scratch import materialize
@@ -48,18 +48,10 @@ def unpaid_stakes(db: Database, as_of: datetime) -> DataFrame:
 def ring_members(stakes: DataFrame) -> DataFrame:
     """``member_id`` and ``ring_id``, the least id in a chain of non-payers who act together.
 
-    Members act together if they have left the same two group buys unpaid. All who share two are tied to the
-    least of them, which connects them just as well as tying each to each.
+    Members act together if they have left the same two group buys unpaid.
     """
-    entries = stakes.selectExpr("member_id AS basket", "groupbuy_id AS item")
-    shared = frequent_pairs(entries, min_support=2).selectExpr(
-        "IF(support_a <= support_b, item_a, item_b) AS smaller", "IF(support_a <= support_b, item_b, item_a) AS larger"
-    )
-    in_smaller = shared.join(entries.toDF("member_id", "smaller"), "smaller")
-    in_both = materialize(in_smaller.join(entries.toDF("member_id", "larger"), ["member_id", "larger"], "left_semi"))
-    anchors = in_both.groupBy(*shared.columns).agg(F.min("member_id").alias("anchor_id"))
-    ties = in_both.join(rekeyed(anchors, *shared.columns), shared.columns)
-    return connected_components(ties, "member_id", "anchor_id").selectExpr("node AS member_id", "component AS ring_id")
+    ties = links_by_two_items(stakes.selectExpr("member_id AS basket", "groupbuy_id AS item"))
+    return connected_components(ties, "a", "b").selectExpr("node AS member_id", "component AS ring_id")
 
 
 def inflated_groupbuys(db: Database, as_of: datetime, min_share: float) -> DataFrame:

@@ -91,11 +91,15 @@ class Store:
     def paths(self, table: Written) -> list[str]:
         return [files.join(self.root, folder) for folder in table.folders]
 
+    def published(self, *names: str) -> dict[str, Written]:
+        """The named tables of this version. Raise ``KeyError`` if it lacks one."""
+        if missing := [name for name in names if name not in self]:
+            raise KeyError(f"{self.root} has no table {', '.join(missing)} in version {self.version}")
+        return {name: self.tables[name] for name in names}
+
     def read(self, table: str | Written) -> DataFrame:
         """The current rows of a published table, or of one that is staged."""
-        if isinstance(table, str) and table not in self:
-            raise KeyError(f"{self.root} has no table {table} in version {self.version}")
-        written = self.tables[table] if isinstance(table, str) else table
+        written = self.published(table)[table] if isinstance(table, str) else table
         if not written.key:
             return self._scan(written)
         return self._resolve(written).where(f"{_DELETED} IS NOT TRUE").drop(_SEQUENCE, _DELETED)

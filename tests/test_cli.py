@@ -61,3 +61,8 @@ def test_an_application_keeps_what_it_published_and_removes_its_intermediate_res
     )
     (left_behind,) = shared.glob("poolbuy-*/*")
     assert Store(spark, str(left_behind)).read("member_statement").count() == 7
+
+
+def test_a_switch_can_be_turned_off(spark, handmade, target):
+    with pytest.raises(ValueError, match="holds no segment_model"):
+        cli.main(["segment_members", "--source", handmade, "--target", target, "--no-retrain"])

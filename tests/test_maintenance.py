@@ -51,7 +51,7 @@ def test_a_grown_log_can_take_back_an_earlier_move(spark, tmp_path, target):
     marketplace.add_file(export, ORDER_CHANGE, rows_of(ORDER_CHANGE, (2, "update", january(17), 1000, 100, 1, 9)))
     with written_tables() as written:
         assert_same(progress.refresh_progress_from_changes(spark, export, target), [(100, 12, 13, 2, 2, "none")])
-    assert "buyer_tallies" not in written
+    assert written == [progress.MOVES, progress.TOTALS]
     assert_totals_are_fresh(spark, export, target, tmp_path / "merged")
 
 

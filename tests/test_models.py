@@ -10,6 +10,7 @@ from poolbuy.models import cancellation, delivery, recommendations, segments, su
 from poolbuy.schema import FULFILLMENT, GROUPBUY, ORDER
 from tests import marketplace
 from tests.compare import assert_same, query, rows
+from tests.failures import written_tables
 from tests.marketplace import january
 
 LIVE_ORDERS = "(SELECT DISTINCT * FROM gb_order WHERE status IS DISTINCT FROM 'cancelled')"
@@ -172,3 +173,32 @@ def test_segments_are_tight_and_can_be_assigned_from_the_saved_model(spark, samp
 
 def test_fewer_buyers_than_segments_each_get_their_own(spark, handmade):
     assert_same(segments.segment_members(spark, handmade), [(1, 13, 1, 720, 0), (2, 10, 3, 440, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "results"),
+    [
+        (success.predict_groupbuy_success, {"success_predictions", "success_quality"}),
+        (cancellation.predict_order_cancellation, {"cancellation_predictions", "cancellation_quality"}),
+        (delivery.predict_delivery_days, {"delivery_predictions", "delivery_quality"}),
+        (segments.segment_members, {"member_segments"}),
+    ],
+)
+def test_a_saved_model_gives_the_same_results_without_training(spark, messy, target, job, results):
+    trained = rows(job(spark, messy, target))
+    with written_tables() as written:
+        assert_same(job(spark, messy, target, retrain=False), trained)
+    assert trained and set(written) == results
+
+
+def test_a_saved_model_scores_later_cases_but_none_that_it_has_learned_from(spark, handmade, target):
+    def predict(day, **options):
+        return delivery.predict_delivery_days(spark, handmade, target, january(day), **options)
+
+    with pytest.raises(ValueError, match="train one first"):
+        predict(16, retrain=False)
+    predict(16)
+    for day in (20, 16):
+        assert_same(predict(day, retrain=False), [(1000, -1.0, None), (1001, -1.0, None), (1002, -1.0, None)])
+    with pytest.raises(ValueError, match="has learned until"):
+        predict(15, retrain=False)

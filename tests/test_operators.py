@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from poolbuy.operators import cooccurrence, ordered
 from poolbuy.operators.components import connected_components
+from poolbuy.operators.cycles import links_by_two_items
 from poolbuy.operators.frames import literal_rows
 from poolbuy.operators.intervals import overlap_summary
 from poolbuy.operators.pagerank import pagerank
@@ -98,6 +99,17 @@ def test_baskets_with_every_item_count_without_being_paired_up(spark):
     )
 
 
+@pytest.mark.parametrize(("baskets", "items", "sizes"), [(150, 70, [1, 2, 2, 3, 9]), (50, 300, [2, 8, 30]), (2, 2, [2])])
+def test_links_connect_exactly_the_baskets_that_share_two_items(spark, baskets, items, sizes):
+    dice = random.Random(8)
+    held = {basket: set(dice.sample(range(items), dice.choice(sizes))) for basket in range(baskets)}
+    sharing = [(a, b) for a, b in combinations(held, 2) if len(held[a] & held[b]) >= 2]
+    entries = [(basket, item) for basket in held for item in held[basket]]
+    links = rows(links_by_two_items(literal_rows(spark, entries, "basket long, item long")))
+    assert links and {tuple(sorted(link)) for link in links} <= set(sharing)
+    assert_same(exact_components(links), exact_components(sharing))
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     dice = random.Random(5)
     chain = dice.sample(range(-300, 300), 600)

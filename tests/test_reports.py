@@ -7,7 +7,7 @@ import pytest
 from poolbuy.definitions import sql
 from poolbuy.operators.frames import literal_rows
 from poolbuy.reports import jobs, rings
-from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PAYMENT, PRODUCT
+from poolbuy.schema import FULFILLMENT, GROUPBUY, MEMBER, ORDER, PAYMENT, PRODUCT
 from tests import marketplace
 from tests.compare import assert_matches_sql, assert_same, query, rows
 from tests.graphs import exact_pagerank
@@ -16,6 +16,7 @@ from tests.marketplace import january, rows_of
 DEFINITIONS = {
     "reconcile_payments": "open_balances",
     "find_double_charges": "double_charges",
+    "audit_order_timelines": "order_contradictions",
     "member_statement": "statements",
     "allocate_stock": "stock_allocation",
     "supplier_dispatch_list": "dispatch_list",
@@ -56,6 +57,45 @@ def test_a_double_charge_is_measured_from_the_charge_directly_before(spark, tmp_
     assert_same(jobs.find_double_charges(spark, export).select("payment_id", "previous_payment_id"), [(1, 0), (2, 1)])
 
 
+def test_contradictions_need_strictly_wrong_times_and_an_order_may_have_several(spark, tmp_path):
+    tables = {
+        GROUPBUY: rows_of(
+            GROUPBUY, (1, 1, 1, 5, 9, january(2), january(9), "closed"), (2, 1, 1, 5, 9, None, january(9), "cancelled")
+        ),
+        ORDER: rows_of(
+            ORDER,
+            (1, 1, 1, 1, "completed", january(2)),
+            (2, 2, 1, 1, "completed", january(9)),
+            (3, 2, 1, 1, "cancelled", None),
+            (4, None, None, None, None, january(1)),
+        ),
+        PAYMENT: rows_of(PAYMENT, (1, 1, 9, "paid", january(2)), (2, 2, 9, "paid", january(8)), (3, 3, 9, "failed")),
+        FULFILLMENT: rows_of(
+            FULFILLMENT,
+            (1, 1, january(2), "delivered"),
+            (2, 1, january(2), "shipped"),
+            (3, 2, january(8), "shipped"),
+            (4, 3, january(4), "delivered"),
+            (5, 3, january(5), "preparing"),
+        ),
+    }
+    copied = {table: values * 2 for table, values in tables.items() if table.redelivered}
+    export = marketplace.write_export(tmp_path, tables | copied)
+    assert_same(
+        jobs.audit_order_timelines(spark, export).select("order_id", "finding"),
+        [
+            (2, "ordered_outside_window"),
+            (2, "live_in_cancelled_groupbuy"),
+            (2, "paid_before_ordered"),
+            (2, "sent_before_ordered"),
+            (2, "completed_without_delivery"),
+            (3, "sent_though_cancelled"),
+            (3, "sent_without_payment"),
+            (3, "step_after_delivery"),
+        ],
+    )
+
+
 def test_influence_is_within_a_thousandth_of_the_exact_pagerank(spark, export):
     edges = query(
         export,
@@ -187,3 +227,9 @@ def test_a_crowd_of_non_payers_forms_one_ring_without_being_paired_up(spark):
     chain = [(groupbuy, member) for member, groupbuys in unpaid.items() for groupbuy in groupbuys]
     stakes = crowd.union(literal_rows(spark, chain, crowd.schema))
     assert_same(rings.ring_members(stakes).groupBy("ring_id").count(), [(1, 3), (10, 100_000)])
+
+
+def test_a_few_non_payers_in_every_group_buy_form_a_ring_without_pairing_the_group_buys(spark):
+    # Pairing up each member's group buys would take fifteen billion rows.
+    stakes = spark.range(300_000).selectExpr("id div 3 AS groupbuy_id", "7 + id % 3 AS member_id")
+    assert_same(rings.ring_members(stakes), [(7, 7), (8, 7), (9, 7)])
