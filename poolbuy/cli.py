@@ -1,4 +1,4 @@
-"""The command line: one command per job, ``sql`` to query the views, and ``show`` to look into a store."""
+"""The command line: one command per job, ``sql`` for the views, and ``show`` and ``expired`` to look into a store."""
 
 from __future__ import annotations
 
@@ -53,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("poolbuy").setLevel(logging.INFO)
     spark = start_session(f"poolbuy {options.command}")
-    options.action(spark, options).show(options.rows, truncate=40)
+    if (result := options.action(spark, options)) is not None:
+        result.show(options.rows, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", nargs="?")
     show.add_argument("--version", type=int, help="default: the latest")
 
+    expired = add_command("expired", _expired, "Print the folders that no recent version needs.", reads_tables=False)
+    expired.add_argument("store")
+    _add_option(expired, "keep_versions", 100)
+
     for name, job in JOBS.items():
         command = add_command(name, partial(_run, job), inspect.getdoc(job))
         command.add_argument("--target", help="the store to publish to")
@@ -135,3 +140,8 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.table:
         return store.read(options.table)
     return literal_rows(spark, [(store.version, name) for name in sorted(store.tables)], "version long, table string")
+
+
+def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Store(spark, options.store).expired_folders(options.keep_versions):
+        print(folder)

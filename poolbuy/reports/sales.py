@@ -46,31 +46,40 @@ def organizer_scorecard(db: Database, as_of: datetime) -> DataFrame:
 
 
 def revenue_rollup(db: Database) -> DataFrame:
-    """Live orders totalled per supplier, product and month, with subtotals and a grand total."""
-    orders = facts.live_orders(db, "groupbuy_id", "member_id", "quantity", month_of("ordered_at").alias("order_month"))
-    level = first_that_applies(
-        {
-            "total": F.grouping("supplier_id") == 1,
-            "supplier": F.grouping("product_id") == 1,
-            "product": F.grouping("order_month") == 1,
-        },
-        otherwise="month",
+    """Live orders totalled per supplier, product and month, with subtotals and a grand total.
+
+    Sums add up, so they are rolled up from one row per group buy and month. Distinct buyers do not, and are
+    counted apart: in one rollup with them, every order would carry all sums through a shuffle once per level.
+    """
+    month = month_of("ordered_at").alias("order_month")
+    offers = facts.groupbuys_with_supplier(db, "group_price")
+    per_groupbuy = (
+        facts.with_paid_amount(db, facts.live_orders(db, "groupbuy_id", "quantity", month))
+        .groupBy("groupbuy_id", "order_month")
+        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("paid_amount").alias("paid"))
     )
-    totals = (
-        facts.with_paid_amount(db, orders)
-        .join(facts.groupbuys_with_supplier(db, "group_price"), "groupbuy_id", "left")
-        .withColumn("order_amount", order_amount())
-        .rollup("supplier_id", "product_id", "order_month")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("member_id").alias("buyer_count"),
-            total("quantity").alias("ordered_qty"),
-            money(total("order_amount")).alias("order_amount"),
-            money(total("paid_amount")).alias("paid_amount"),
-            level.alias("level"),
-        )
+    sums = _at_every_level(
+        per_groupbuy.join(offers, "groupbuy_id", "left"),
+        order_count=F.sum("orders"),
+        ordered_qty=total("quantity"),
+        order_amount=money(total(F.expr("quantity * group_price"))),
+        paid_amount=money(total("paid")),
+    )
+    purchases = db[ORDER].where(is_live()).select("groupbuy_id", "member_id", month)
+    buyers = _at_every_level(purchases.join(offers, "groupbuy_id", "left"), buyer_count=F.count_distinct("member_id"))
+    return sums.join(buyers, "cell").select(
+        "cell.*", "order_count", "buyer_count", "ordered_qty", "order_amount", "paid_amount"
+    )
+
+
+def _at_every_level(rows: DataFrame, **figures: Column) -> DataFrame:
+    """``figures`` per ``cell`` of the rollup: a struct of its level and keys, in which nulls match in a join."""
+    keys = ["supplier_id", "product_id", "order_month"]
+    level = first_that_applies(
+        {name: F.grouping(key) == 1 for name, key in zip(("total", "supplier", "product"), keys)}, otherwise="month"
     )
-    return totals.select("level", *totals.columns[:-1])
+    rolled_up = rows.rollup(*keys).agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
+    return rolled_up.select(F.struct("level", *keys).alias("cell"), *figures)
 
 
 def monthly_top_products(db: Database, top: int) -> DataFrame:

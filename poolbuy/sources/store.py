@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 _SEQUENCE = "_sequence"
 _DELETED = "_deleted"
 
+# How a manifest names a folder, be it that of a published table or of a step that a run has recorded in a mark.
+_FOLDER = re.compile(r'"(data/[^"/]+/[0-9a-f]{32})"')
+
 # A table that grows by appends or upserts has its newest folders merged once it has more than this many.
 MAX_FOLDERS = 16
 
@@ -159,6 +163,21 @@ class Store:
         self.publish({name: rows})
         return self.read(name)
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the last ``keep_versions`` name, for an operator to remove.
+
+        A folder that a job is still writing is in no manifest yet, and so is never among them.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the latest version must be kept.")
+        versions = range(1, self._latest_version() + 1)
+        expired = self._folders_in(versions[:-keep_versions]) - self._folders_in(versions[-keep_versions:])
+        return [files.join(self.root, folder) for folder in sorted(expired)]
+
+    def _folders_in(self, versions: range) -> set[str]:
+        manifests = (self._files.read_text(self._manifest_path(version)) for version in versions)
+        return {folder for manifest in manifests for folder in _FOLDER.findall(manifest)}
+
     def _manifest_path(self, version: int) -> str:
         return files.join(self.root, "versions", f"{version:010d}.json")
 

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Both only save time on the thousands of tiny queries that the tests run.
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.artifact.isolation.enabled": "false",
+            # Some tests take a stage's input away many times in a row.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # A zone with clock changes, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",
             # So that even the small test tables have groups that get cut into slices.

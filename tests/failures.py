@@ -1,12 +1,15 @@
-"""Stopping a job at a chosen point, as a lost cluster would."""
+"""Stopping a job at a chosen point, as a lost cluster would, and taking its data away, as a lost executor would."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from poolbuy.sources.store import Store
 
@@ -40,3 +43,37 @@ def written_tables() -> Iterator[list[str]]:
 
     with mock.patch.object(Store, "stage", note_and_stage):
         yield names
+
+
+@contextmanager
+def losing_executor_data(spark: SparkSession, losses: int = 8) -> Iterator[None]:
+    """Discard all shuffle output and cached blocks in the course of the first ``losses`` Spark jobs that read some.
+
+    Each of these is disturbed until Spark runs one of its stages again. The enclosed code must be hit at least once.
+    """
+    status, done = spark.sparkContext.statusTracker(), threading.Event()
+    env = spark.sparkContext._jsc.sc().env()
+
+    def was_hit(job) -> bool:
+        stages = filter(None, map(status.getStageInfo, job.stageIds))
+        return any(stage.currentAttemptId or stage.numFailedTasks for stage in stages)
+
+    def disturb() -> set[int]:
+        hit: set[int] = set()
+        while len(hit) < losses and not done.wait(0.001):
+            jobs = [job for job in map(status.getJobInfo, status.getActiveJobsIds()) if job]
+            if recovering := {job.jobId for job in jobs if job.jobId in hit or was_hit(job)}:
+                hit |= recovering
+                continue
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                env.blockManager().master().removeRdd(cached, False)
+        return hit
+
+    with ThreadPoolExecutor(1) as pool:
+        disturbing = pool.submit(disturb)
+        try:
+            yield
+        finally:
+            done.set()
+    assert disturbing.result(), "no stage had to be run again"

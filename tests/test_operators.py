@@ -99,7 +99,9 @@ def test_baskets_with_every_item_count_without_being_paired_up(spark):
     )
 
 
-@pytest.mark.parametrize(("baskets", "items", "sizes"), [(150, 70, [1, 2, 2, 3, 9]), (50, 300, [2, 8, 30]), (2, 2, [2])])
+@pytest.mark.parametrize(
+    ("baskets", "items", "sizes"), [(150, 70, [1, 2, 2, 3, 9]), (50, 300, [2, 8, 30]), (2, 2, [2])]
+)
 def test_links_connect_exactly_the_baskets_that_share_two_items(spark, baskets, items, sizes):
     dice = random.Random(8)
     held = {basket: set(dice.sample(range(items), dice.choice(sizes))) for basket in range(baskets)}

@@ -31,6 +31,7 @@ DEFINITIONS = {
     "member_cohort_retention": "cohort_retention",
     "products_bought_together": "product_pairs",
     "buying_circles": "buying_circles",
+    "flag_inflated_groupbuys": "inflated_groupbuys",
 }
 
 LIVE_ORDERS = "(SELECT DISTINCT * FROM gb_order WHERE status IS DISTINCT FROM 'cancelled')"
@@ -221,6 +222,25 @@ def test_only_group_buys_that_rest_on_a_ring_are_flagged(spark, tmp_path):
     )
 
 
+def test_rings_planted_among_ordinary_orders_are_found_and_nothing_else(spark, sample, tmp_path):
+    # The rings are made up: six of five members each, who never pay for a share of three group buys' targets.
+    tables, dice = marketplace.read_export(sample), random.Random(12)
+    short_of_target = f"""SELECT groupbuy_id, target_qty FROM gb_groupbuy JOIN {LIVE_ORDERS} USING (groupbuy_id)
+                          GROUP BY ALL HAVING sum(quantity) BETWEEN 1 AND target_qty - 1 ORDER BY ALL"""
+    victims = dice.sample(query(sample, short_of_target), 18)
+    stakes = [
+        (groupbuy, -1 - member - 5 * (place // 3), 1 + target // 20, "pending", january(2))
+        for place, (groupbuy, target) in enumerate(victims)
+        for member in dice.sample(range(5), 4)
+    ]
+    tables[ORDER] += rows_of(ORDER, *((-key, *stake) for key, stake in enumerate(stakes, start=1)))
+    export = marketplace.write_export(tmp_path, tables)
+
+    flagged = jobs.flag_inflated_groupbuys(spark, export)
+    assert_matches_sql(flagged, export, sql("reports", "inflated_groupbuys"))
+    assert_same(flagged.where("is_inflated").select("groupbuy_id"), [victim[:1] for victim in victims])
+
+
 def test_a_crowd_of_non_payers_forms_one_ring_without_being_paired_up(spark):
     crowd = spark.range(200_000).selectExpr("id % 2 AS groupbuy_id", "10 + id div 2 AS member_id")
     unpaid = {1: (5, 6, 7), 2: (5, 6), 3: (6, 7), 4: (7, 8)}

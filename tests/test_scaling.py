@@ -10,7 +10,7 @@ from poolbuy import Database, Store
 from poolbuy.defaults import AS_OF
 from poolbuy.operators import frames, ordered
 from poolbuy.plans import loading
-from poolbuy.reports import groupbuys, sales
+from poolbuy.reports import groupbuys, sales, timelines
 from poolbuy.reports import jobs as reports
 from poolbuy.schema import CREATE_REQUEST, DELETE_REQUEST, GROUPBUY, MEMBER, ORDER
 from poolbuy.sources.scratch import materialize
@@ -82,6 +82,7 @@ def no_refusals(db):
     [
         pytest.param(admin.order_detail, "groupbuy_id", id="order detail"),
         pytest.param(sales.order_funnel, "groupbuy_id", id="funnel"),
+        pytest.param(timelines.contradictions, "groupbuy_id", id="contradictions"),
         pytest.param(lambda db: groupbuys.daily_progress(db, AS_OF), "groupbuy_id", id="daily progress"),
         pytest.param(lambda db: organizer.groupbuy_summary(organizer.of_organizer(db, 1)), "groupbuy_id", id="summary"),
         pytest.param(lambda db: loading.refused_rows(db, ORDER, no_refusals(db)), "groupbuy_id", id="quarantine"),

@@ -4,8 +4,9 @@ from unittest import mock
 
 import pytest
 
-from poolbuy import Store
+from poolbuy import Store, cli
 from poolbuy.operators.frames import literal_rows
+from poolbuy.run import Run
 from poolbuy.sources import scratch
 from poolbuy.sources import store as store_module
 from poolbuy.sources.store import ConcurrentWriteError
@@ -66,6 +67,22 @@ def test_appends_and_upserts_stay_right_and_in_few_folders(spark, target, monkey
     assert_same(Store(spark, target).read("latest"), [(key, row[0]) for key, row in latest.items() if not row[1]])
 
 
+def test_only_folders_that_no_kept_version_or_unfinished_run_needs_expire(spark, handmade, target, capsys):
+    Run("unfinished", spark, handmade, target, []).step("halfway", lambda: spark.range(1))
+    store = Store(spark, target)
+    store.publish({"replaced": spark.range(1), "lasting": spark.range(1)})
+    superseded = store.paths(store.tables["replaced"])
+    store.publish({"replaced": spark.range(2), "lasting": store.stage_append("lasting", spark.range(1))})
+    store.stage("in_progress", spark.range(1))
+
+    assert store.expired_folders(keep_versions=2) == store.expired_folders(keep_versions=9) == []
+    cli.main(["expired", target, "--keep-versions", "1"])
+    assert capsys.readouterr().out.splitlines() == superseded
+    assert Store(spark, target, version=2).read("replaced").count() == 1
+    with pytest.raises(ValueError, match="latest version must be kept"):
+        store.expired_folders(keep_versions=0)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING)).as_uri()
     files = scratch.materialize(spark.range(3)).inputFiles()
