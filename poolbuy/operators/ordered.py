@@ -72,19 +72,26 @@ def next_row(*columns: str) -> Measure:
 
 
 def over_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], *, in_order: bool = False, **measures: Measure
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    *,
+    in_order: bool = False,
+    slice_rows: int = DEFAULT_SLICE_ROWS,
+    **measures: Measure,
 ) -> DataFrame:
     """Add a column for each of ``measures``, taken over the groups ``by`` or, without any, over all rows.
 
     ``order`` ascends with nulls first and must tell any two rows of a group apart. With ``in_order`` the
     result is sorted by group and order across its partitions, which takes no second shuffle. ``rows`` is
-    computed right away, and only once.
+    computed right away, and only once. The session's setting, if it has one, overrides ``slice_rows``.
     """
     columns = rows.columns
     if not by:
         rows, by = rows.withColumn("_group", F.lit(0)), ["_group"]
     rows, measured = materialize_measured(rows, count=F.count("*"))
-    cuts = _choose_cuts(rows, by, order, measured["count"])
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(slice_rows)))
+    cuts = _choose_cuts(rows, by, order, measured["count"], slice_rows)
 
     piece = list(by)
     if cuts is not None:
@@ -110,13 +117,14 @@ class _Cuts:
     most: int
 
 
-def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int) -> _Cuts | None:
+def _choose_cuts(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int, slice_rows: int
+) -> _Cuts | None:
     """Where to cut, or None if no group is large enough to need it.
 
     Cuts are rows drawn by hash. So a group gets them in proportion to its size, and they also fall between
     rows that tie in time. Which rows are drawn affects only the balance of the tasks, never the result.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if row_count < 2 * slice_rows:
         return None
     draws = DRAWS_PER_CUT * min(row_count // slice_rows, MAX_CUTS)

@@ -29,6 +29,16 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def create_folder(self, path: str) -> None:
+        """Create a folder and its parents. Raise ``FileExistsError`` if it is there already."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._hadoop.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
