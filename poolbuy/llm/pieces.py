@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from poolbuy.llm import documents
 from poolbuy.llm.blocks import in_blocks, offsets_of, ranges
-from poolbuy.llm.segments import SegmentCache
+from poolbuy.llm.segments import SegmentCache, spans_segments
 
 ID_BYTES = 4
 _SEGMENTS_PER_CALL = 512
@@ -62,10 +62,10 @@ def cut_into_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: i
 def _check_tokenizer(vocabulary: bytes) -> None:
     """Raise ``ValueError`` unless a text's ids are those of its segments."""
     spec = json.loads(vocabulary)
-    splitter = spec.get("pre_tokenizer") or {}
+    splitter, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_texts = splitter.get("add_prefix_space") or any(map(spec.get, ("normalizer", "truncation", "padding")))
-    spans_words = any(" " in token["content"] or token["rstrip"] for token in spec.get("added_tokens", []))
+    spans_words = any(spans_segments(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
     if not splits_words or alters_texts or spans_words:
         raise ValueError("The tokenizer must be byte-level, split at words, and not normalize, pad or truncate.")
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from poolbuy.llm import documents
 from poolbuy.llm.blocks import in_blocks
-from poolbuy.llm.segments import SegmentCache
+from poolbuy.llm.segments import SegmentCache, spans_segments
 
 # How SentencePiece writes a space, and a noncharacter that no piece holds.
 SPACE_SIGN = "\u2581"
@@ -96,11 +96,13 @@ class _PrefixCounter:
         )
 
     def check_model(self) -> None:
-        """Raise ``ValueError`` for a model that rewrites texts or has characters that it cannot spell."""
+        """Raise ``ValueError`` for a model that rewrites texts, merges across words or has characters that it cannot spell."""
         probe = f"\ufb01  A\n{_BARRIER} "
         is_verbatim = self._library.normalize(probe) == f" {probe}".replace(" ", SPACE_SIGN)
         if not is_verbatim or self._library.unk_id() in self._library.encode(probe):
             raise ValueError("The model must have byte fallback, add a leading space and normalize nothing.")
+        if any(map(spans_segments, self._pieces.keys())):
+            raise ValueError("The model's pieces must not reach across words.")
 
     def steps_of_all(self, segments: list[str]) -> list[bytes]:
         return [self._steps(segment.replace(SPACE_SIGN, " ")) for segment in segments]

@@ -1,12 +1,14 @@
 """Tokenizing each distinct word of a task once.
 
-Subword tokenizers that attach a space to the word after it never merge across that space. So a text can be cut
-there into segments, whose results do not depend on their surroundings, and most segments have been seen before.
+Subword tokenizers that attach a space to the word after it never merge across that space, nor across a single
+line break, nor a letter with the stop or comma after it. So a text can be cut there into segments, whose results
+do not depend on their surroundings, and most segments have been seen before.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -18,7 +20,7 @@ from poolbuy.llm.blocks import bytes_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A task forgets its segments when they take about this much memory.
-_CACHE_BYTES = 96 * 2**20
+_CACHE_BYTES = 64 * 2**20
 _ENTRY_BYTES = 140
 
 
@@ -27,6 +29,11 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ[FOLDER_VARIABLE], name).read_bytes()
 
 
+def spans_segments(token: str) -> bool:
+    """Whether a text could be cut inside this token, which makes a vocabulary that has it unfit."""
+    return re.search(r"\S[ \n]|\n[A-Za-z]|[A-Za-z][.,]", token) is not None
+
+
 class SegmentCache:
     """Applies ``encode``, which turns segments into arrays of ``dtype`` as bytes, to whole texts."""
 
@@ -56,13 +63,22 @@ class SegmentCache:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' own bounds, and the spaces that surely follow neither white space nor a sign that stands for it.
+    """Where segments start, and where the last one ends."""
+
+    def byte_at(places: np.ndarray) -> np.ndarray:
+        return data.take(places, mode="clip")
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        lower = byte_at(places) | 0x20
+        return (ord("a") <= lower) & (lower <= ord("z"))
+
+    # White space, and the sign that stands for it, is a byte up to 20, two from C2, or three from E1 to E3.
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, second, third = (byte_at(gaps - back) for back in (1, 2, 3))
+    gaps = gaps[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+    lines = gaps[data[gaps] == ord("\n")] + 1
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
 
-    In UTF-8 such characters are a byte up to the space, two bytes from C2, or three bytes from E1 to E3.
-    """
-    spaces = np.flatnonzero(data == 0x20)
-    last, second, third = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
-    is_cut[offsets] = True
+    is_cut[np.concatenate([offsets, gaps, lines[is_letter(lines)], marks[is_letter(marks - 1)]])] = True
     return np.flatnonzero(is_cut)
