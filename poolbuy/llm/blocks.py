@@ -20,6 +20,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
             for start, stop in pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(start, stop - start)
+        # A worker outlives its tasks, and Arrow would keep all that any of them has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

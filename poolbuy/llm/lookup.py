@@ -12,16 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolbuy.llm import documents
 from poolbuy.llm.blocks import in_blocks, offsets_of
-from poolbuy.sources.scratch import materialize
+from poolbuy.llm.scratch import materialize_and_free
 
 # A task adds up its counts whenever it has this many new ones, and passes them on if as many remain.
-_TALLY_ROWS = 1_000_000
+_TALLY_ROWS = 600_000
 
 # Longer keys are always joined, so that a bound on the number of common keys also bounds their bytes.
 _MAX_COMMON_KEY_BYTES = 32
@@ -88,7 +87,7 @@ def sum_weights(docs: DataFrame, keys: Keys, table: DataFrame) -> DataFrame:
     fields = f"doc_id long, text_hash long, n_keys long, rare array<{keys.type}>"
     texts = docs.select(documents.doc_id(), documents.text_hash(), documents.text())
     partial = texts.mapInArrow(sum_common, ", ".join([fields, *(f"{name} double" for name in weights)]))
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    partial = materialize_and_free(partial.withColumn("row", F.monotonically_increasing_id()))
     rest = (
         partial.select("row", F.explode("rare").alias("key"))
         .join(table, "key")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from poolbuy.llm.blocks import offsets_of
 from poolbuy.llm.documents import attach, unused_name
+from poolbuy.llm.scratch import sparing_resources
 from poolbuy.operators.frames import union_all
 from poolbuy.sources.scratch import materialize_measured
 
@@ -49,11 +50,12 @@ def pack(
     equal lengths in the order of the input. Raise ``ValueError`` for a length that is null, below 1 or too great.
     """
     piece_id, length = unused_name(pieces, "piece_id"), F.col("length").cast("long")
-    numbered, found = materialize_measured(
-        pieces.withColumn(piece_id, F.monotonically_increasing_id()),
-        misfits=F.count("*") - F.count_if(length.between(1, capacity)),
-        loose=F.count_if(length < capacity),
-    )
+    with sparing_resources(pieces.sparkSession):
+        numbered, found = materialize_measured(
+            pieces.withColumn(piece_id, F.monotonically_increasing_id()),
+            misfits=F.count("*") - F.count_if(length.between(1, capacity)),
+            loose=F.count_if(length < capacity),
+        )
     if found["misfits"]:
         raise ValueError(f"{found['misfits']} pieces do not have a length from 1 to {capacity}.")
 

@@ -1,20 +1,37 @@
-"""Intermediate results of steps whose shuffles are as large as the corpus."""
+"""Intermediate results of the steps that go through all texts, and whose shuffles are as large as the corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from poolbuy.sources.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Used unless the session has its own. No result depends on them.
+_SETTINGS = {
+    # Frees the disk of a step's shuffles when it ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold a batch several times over, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
-def materialize_and_free(frame: DataFrame) -> DataFrame:
-    """Materialize ``frame``, and have Spark free the disk of its shuffles now rather than at some later time."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+@contextmanager
+def sparing_resources(spark: SparkSession) -> Iterator[None]:
+    """Let the enclosed actions take less memory and disk."""
+    unset = [key for key in _SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _SETTINGS[key])
     try:
-        return materialize(frame)
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def materialize_and_free(frame: DataFrame) -> DataFrame:
+    """Materialize ``frame``, and leave nothing else of its computation behind."""
+    with sparing_resources(frame.sparkSession):
+        return materialize(frame)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from poolbuy.llm import documents
 from poolbuy.llm.blocks import bytes_of, in_blocks, offsets_of, ranges, split_words
+from poolbuy.llm.scratch import materialize_and_free
 from poolbuy.llm.tiles import compare_in_buckets
 from poolbuy.operators.components import connected_components
 from poolbuy.operators.frames import rekeyed
@@ -79,7 +80,7 @@ def components(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_side: i
     reached, and also tells apart components whose ids are all null. Equal fingerprints travel as one, and an
     anchor passes on only enough links to connect its own, so a large group of copies never gives all its pairs.
     """
-    prints = materialize(prints.select("doc_id", "text_hash", "fingerprint"))
+    prints = materialize_and_free(prints.select("doc_id", "text_hash", "fingerprint"))
     sent = anchors(materialize(prints.select("fingerprint").distinct()), max_distance)
     meetings = sent.groupBy("bucket").agg(F.expr("count(*) > 1 AND any(is_home) AS is_meeting")).where("is_meeting")
     met = materialize(sent.join(rekeyed(meetings, "bucket"), "bucket", "left_semi"))
