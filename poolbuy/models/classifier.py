@@ -20,9 +20,6 @@ INTERCEPT = "intercept"
 # Just enough to keep the weights finite where a feature separates the outcomes.
 REGULARIZATION = 1e-3
 
-# Probabilities that agree to this many places count as ties in the ROC curve.
-ROC_PLACES = 5
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -87,7 +84,7 @@ class Classifier:
 
 def quality(predictions: DataFrame, outcome: str) -> DataFrame:
     """One row: the number of cases, the area under their ROC curve (null without both outcomes), Brier score."""
-    bins = predictions.groupBy(F.round("probability", ROC_PLACES).alias("probability")).agg(
+    bins = predictions.groupBy("probability").agg(
         F.expr(f"double(count_if({outcome})) AS yes"), F.expr(f"double(count_if(NOT {outcome})) AS no")
     )
     return over_groups(bins, [], ["probability"], no_below=sum_before(F.col("no"))).selectExpr(

@@ -16,6 +16,8 @@ from poolbuy.database import Database, Source
 from poolbuy.defaults import PREDICTION_CUTOFF
 from poolbuy.functions import days_between, instant
 from poolbuy.models.training import Model
+from poolbuy.operators.frames import union_all
+from poolbuy.operators.ordered import group_sum, over_groups, sum_before
 from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Store
 
@@ -24,9 +26,6 @@ MODEL = "delivery_model"
 # The overall median weighs as much as this many of a supplier's own deliveries.
 PRIOR_DELIVERIES = 1
 
-# Waits enter the medians in whole hours and clipped to a year, which bounds the size of their histograms.
-LONGEST_WAIT_HOURS = 365 * 24
-
 
 def order_waits(db: Database) -> DataFrame:
     """Each live order whose group buy has an end, with its supplier and, once delivered, its ``actual_days``."""
@@ -40,15 +39,16 @@ def order_waits(db: Database) -> DataFrame:
 
 
 def train(waits: DataFrame) -> DataFrame:
-    """``median_days`` and ``delivery_count`` per supplier, and for all orders under a null ``supplier_id``."""
-    hours = F.expr(f"greatest(-{LONGEST_WAIT_HOURS}, least({LONGEST_WAIT_HOURS}, rint(actual_days * 24))) AS hours")
-    histogram = waits.groupBy("supplier_id", hours).agg(F.count("*").alias("deliveries"))
-    summary = [
-        F.expr("coalesce(percentile(hours, 0.5, deliveries) / 24, 0) AS median_days"),
-        F.expr("coalesce(sum(deliveries), 0) AS delivery_count"),
-    ]
-    per_supplier = histogram.where("supplier_id IS NOT NULL").groupBy("supplier_id").agg(*summary)
-    return per_supplier.unionByName(histogram.agg(*summary), allowMissingColumns=True)
+    """The exact ``median_days`` and the ``delivery_count`` per supplier, and of all under a null ``supplier_id``."""
+    own = waits.where("supplier_id IS NOT NULL").select("supplier_id", "actual_days")
+    histogram = union_all([own, waits.select("actual_days")]).groupBy(own.columns).count()
+    count = F.col("count")
+    ranked = over_groups(histogram, ["supplier_id"], ["actual_days"], quicker=sum_before(count), total=group_sum(count))
+    return (
+        ranked.where("total BETWEEN 2 * quicker AND 2 * (quicker + count)")
+        .groupBy("supplier_id")
+        .agg(F.avg("actual_days").alias("median_days"), F.max("total").alias("delivery_count"))
+    )
 
 
 def predict(model: DataFrame, orders: DataFrame) -> DataFrame:
@@ -86,4 +86,5 @@ def predict_delivery_days(
 
 
 def _overall_median(model: DataFrame) -> Column:
-    return model.where("supplier_id IS NULL").select("median_days").scalar()
+    """0 if nothing has been delivered yet."""
+    return F.zeroifnull(model.where("supplier_id IS NULL").select("median_days").scalar())

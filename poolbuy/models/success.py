@@ -20,7 +20,7 @@ from poolbuy.sources.store import Store
 
 MODEL = Classifier(
     "success_model",
-    features=("log_target", "log_price", "log_days", "discount"),
+    features=("log_target", "log_price", "log_days", "log_price_ratio"),
     parties=("organizer_id", "product_id"),
 )
 
@@ -39,8 +39,7 @@ def groupbuy_cases(db: Database) -> DataFrame:
             log_scale(F.col("target_qty")).alias("log_target"),
             log_scale(F.col("group_price")).alias("log_price"),
             log_scale(days_between("start_at", "end_at")).alias("log_days"),
-            # More than twice the list price is taken for a typing error, not for a price.
-            F.when(price_ratio.between(0, 2), 1 - price_ratio).alias("discount"),
+            log_scale(price_ratio).alias("log_price_ratio"),
             F.expr("ordered_qty >= target_qty AS outcome"),
         )
     )

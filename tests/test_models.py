@@ -32,7 +32,7 @@ def test_groupbuy_success_is_predicted_well_on_held_out_group_buys(spark, sample
     area = area_under_roc([(probability, reached) for _, probability, reached, ended in predicted if ended])
     store = Store(spark, target)
     assert area >= 0.77
-    assert store.read("success_quality").first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert store.read("success_quality").first().area_under_roc == pytest.approx(area)
 
     cases = success.groupbuy_cases(Database.open(spark, sample)).where("end_at >= '2023-11-01'")
     from_saved_model = success.MODEL.predict(store, store.tables, cases).select("groupbuy_id", "probability")
@@ -46,7 +46,7 @@ def test_cancellations_are_predicted_better_than_chance(spark, sample, target):
     assert_same([(key, cancelled) for key, _, cancelled in predicted], query(sample, facts))
     area = area_under_roc([row[1:] for row in predicted])
     assert area >= 0.58
-    assert Store(spark, target).read("cancellation_quality").first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert Store(spark, target).read("cancellation_quality").first().area_under_roc == pytest.approx(area)
 
 
 def test_delivery_estimates_beat_the_overall_median(spark, sample, target):
@@ -65,7 +65,22 @@ def test_delivery_estimates_beat_the_overall_median(spark, sample, target):
     guesses, actual = np.array([row[1:] for row in predicted if row[2] is not None]).T
     error = np.abs(guesses - actual).mean()
     assert error <= 0.8 * np.abs(baseline - actual).mean()
-    assert Store(spark, target).read("delivery_quality").first().mean_absolute_error == pytest.approx(error)
+    assessment = Store(spark, target).read("delivery_quality").first()
+    assert assessment[1:] == pytest.approx((error, np.abs(baseline - actual).mean()))
+
+
+def test_waits_count_in_full_however_long_or_fine_they_are(spark):
+    waits = spark.sql("VALUES (1, 500D), (1, 500D), (2, 499.99D), (2, 500.02D) AS waits(supplier_id, actual_days)")
+    model = delivery.train(waits)
+    assert_same(model, [(1, 500.0, 2), (2, 500.005, 2), (None, 500.0, 4)])
+    assert_same(delivery.predict(model, spark.range(2).toDF("supplier_id")), [(0, 500.0), (1, 500.0)])
+
+
+def test_a_price_far_above_the_list_price_keeps_its_own_feature_value(spark, tmp_path):
+    tables = marketplace.handmade()
+    tables[GROUPBUY][0]["group_price"] = 300
+    cases = success.groupbuy_cases(Database.open(spark, marketplace.write_export(tmp_path, tables)))
+    assert cases.where("groupbuy_id = 100").first().log_price_ratio == pytest.approx(np.log1p(3))
 
 
 def with_other_outcomes(tables, job):
