@@ -7,15 +7,14 @@ import os
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 from poolbuy.operators.frames import rekeyed
-from poolbuy.schema import SCRIPT_LINE, TIME, Table
+from poolbuy.schema import SCRIPT_LINE, Table
 from poolbuy.session import in_parallel
-from poolbuy.sources import files, values_script
+from poolbuy.sources import arrow_files, files, values_script
 from poolbuy.sources.store import Store, Written
 
 # One place, or several that are searched in order. Each is a store, an export, or a script file (*.sql).
@@ -33,17 +32,27 @@ def places_of(source: Source) -> list[str]:
 
 @dataclass(frozen=True)
 class _Input:
-    """One table's rows. They are identified by their ``paths``, or by ``token`` if they have none."""
+    """One table's rows. They lie at ``paths``, in a ``store`` or an export, or else are known by ``token``."""
 
     frame: DataFrame
     has_copies: bool
     paths: Sequence[str] = ()
+    store: Store | None = None
     token: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A store never writes to a folder twice, so there the names are enough."""
+        if self.store is not None:
+            return repr(self.paths)
+        spark = self.frame.sparkSession
+        return repr([files.FileSystem(spark, path).fingerprint(path) for path in self.paths] or self.token)
+
 
 def _stored(table: Table, store: Store, written: Written) -> _Input:
-    frame = store.read(written).select(*table.columns)
-    return _Input(frame, written.has_copies, store.paths(written), token="no rows")
+    rows = store.read(written)
+    table.check(rows.schema)
+    return _Input(rows.select(*table.columns), written.has_copies, store.paths(written), store)
 
 
 def _folder(spark: SparkSession, folder: str) -> Callable[[Table], _Input | None]:
@@ -62,7 +71,7 @@ def _folder(spark: SparkSession, folder: str) -> Callable[[Table], _Input | None
 
 
 def _script(spark: SparkSession, path: str) -> Callable[[Table], _Input | None]:
-    """Offers a text file's lines as the script table."""
+    """Offers the lines of a text file, or of a folder of its parts, as the script table."""
 
     def look_for(table: Table) -> _Input | None:
         if table is not SCRIPT_LINE:
@@ -73,14 +82,6 @@ def _script(spark: SparkSession, path: str) -> Callable[[Table], _Input | None]:
     return look_for
 
 
-def _schema_on_disk(spark: SparkSession, paths: Sequence[str]) -> StructType:
-    found = spark.read.parquet(*paths).schema
-    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled").lower() == "true":
-        return found
-    # Such a session reports a zone on every time, whatever the files say.
-    return StructType([StructField(col.name, TIME) if col.dataType == TimestampType() else col for col in found])
-
-
 class Database:
     """Declared tables as lazy DataFrames, each opened when it is first used.
 
@@ -120,7 +121,7 @@ class Database:
         frame = self[table] if where is None else self[table].where(where)
         if columns:
             frame = frame.select(table.key, *columns)
-        if not self._find(table).has_copies:
+        if not self.has_copies(table):
             return frame
         # Grouping by the key alone leaves the rows partitioned for a join on it. Whole rows hold text,
         # which Spark can only deduplicate without a sort if it is part of the grouping.
@@ -130,9 +131,22 @@ class Database:
         """The files or folders that hold ``table``; none if it is computed."""
         return list(self._find(table).paths)
 
-    def replace(self, table: Table, frame: DataFrame) -> Database:
+    def has_copies(self, table: Table) -> bool:
+        """Whether ``self[table]`` may hold a row more than once."""
+        return self._find(table).has_copies
+
+    def store_of(self, table: Table) -> Store | None:
+        """The store that ``table`` comes from, if it comes from one."""
+        return self._find(table).store
+
+    def companion(self, table: Table) -> DataFrame | None:
+        """The rows of the table's companion, if it comes from a store that has one."""
+        store = self.store_of(table)
+        return store.read(table.companion) if store is not None and table.companion in store else None
+
+    def replace(self, table: Table, frame: DataFrame, is_distinct: bool = False) -> Database:
         """A database in which ``table`` holds ``frame``, which must add no copies of its own."""
-        replacement = _Input(frame.select(*table.columns), self._find(table).has_copies)
+        replacement = _Input(frame.select(*table.columns), self.has_copies(table) and not is_distinct)
         return Database(self.spark, lambda wanted: replacement if wanted is table else self._find(wanted))
 
     def with_stored(self, store: Store, tables: Mapping[str, Written]) -> Database:
@@ -148,23 +162,21 @@ class Database:
         return self.replace(table, rekeyed(kept, table.key))
 
     def check(self, *tables: Table) -> Database:
-        """Raise ``SchemaError`` if the files of one of ``tables`` depart from its declaration.
+        """Raise ``SchemaError`` if any file of one of ``tables`` departs from its declaration.
 
         Spark reads a missing column as nulls, so jobs check a table before they publish its next version.
         """
 
         def check_files(table: Table) -> None:
-            if paths := self.paths(table):
-                table.check(_schema_on_disk(self.spark, paths))
+            exported = self.paths(table) if self.store_of(table) is None else []
+            for path in exported:
+                for schema in arrow_files.parquet_schemas(self.spark, path):
+                    table.check(schema)
 
         in_parallel(self.spark, check_files, tables)
         return self
 
     def stamp(self, *tables: Table) -> str:
         """Text that identifies the present content of ``tables``, by which a restarted job knows its inputs."""
-        digest = hashlib.sha256()
-        for table in tables:
-            found = self._find(table)
-            prints = [files.FileSystem(self.spark, path).fingerprint(path) for path in found.paths]
-            digest.update(repr((table.name, prints or found.token)).encode())
-        return digest.hexdigest()
+        prints = in_parallel(self.spark, lambda table: self._find(table).fingerprint, tables)
+        return hashlib.sha256(repr(prints).encode()).hexdigest()

@@ -48,12 +48,12 @@ def rekeyed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def ids_to_filter_by(rows: DataFrame, key: str) -> DataFrame:
-    """The ``key`` column of ``rows`` for a semi join: counted, and broadcast if there are few enough.
+def ids_to_filter_by(rows: DataFrame, *key: str) -> DataFrame:
+    """The ``key`` columns of ``rows`` for a semi join: counted, and broadcast if there are few enough.
 
     Spark sizes a filtered table like the whole one, and so would shuffle the other side before it found out.
     """
-    ids = rows.select(key)
+    ids = rows.select(*key)
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 

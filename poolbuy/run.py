@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,10 @@ class Run:
 
     The job writes its tables step by step, and ``finish`` publishes them all at once. A run is known by its
     input files and ``parameters``. Started again, it skips the steps that it has written, and if it has
-    finished it only reads its results, also where ``target`` is its own ``source``.
+    finished it only reads its results.
+
+    Where ``target`` is its own ``source``, a finished run has changed its inputs, and the next start is a new
+    run. Not so with ``once``, which is for requests: these are then not applied to their own result.
 
     The ``inputs`` are checked against their declared schemas before anything is written.
     """
@@ -33,8 +36,9 @@ class Run:
         target: str | None,
         inputs: Iterable[Table],
         *parameters: object,
+        once: bool = False,
     ):
-        self._job, self._inputs, self._parameters = job, list(dict.fromkeys(inputs)), parameters
+        self._job, self._inputs, self._parameters, self._once = job, list(dict.fromkeys(inputs)), parameters, once
         # Opened before the source, so that whatever is published in between makes this run fail.
         self.store = Store(spark, target)
         self.db = Database.open(spark, source).check(*self._inputs)
@@ -53,6 +57,11 @@ class Run:
         """The source with the tables that this run has written so far in place of its own."""
         return self.db.with_stored(self.store, self._written)
 
+    @property
+    def written(self) -> Mapping[str, Written]:
+        """The tables that this run has written so far, in this attempt or an earlier one."""
+        return self._written
+
     def can_append_to(self, table: Table) -> bool:
         """Whether the source's ``table`` is the target's own, so that its next version can keep its files."""
         stored = self.store.tables.get(table.name)
@@ -76,9 +85,22 @@ class Run:
     def finish(self, tables: Tables | None = None) -> None:
         """Write ``tables`` and publish them together with those of all steps."""
         self._written = self._written | self.store.stage_all(tables or {})
-        self._stamps.append(self._stamp(self.next_db))
+        if self._once:
+            self._stamps.append(self._stamp(self.next_db))
         self.is_finished = True
-        self._record(published=self._written)
+        self._record(published={**self._companions(), **self._written})
+
+    def _companions(self) -> Tables:
+        """A table from elsewhere brings its companion along, or else voids that of the table that it replaces."""
+        companions: dict[str, DataFrame | Written] = {}
+        for table in self._inputs:
+            home = self.db.store_of(table)
+            if table.name in self._written and (home is None or home.root != self.store.root):
+                if (rows := self.db.companion(table)) is not None:
+                    companions[table.companion] = rows
+                elif table.companion in self.store:
+                    companions[table.companion] = self.store.tables[table.companion].only([])
+        return companions
 
     def _stamp(self, db: Database) -> str:
         return " ".join([db.stamp(*self._inputs), *map(str, self._parameters)])

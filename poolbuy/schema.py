@@ -26,7 +26,8 @@ class Table:
     """A declared table. Its first column is the key.
 
     ``parents`` maps each foreign-key column to the table it points at. ``redelivered`` marks the tables
-    that are fed at least once, so that an export may hold exact copies of a row.
+    that are fed at least once, so that an export may hold exact copies of a row. ``companion`` names a table
+    that a store may keep beside this one, and that means something only together with it.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     statuses: tuple[str, ...] = ()
     parents: Mapping[str, Table] = field(default_factory=dict)
     redelivered: bool = False
+    companion: str | None = None
 
     def __repr__(self) -> str:
         return self.name
@@ -125,6 +127,7 @@ ORDER = Table(
     statuses=("pending", "confirmed", "completed", "cancelled"),
     parents={"groupbuy_id": GROUPBUY, "member_id": MEMBER},
     redelivered=True,
+    companion="applied_order_changes",
 )
 PAYMENT = Table(
     "gb_payment",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -15,10 +15,16 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each file that Spark reads there, and its partition."""
+    return spark.read.format("binaryFile").load(path).drop("content")
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,6 +35,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
@@ -62,8 +71,9 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
 
     def fingerprint(self, path: str) -> str:
-        """Text that changes when the file or folder at ``path`` is replaced, or gains or loses data."""
-        location = self._path(path)
-        content = self._hadoop.getContentSummary(location)
-        modified = self._hadoop.getFileStatus(location).getModificationTime()
-        return f"{path} {content.getFileCount()} {content.getLength()} {modified}"
+        """Text that changes when the file at ``path``, or any file under it, comes, goes or is written again."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        if status.isFile():
+            return f"{path} {status.getLen()} {status.getModificationTime()}"
+        digests = listing(self._spark, path).selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
+        return f"{path} {digests.first()[0]}"

@@ -5,28 +5,38 @@ A lazy result may read them at any later time, so they stay until the applicatio
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Sequence
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from poolbuy.session import in_parallel
+from poolbuy.session import in_parallel, is_local
 from poolbuy.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder that all executors can reach. Only a session without separate executors may leave it unnamed."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="poolbuy-"))
-    return context.getCheckpointDir()
+    return Path(_own_folder().name).as_uri()
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder that goes, with all that jobs have put in it, when this process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="poolbuy-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -35,29 +45,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def write_measured(frame: DataFrame, folder: str, **metrics: Column) -> dict[str, Any]:
-    """Write ``frame`` to a new folder and return the aggregates ``metrics``, taken in the same pass."""
-    if not metrics:
-        frame.write.parquet(folder)
-        return {}
+def write_measured(frame: DataFrame, folder: str, split_by: Sequence[str] = (), **metrics: Column) -> dict[str, Any]:
+    """Write ``frame`` to a new folder and return the aggregates ``metrics``, taken in the same pass.
+
+    Each value of the columns ``split_by``, which must have few, gets a folder of its own within it.
+    """
     observation = Observation()
-    frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())).write.parquet(folder)
-    return observation.get
+    if metrics:
+        frame = frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    frame.write.parquet(folder, partitionBy=list(split_by) or None)
+    return observation.get if metrics else {}
 
 
-def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    frame: DataFrame, split_by: Sequence[str] = (), **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``frame`` once. Return it without its lineage, and the aggregates ``metrics`` over its rows."""
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    measured = write_measured(frame, folder, **metrics)
+    measured = write_measured(frame, folder, split_by=split_by, **metrics)
     # The write fails on a path that exists, so by now the folder is known to be this call's own.
     files.FileSystem(spark, folder).remove_at_exit(folder)
     return spark.read.schema(frame.schema).parquet(folder), measured
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return it without its lineage."""
-    return materialize_measured(frame)[0]
+def materialize(frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``frame`` once and return it without its lineage. A filter on ``split_by`` then skips whole files."""
+    return materialize_measured(frame, split_by)[0]
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

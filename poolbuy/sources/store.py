@@ -31,7 +31,7 @@ _SEQUENCE = "_sequence"
 _DELETED = "_deleted"
 
 # How a manifest names a folder, be it that of a published table or of a step that a run has recorded in a mark.
-_FOLDER = re.compile(r'"(data/[^"/]+/[0-9a-f]{32})"')
+_FOLDER = re.compile(r'"(data/[^"/]+/[0-9a-f]{32}(?:/_is_marked=[a-z]+)?)"')
 
 # A table that grows by appends or upserts has its newest folders merged once it has more than this many.
 MAX_FOLDERS = 16
@@ -115,6 +115,22 @@ class Store:
         log.info("Wrote %d rows for %s", measured["rows"], name)
         return Written(rows.schema.json(), {folder: measured["rows"]})
 
+    def stage_apart(self, name: str, rows: DataFrame, mark: str) -> tuple[Written, Written]:
+        """Stage two tables in one pass: the rows whose column ``mark`` is null, without it, and the others."""
+        folder, is_marked = files.join("data", name, uuid.uuid4().hex), F.col("_is_marked")
+        counts = scratch.write_measured(
+            rows.withColumn("_is_marked", F.isnotnull(mark)),
+            files.join(self.root, folder),
+            split_by=["_is_marked"],
+            false=F.count_if(~is_marked),
+            true=F.count_if(is_marked),
+        )
+
+        def part(value: str, schema: StructType) -> Written:
+            return Written(schema.json(), {f"{folder}/_is_marked={value}": counts[value]} if counts[value] else {})
+
+        return part("false", rows.drop(mark).schema), part("true", rows.schema)
+
     def stage_all(self, tables: Tables) -> dict[str, Written]:
         """Build and stage several tables side by side."""
 

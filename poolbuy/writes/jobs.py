@@ -21,7 +21,7 @@ from poolbuy.writes.guards import Write
 def _publish(
     write: Write, spark: SparkSession, source: Source, target: str | None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    run = Run(write.name, spark, source, target, write.inputs, as_of)
+    run = Run(write.name, spark, source, target, write.inputs, as_of, once=True)
     if not run.is_finished:
         run.finish(Batch(run, run.db, [write], as_of).next_tables())
     return write.report(run.read(write.outcome_table))
