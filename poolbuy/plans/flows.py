@@ -18,7 +18,7 @@ from poolbuy.run import Run
 from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PRODUCT, WRITABLE_TABLES
 from poolbuy.views import catalog, organizer
 from poolbuy.writes import audit, rules
-from poolbuy.writes.batch import Batch, inputs_of
+from poolbuy.writes.batch import Batch, inputs_of, with_requests_by_target
 
 
 def member_flow(spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
@@ -28,7 +28,7 @@ def member_flow(spark: SparkSession, source: Source, target: str | None = None,
     new, how many orders came and went, and where it now stands. The member views then show the new tables.
     """
     writes = rules.writes_of("member")
-    run = Run("member_flow", spark, source, target, inputs_of(writes), as_of)
+    run = Run("member_flow", spark, source, target, inputs_of(writes), as_of, once=True)
     if not run.is_finished:
         batch = Batch(run, run.db, writes, as_of)
         run.finish({**batch.next_tables(), "member_flow_report": partial(_groupbuy_movements, batch)})
@@ -65,7 +65,7 @@ def organizer_flow(spark: SparkSession, source: Source, target: str | None = Non
     organizer's withdrawn group buys, and the rows, units and amount that are read back from the exports.
     """
     writes = rules.writes_of("organizer")
-    run = Run("organizer_flow", spark, source, target, [*inputs_of(writes), PRODUCT, MEMBER])
+    run = Run("organizer_flow", spark, source, target, [*inputs_of(writes), PRODUCT, MEMBER], once=True)
     if not run.is_finished:
         batch = Batch(run, run.db, writes)
         summary, orders = organizer.groupbuy_summary(batch.after), organizer.groupbuy_orders(batch.after)
@@ -103,7 +103,7 @@ def admin_flow(spark: SparkSession, source: Source, target: str | None = None) -
     product. The admin views then show the new tables.
     """
     writes = rules.writes_of("admin")
-    run = Run("admin_flow", spark, source, target, inputs_of(writes))
+    run = Run("admin_flow", spark, source, target, inputs_of(writes), once=True)
     if not run.is_finished:
         batch = Batch(run, run.db, writes)
         run.finish({**batch.next_tables(), "admin_flow_report": partial(_effects, batch)})
@@ -136,10 +136,10 @@ def apply_write_batch(
     The writes run in the order of ``rules.WRITES``, and a request for any other table is an ``unknown_table``.
     Nothing is published if the next tables would hold an orphan or a repeated key that the old ones did not.
     """
-    run = Run("apply_write_batch", spark, source, target, inputs_of(rules.WRITES), as_of)
+    run = Run("apply_write_batch", spark, source, target, inputs_of(rules.WRITES), as_of, once=True)
     if not run.is_finished:
         unserved = audit.role_mismatches(run.db).where("required_role IS NULL")
-        _finish_batch(run, Batch(run, run.db, rules.WRITES, as_of), unserved)
+        _finish_batch(run, Batch(run, with_requests_by_target(run.db), rules.WRITES, as_of), unserved)
     return run.read("request_outcomes")
 
 
@@ -150,9 +150,9 @@ def apply_permitted_writes(
 
     Any other request is ``not_permitted``. It has no effect at all, so it cannot block a key for others.
     """
-    run = Run("apply_permitted_writes", spark, source, target, inputs_of(rules.WRITES), as_of)
+    run = Run("apply_permitted_writes", spark, source, target, inputs_of(rules.WRITES), as_of, once=True)
     if not run.is_finished:
-        batch = Batch(run, audit.without_role_mismatches(run.db), rules.WRITES, as_of)
+        batch = Batch(run, with_requests_by_target(audit.without_role_mismatches(run.db)), rules.WRITES, as_of)
         _finish_batch(run, batch, audit.role_mismatches(run.db))
     return run.read("request_outcomes")
 
@@ -166,5 +166,8 @@ def _finish_batch(run: Run, batch: Batch, turned_away: DataFrame) -> None:
     reason = "IF(required_role IS NULL, 'unknown_table', 'not_permitted') AS outcome"
     outcomes = union_all([*decided, turned_away.selectExpr("action", "request_id", "target_table", reason)])
     run.steps({**batch.next_tables(), "request_outcomes": outcomes})
-    integrity.require_none(integrity.added_violations(run.db, run.next_db, WRITABLE_TABLES))
+    touched = union_all(
+        integrity.keys_in(batch.accepted(write), write.table, WRITABLE_TABLES) for write in batch.outcomes
+    )
+    integrity.require_none(integrity.added_violations(run.db, run.next_db, WRITABLE_TABLES, touched))
     run.finish()

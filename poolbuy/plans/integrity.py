@@ -6,16 +6,18 @@ take one shuffle and no join, and a hot key is counted where it is read.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolbuy.database import Database, Source
 from poolbuy.functions import any_null
-from poolbuy.operators.frames import union_all
+from poolbuy.operators.frames import ids_to_filter_by, rekeyed, union_all
 from poolbuy.schema import BASE_TABLES, Table
 
+_KEY_OF = ["owner", "key"]
+
 
 class IntegrityError(RuntimeError):
     """Tables that were about to be published break a rule that the job promises to keep."""
@@ -36,21 +38,40 @@ def validate_tables(spark: SparkSession, source: Source) -> DataFrame:
     return violations(Database.open(spark, source).check(*BASE_TABLES))
 
 
-def added_violations(before: Database, after: Database, tables: Iterable[Table]) -> DataFrame:
+def added_violations(
+    before: Database, after: Database, tables: Sequence[Table], touched: DataFrame | None = None
+) -> DataFrame:
     """Like ``violations``, for the repeats of and the orphans of ``tables``' keys that ``before`` did not have.
 
-    They are compared key by key, so that a fault that has gone cannot hide a new one.
+    They are compared key by key, so that a fault that has gone cannot hide a new one. With ``touched``, rows of
+    ``keys_in``, only these keys are shuffled. Each version of a table is scanned once.
     """
-    reports = []
-    for table in tables:
-        counters = ["own", *(child.name for child, _ in table.children)]
-        old = _mentions(before, table).withColumnsRenamed({counter: f"old_{counter}" for counter in counters})
-        rules = {(table, "duplicate_key"): "greatest(own - greatest(old_own, 1), 0)"} | {
-            (child, f"orphan_{column}"): f"IF(own = 0, greatest({child} - IF(old_own = 0, old_{child}, 0), 0), 0)"
+    holders = list(dict.fromkeys([*tables, *(child for table in tables for child, _ in table.children)]))
+    scans = []
+    for holder in holders:
+        old, new = f"true AS old_{holder}", f"true AS new_{holder}"
+        is_same = before.paths(holder) and before.paths(holder) == after.paths(holder)
+        for db, flags in [(before, [old, new])] if is_same else [(before, [old]), (after, [new])]:
+            scans.append(keys_in(db[holder], holder, tables).selectExpr("*", *flags))
+    mentions = union_all(scans)
+    if touched is not None:
+        mentions = rekeyed(mentions.join(ids_to_filter_by(touched, *_KEY_OF), _KEY_OF, "left_semi"), *_KEY_OF)
+
+    rules = {}
+    for place, table in enumerate(tables):
+        added = {(table, "duplicate_key"): f"new_{table} - greatest(old_{table}, 1)"} | {
+            (child, f"orphan_{column}"): f"IF(new_{table} = 0, new_{child} - IF(old_{table} = 0, old_{child}, 0), 0)"
             for child, column in table.children
         }
-        reports.append(_count_by_key(union_all([old, _mentions(after, table)]), rules))
-    return union_all(reports)
+        rules |= {rule: f"IF(owner = {place}, greatest({count}, 0), 0)" for rule, count in added.items()}
+    return _count_by_key(mentions, rules, _KEY_OF)
+
+
+def keys_in(rows: DataFrame, holder: Table, tables: Sequence[Table]) -> DataFrame:
+    """Each ``key`` that rows of ``holder`` have or point at, with its table's place in ``tables`` as ``owner``."""
+    owners = {holder.key: holder, **holder.parents}
+    pairs = [f"{tables.index(owners[column])}, {column}" for column in rows.columns if owners.get(column) in tables]
+    return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (owner, key)").where("key IS NOT NULL")
 
 
 def require_none(report: DataFrame) -> None:
@@ -65,7 +86,7 @@ def _violations_by_key(db: Database, table: Table) -> DataFrame:
     rules = {(table, flag): flag for flag in flags}
     rules[table, "duplicate_key"] = "greatest(own - 1, 0)"
     rules |= {(child, f"orphan_{column}"): f"IF(own = 0, {child}, 0)" for child, column in table.children}
-    return _count_by_key(_mentions(db, table, **flags), rules)
+    return _count_by_key(_mentions(db, table, **flags), rules, ["key"])
 
 
 def _mentions(db: Database, table: Table, **flags: Column) -> DataFrame:
@@ -80,11 +101,11 @@ def _mentions(db: Database, table: Table, **flags: Column) -> DataFrame:
     return union_all([own, *foreign])
 
 
-def _count_by_key(mentions: DataFrame, rules: dict[tuple[Table, str], str]) -> DataFrame:
+def _count_by_key(mentions: DataFrame, rules: dict[tuple[Table, str], str], by: Sequence[str]) -> DataFrame:
     """Count each flag of ``mentions`` per key, then sum each rule's expression over these counts."""
-    counts = (F.expr(f"count_if({flag}) AS {flag}") for flag in mentions.columns if flag != "key")
+    counts = (F.expr(f"count_if({flag}) AS {flag}") for flag in mentions.columns if flag not in by)
     sums = ", ".join(
         f"struct('{table}' AS table_name, '{rule}' AS rule, coalesce(sum({per_key}), 0) AS violations)"
         for (table, rule), per_key in rules.items()
     )
-    return mentions.groupBy("key").agg(*counts).selectExpr(f"inline(array({sums}))")
+    return mentions.groupBy(*by).agg(*counts).selectExpr(f"inline(array({sums}))")

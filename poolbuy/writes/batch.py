@@ -7,11 +7,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from poolbuy.database import Database
 from poolbuy.defaults import AS_OF
 from poolbuy.run import Run
-from poolbuy.schema import Table
+from poolbuy.schema import CREATE_REQUEST, DELETE_REQUEST, WRITABLE_TABLES, Table
+from poolbuy.session import in_parallel
+from poolbuy.sources.scratch import materialize
 from poolbuy.sources.store import Tables, Written
 from poolbuy.writes.guards import Create, Write
 
@@ -20,6 +23,17 @@ def inputs_of(writes: Sequence[Write]) -> list[Table]:
     return [table for write in writes for table in write.inputs]
 
 
+def with_requests_by_target(db: Database) -> Database:
+    """The database with its requests sorted into a folder per writable table, so that each write reads only its own."""
+
+    def split(requests: Table) -> DataFrame:
+        is_served = F.col("target_table").isin(*(table.name for table in WRITABLE_TABLES))
+        return materialize(db[requests].where(is_served), split_by=["target_table"])
+
+    creates, deletes = in_parallel(db.spark, split, [CREATE_REQUEST, DELETE_REQUEST]).values()
+    return db.replace(CREATE_REQUEST, creates).replace(DELETE_REQUEST, deletes)
+
+
 class Batch:
     """Applies ``writes`` to ``db`` in turn, as steps of ``run``. ``after`` is the database that they leave.
 
