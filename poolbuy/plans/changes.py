@@ -7,6 +7,7 @@ arrive in any order, so neither is used to sequence them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolbuy.database import Database, Source
 from poolbuy.operators.frames import latest_per_key, union_all
@@ -15,19 +16,35 @@ from poolbuy.schema import ORDER, ORDER_CHANGE
 
 
 def merge_order_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish the order table with the change log applied to it."""
+    """Publish the order table with the change log applied to it.
+
+    ``applied_order_changes`` keeps each order's last change, also after a delete. So a change that comes late,
+    with a later log, neither overwrites a newer one nor revives an order.
+    """
     run = Run("merge_order_changes", spark, source, target, [ORDER, ORDER_CHANGE])
     if not run.is_finished:
-        run.finish({ORDER.name: merged_orders(run.db)})
+        run.finish(merged_tables(run.db))
     return run.read(ORDER.name)
 
 
-def merged_orders(db: Database) -> DataFrame:
-    """The orders after all changes. Any change but a delete puts its row in, whether the order existed or not."""
+def merged_tables(db: Database) -> dict[str, DataFrame]:
+    """The orders after all changes that they do not reflect yet, and their companion, the last change of each.
+
+    Any change but a delete puts its row in, whether the order existed or not.
+    """
     _, *values = ORDER.columns
-    untouched = db.rows(ORDER, *values).join(changed_order_ids(db), "order_id", "left_anti")
-    upserts = deciding_changes(db[ORDER_CHANGE]).where("NOT is_deleted").drop("is_deleted")
-    return union_all([untouched, upserts])
+    orders, fresh, applied = db.rows(ORDER, *values), deciding_changes(db[ORDER_CHANGE]), _applied_changes(db)
+    if applied:
+        earlier = _last_per_order(applied)
+        outdated = earlier.toDF("applied_to", "applied_id")
+        fresh = fresh.join(outdated, F.expr("order_id = applied_to AND last_change_id <= applied_id"), "left_anti")
+        orders = orders.join(earlier, "order_id", "left")
+    untouched = orders.join(fresh, "order_id", "left_anti")
+    logged = db[ORDER_CHANGE].selectExpr("order_id", "change_id AS last_change_id")
+    return {
+        ORDER.name: union_all([untouched, fresh.where("NOT is_deleted").drop("is_deleted")]),
+        ORDER.companion: _last_per_order([*applied, logged]),
+    }
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
@@ -39,3 +56,17 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 def changed_order_ids(db: Database) -> DataFrame:
     return db[ORDER_CHANGE].select("order_id").distinct()
+
+
+def _applied_changes(db: Database) -> list[DataFrame]:
+    """The changes that the orders reflect, by their companion and by their own files, hidden rows included."""
+    applied = [] if (companion := db.companion(ORDER)) is None else [companion]
+    if paths := db.paths(ORDER):
+        on_disk = db.spark.read.parquet(*paths)
+        if "last_change_id" in on_disk.columns:
+            applied.append(on_disk.select("order_id", "last_change_id").dropna())
+    return applied
+
+
+def _last_per_order(changes: list[DataFrame]) -> DataFrame:
+    return union_all(changes).groupBy("order_id").agg(F.max("last_change_id").alias("last_change_id"))

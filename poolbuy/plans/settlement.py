@@ -15,35 +15,43 @@ from poolbuy.operators.frames import ids_to_filter_by, rekeyed
 from poolbuy.run import Run
 from poolbuy.schema import GROUPBUY, ORDER, PAYMENT, Table
 
+DECISIONS = "settlement_decisions"
+NEW_REFUNDS = "settlement_refunds"
+ALL_REFUNDS = "order_refunds"
+
 
 def settle_expired_groupbuys(
     spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Close the expired group buys that reached their target, and cancel the others with all their orders.
 
-    The next group buys and orders are published together with ``order_refunds``, what this run owes per order.
+    The next group buys and orders are published together with ``settlement_refunds``, what this run owes per
+    order, and ``order_refunds``, what all runs into this target do.
     """
     run = Run("settle_expired_groupbuys", spark, source, target, [GROUPBUY, ORDER, PAYMENT], as_of)
     if not run.is_finished:
-        decided = run.step("settlement_decisions", lambda: decisions(run.db, as_of))
-        failed = decided.where("new_status = 'cancelled'")
-        run.finish(
-            {
-                GROUPBUY.name: _with_new_status(run.db, GROUPBUY, decided),
-                ORDER.name: _with_new_status(run.db, ORDER, failed),
-                "order_refunds": refunds(run.db, failed),
-            }
-        )
+        write_settlement(run, run.db, as_of)
+        run.finish()
     owed = (
-        run.read("order_refunds")
+        run.read(NEW_REFUNDS)
         .groupBy("groupbuy_id")
         .agg(F.count("*").alias("cancelled_orders"), money(F.sum("refund_amount")).alias("refund_amount"))
     )
-    return (
-        run.read("settlement_decisions")
-        .join(owed, "groupbuy_id", "left")
-        .fillna({"cancelled_orders": 0, "refund_amount": 0})
+    return run.read(DECISIONS).join(owed, "groupbuy_id", "left").fillna({"cancelled_orders": 0, "refund_amount": 0})
+
+
+def write_settlement(run: Run, db: Database, as_of: datetime) -> None:
+    """Write, as steps of ``run``, the decisions on the group buys of ``db``, its next tables and the refunds."""
+    decided = run.step(DECISIONS, lambda: decisions(db, as_of))
+    failed = decided.where("new_status = 'cancelled'")
+    run.steps(
+        {
+            GROUPBUY.name: _with_new_status(db, GROUPBUY, decided),
+            ORDER.name: _with_new_status(db, ORDER, failed),
+            NEW_REFUNDS: refunds(db, failed),
+        }
     )
+    run.steps({ALL_REFUNDS: lambda: run.store.stage_upsert(ALL_REFUNDS, run.read(NEW_REFUNDS), ["order_id"])})
 
 
 def decisions(db: Database, as_of: datetime) -> DataFrame:

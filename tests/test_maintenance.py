@@ -2,7 +2,7 @@
 
 from poolbuy import Store
 from poolbuy.definitions import sql
-from poolbuy.plans import changes, history, progress, purge, settlement
+from poolbuy.plans import changes, history, loading, progress, purge, settlement
 from poolbuy.schema import GROUPBUY, MEMBER, ORDER, ORDER_CHANGE, PRODUCT, SUPPLIER, WRITABLE_TABLES
 from poolbuy.views import jobs as views
 from tests import marketplace
@@ -25,6 +25,21 @@ def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, handmade, mess
     assert_same(Store(spark, target).read("gb_order"), earlier)
 
 
+def test_a_change_that_comes_with_a_later_log_yields_to_newer_ones(spark, handmade, tmp_path, target):
+    def merge(name, *log):
+        marketplace.add_file(tmp_path / name, ORDER_CHANGE, rows_of(ORDER_CHANGE, *log))
+        merged = changes.merge_order_changes(spark, [target, tmp_path / name], target)
+        return merged.where("order_id < 1003").select("order_id", "quantity", "last_change_id")
+
+    late = [(change, "update", january(16), key, 100, 1, change) for change, key in ((7, 1001), (8, 1000), (6, 1002))]
+    loading.load_tables(spark, handmade, target)
+    merge("first", (9, "delete", january(17), 1001), (10, "update", january(17), 1000, 100, 1, 10))
+    assert_same(merge("second", *late), [(1000, 10, 10), (1002, 6, 6)])
+
+    loading.load_with_quarantine(spark, handmade, target)
+    assert_same(merge("after_reload", *late), [(1000, 8, 8), (1001, 7, 7), (1002, 6, 6)])
+
+
 def assert_totals_are_fresh(spark, export, target, merged):
     changes.merge_order_changes(spark, export, str(merged))
     totals = Store(spark, target).read(progress.TOTALS)
@@ -108,6 +123,16 @@ def test_settlement_refunds_a_missed_target_and_publishes_all_or_nothing(spark,
     assert_same(Store(spark, target).read("order_refunds"), [(1004, 102, 2, 80)])
 
 
+def test_settling_in_place_reports_each_group_buy_once_and_keeps_earlier_refunds(spark, handmade, target):
+    def settle(day):
+        return settlement.settle_expired_groupbuys(spark, [target, handmade], target, january(day))
+
+    assert_same(settle(15).select("groupbuy_id"), [(102,)])
+    assert settle(15).isEmpty()
+    assert_same(settle(31), [(100, 10, 12, "closed", 0, 0), (101, 5, 0, "cancelled", 0, 0)])
+    assert_same(Store(spark, target).read("order_refunds"), [(1004, 102, 2, 80)])
+
+
 def test_purge_equals_deleting_pass_by_pass(spark, export, target):
     ledger = Ledger(export)
     assert_same(purge.purge_stale_rows(spark, export, target), ledger.purge())
@@ -129,3 +154,4 @@ def test_purge_follows_a_whole_chain_and_then_finds_nothing(spark, tmp_path, tar
         [(6, 1), (5, 2), (2, 2), (4, 3), (1, 3), (3, 4)],
     )
     assert purge.purge_stale_rows(spark, [target, export]).isEmpty()
+    assert purge.purge_stale_rows(spark, [target, export], target).isEmpty()
