@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolbuy.database import Database, Source
 from poolbuy.functions import any_null, first_that_applies
-from poolbuy.operators.frames import rekeyed, union_all
+from poolbuy.operators.frames import literal_rows, union_all
 from poolbuy.plans import integrity
 from poolbuy.run import Run
 from poolbuy.schema import BASE_TABLES, GENERATIONS, SCRIPT_LINE, Table
-from poolbuy.sources import values_script
-from poolbuy.sources.store import Tables
+from poolbuy.session import in_parallel
+from poolbuy.sources import files, values_script
+from poolbuy.sources.store import Tables, Written
+
+log = logging.getLogger(__name__)
 
 
 def load_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -50,14 +54,16 @@ def load_with_quarantine(spark: SparkSession, source: Source, target: str | None
     run = Run("load_with_quarantine", spark, source, target, BASE_TABLES)
     if not run.is_finished:
         refused: dict[Table, DataFrame] = {}
-        accepted: Tables = {}
+
+        def sort_out(table: Table) -> tuple[Written, Written]:
+            judged = _one_per_key(run.db, table).join(refused_rows(run.next_db, table, refused), table.key, "left")
+            return run.store.stage_apart(table.name, judged, "reason")
+
         for generation in GENERATIONS:
-            # A generation is checked while the accepted rows of the one before are written.
-            checked = {f"{table}_quarantine": partial(refused_rows, run.db, table, refused) for table in generation}
-            run.steps({**checked, **accepted})
+            sorted_out = in_parallel(spark, sort_out, [table for table in generation if table.name not in run.written])
+            for table, (accepted, set_aside) in sorted_out.items():
+                run.steps({table.name: accepted, f"{table}_quarantine": set_aside})
             refused |= {table: run.read(f"{table}_quarantine") for table in generation}
-            accepted = {table.name: run.db.without(table, refused[table])[table].distinct() for table in generation}
-        run.steps(accepted)
         integrity.require_none(integrity.violations(run.next_db))
         run.finish()
     return union_all(
@@ -67,8 +73,12 @@ def load_with_quarantine(spark: SparkSession, source: Source, target: str | None
 
 
 def refused_rows(db: Database, table: Table, refused: dict[Table, DataFrame]) -> DataFrame:
-    """The rows of ``table`` that break a rule, with the first ``reason``, given its parents' ``refused`` rows."""
-    rows = db[table]
+    """The key and first ``reason`` of each row that breaks a rule. Only keys and one flag are shuffled for it.
+
+    Of the table's parents, ``db`` holds the accepted rows and ``refused`` the others.
+    """
+    own_faults = {"missing_value": any_null(table.required), "unknown_status": integrity.has_unknown_status(table)}
+    rows = db[table].select(table.key, *table.parents, first_that_applies(own_faults).alias("fault"))
     is_orphan = lost_parent = F.lit(False)
     for column, parent in table.parents.items():
         is_refused = f"{column}_is_refused"
@@ -76,19 +86,24 @@ def refused_rows(db: Database, table: Table, refused: dict[Table, DataFrame]) ->
             frame.selectExpr(f"{parent.key} AS {column}", f"{verdict} AS {is_refused}")
             for frame, verdict in ((db[parent], "false"), (refused[parent], "true"))
         )
-        parents = verdicts.groupBy(column).agg(F.max(is_refused).alias(is_refused))
-        rows = rows.join(rekeyed(parents, column), column, "left")
+        rows = rows.join(verdicts, column, "left")
         is_orphan, lost_parent = is_orphan | F.isnull(is_refused), lost_parent | F.col(is_refused)
-    reason = first_that_applies(
-        {
-            "missing_value": any_null(table.required),
-            "unknown_status": integrity.has_unknown_status(table),
-            "orphan": is_orphan,
-            "parent_refused": lost_parent,
-        }
+    reason = F.coalesce("fault", first_that_applies({"orphan": is_orphan, "parent_refused": lost_parent}))
+    return rows.select(table.key, reason.alias("reason")).where("reason IS NOT NULL").dropDuplicates([table.key])
+
+
+def _one_per_key(db: Database, table: Table) -> DataFrame:
+    """Whole rows without copies, partitioned for a join on their key. Rows that share only a key fail the job."""
+    _, *values = table.columns
+    content = F.xxhash64(*values, *map(F.isnull, values))
+    differ = F.format_string(f"{table} has different rows with the key %d", table.key)
+    return (
+        db[table]
+        .groupBy(table.key)
+        .agg(*(F.first(column).alias(column) for column in values), (F.min(content) == F.max(content)).alias("agree"))
+        .withColumn("status", F.when(F.col("agree"), F.col("status")).otherwise(F.raise_error(differ)))
+        .drop("agree")
     )
-    faulty = rows.select(*table.columns, reason.alias("reason")).where("reason IS NOT NULL")
-    return rekeyed(faulty, *table.parents).distinct()
 
 
 def load_values_script(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -107,13 +122,33 @@ def load_values_script(spark: SparkSession, source: Source, target: str | None =
 
 
 def dump_values_script(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the base tables' required columns as a script of INSERT statements, parents before children.
+    """Write the base tables as a script of INSERT statements, and count the rows that it does not carry whole.
+
+    The script is a folder of text parts in the target, whose place ``script_report`` gives. In the order of their
+    names they have parents before children, and seed a SQL database, or a store through ``load_values_script``.
 
-    It seeds a SQL database, or another store through ``load_values_script``. Values are written in full, so
-    the latter sets aside rows with a null or with a fraction of a second.
+    ``<table>_unscripted`` holds the rest. A row with a null, a line break or a fraction of a second is there whole,
+    and counts among the ``omitted_rows``. For the ``partial_rows``, it has the key and the optional columns.
     """
     run = Run("dump_values_script", spark, source, target, BASE_TABLES)
     if not run.is_finished:
-        script = union_all(values_script.write_lines(run.db.rows(table), table) for table in BASE_TABLES)
-        run.finish({SCRIPT_LINE.name: script})
-    return run.read(SCRIPT_LINE.name)
+
+        def write_script() -> DataFrame:
+            script = files.join(run.store.root, "scripts", f"{uuid.uuid4().hex}.sql")
+            counts = values_script.write_script({table: run.db[table] for table in BASE_TABLES}, script)
+            log.info("Wrote the script to %s", script)
+            rows = [(*count, script) for count in counts.items()]
+            return literal_rows(spark, rows, "table_name string, scripted_rows long, script string")
+
+        rest = {f"{table}_unscripted": values_script.unscripted(run.db[table], table) for table in BASE_TABLES}
+        run.steps({**rest, "script_counts": write_script})
+        shortfalls = union_all(
+            run.read(f"{table}_unscripted").selectExpr(
+                f"'{table}' AS table_name",
+                "count_if(NOT in_script) AS omitted_rows",
+                "count_if(in_script) AS partial_rows",
+            )
+            for table in BASE_TABLES
+        )
+        run.finish({"script_report": run.read("script_counts").join(shortfalls, "table_name")})
+    return run.read("script_report").drop("script")

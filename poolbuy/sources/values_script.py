@@ -6,13 +6,17 @@ expressions and casts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from poolbuy.functions import any_null, first_that_applies
+from poolbuy.functions import any_null, first_that_applies, total
+from poolbuy.operators.frames import union_all
 from poolbuy.operators.ordered import over_groups, sum_before
 from poolbuy.schema import BASE_TABLES, TEXT, TIME, Table
+from poolbuy.sources.scratch import materialize_measured
 
 # All repetition is possessive: matching then takes linear time and no stack, however long a line is.
 _STRING = r"'(?:[^'\\]++|\\.|'')*+'"
@@ -27,22 +31,46 @@ _STATEMENT_KEY_BITS = 9
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id``, from 1, and ``line_text`` of a text file, which is read in parallel however large it is."""
+    """``line_id``, from 1, and ``line_text`` of a text file or a folder of its parts, read in parallel."""
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value"
+        "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS place", "value"
     )
-    numbered = over_groups(lines, [], ["block", "place"], before=sum_before(F.lit(1)))
+    numbered = over_groups(lines, [], ["file_name", "file_block_start", "place"], before=sum_before(F.lit(1)))
     return numbered.selectExpr("before + 1 AS line_id", "value AS line_text")
 
 
-def write_lines(rows: DataFrame, table: Table) -> DataFrame:
-    """The required columns of ``rows`` as statements. Their ``line_id`` orders them by table and then by key."""
-    literals = F.concat_ws(",", *(_literal(column, table.columns[column]) for column in table.required))
-    first_id = BASE_TABLES.index(table) << (64 - _STATEMENT_KEY_BITS)
-    line_id = F.shiftrightunsigned(table.key, _STATEMENT_KEY_BITS) + first_id
-    tuples = F.array_join(F.sort_array(F.collect_list(F.struct(table.key, literals.alias("text"))))["text"], "),(")
-    statement = F.concat(F.lit(f"INSERT INTO {table} VALUES ("), tuples, F.lit(");"))
-    return rows.groupBy(line_id.alias("line_id")).agg(statement.alias("line_text"))
+def write_script(tables: Mapping[Table, DataFrame], folder: str) -> dict[str, int]:
+    """Write each row that a statement can carry, once, to a new folder of text parts. Count the rows per table.
+
+    By the parts' names, statements come in the order of ``tables`` and then by key.
+    """
+    tuples = union_all(
+        rows.where(_fits_a_statement(table)).select(
+            F.lit(turn).alias("turn"),
+            F.shiftright(table.key, _STATEMENT_KEY_BITS).alias("block"),
+            F.struct(F.col(table.key).alias("key"), _tuple(table).alias("text")).alias("tuple"),
+        )
+        for turn, (table, rows) in enumerate(tables.items())
+    )
+    statements = tuples.groupBy("turn", "block").agg(F.sort_array(F.collect_set("tuple"))["text"].alias("tuples"))
+    names = [table.name for table in tables]
+    sizes = {name: total(F.when(F.col("turn") == turn, F.size("tuples"))) for turn, name in enumerate(names)}
+    statements, counts = materialize_measured(statements, **sizes)
+    text = F.format_string("INSERT INTO %s VALUES (%s);", F.lit(names)[F.col("turn")], F.array_join("tuples", "),("))
+    statements.orderBy("turn", "block").select(text).write.text(folder)
+    return counts
+
+
+def unscripted(rows: DataFrame, table: Table) -> DataFrame:
+    """What ``write_script`` leaves out: whole rows, and the key and optional values of rows that are ``in_script``."""
+    in_script = F.col("in_script")
+    has_optional = F.expr(" OR ".join(["false", *(f"{column} IS NOT NULL" for column in table.optional)]))
+    return (
+        rows.withColumn("in_script", _fits_a_statement(table))
+        .where(~in_script | has_optional)
+        .withColumns({column: F.when(~in_script, F.col(column)) for column in table.required[1:]})
+        .distinct()
+    )
 
 
 def parse(lines: DataFrame) -> DataFrame:
@@ -79,11 +107,24 @@ def rows_of(parsed: DataFrame, table: Table) -> DataFrame:
     return parsed.where(f"table_name = '{table}' AND outcome = 'ok'").select(f"{table}.*").to(table.schema)
 
 
-def _literal(column: str, kind: DataType) -> Column:
-    text = F.col(column).cast("string")
-    if kind in (TEXT, TIME):
-        text = F.concat(F.lit("'"), F.regexp_replace(text, r"['\\]", "$0$0"), F.lit("'"))
-    return F.coalesce(text, F.lit("NULL"))
+def _fits_a_statement(table: Table) -> Column:
+    """A statement fills one line, is loaded without nulls, and has times in whole seconds."""
+    fits = ~any_null(table.required)
+    for column in table.required:
+        if table.columns[column] == TEXT:
+            fits &= ~F.col(column).contains("\n") & ~F.col(column).contains("\r")
+        elif table.columns[column] == TIME:
+            fits &= F.col(column).cast("string").rlike(_TIME)
+    return fits
+
+
+def _tuple(table: Table) -> Column:
+    def literal(column: str) -> Column:
+        text = F.col(column).cast("string")
+        quoted = F.concat(F.lit("'"), F.regexp_replace(text, r"['\\]", "$0$0"), F.lit("'"))
+        return quoted if table.columns[column] in (TEXT, TIME) else text
+
+    return F.concat_ws(",", *map(literal, table.required))
 
 
 def _matches(text: str, pattern: str) -> Column:

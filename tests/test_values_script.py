@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 from decimal import Decimal
 from itertools import groupby
+from pathlib import Path
 
 from poolbuy import Database, Store
 from poolbuy.plans import loading
@@ -202,16 +203,24 @@ def test_a_script_file_is_numbered_by_line_across_its_splits(spark, configure, t
     )
 
 
-def test_a_dump_loads_back_to_the_same_rows(spark, messy, tmp_path, target):
-    script = loading.dump_values_script(spark, messy, str(tmp_path / "dump"))
-    tables_in_turn = [text.split()[2] for _, text in sorted(rows(script))]
-    assert [name for name, _ in groupby(tables_in_turn)] == [table.name for table in BASE_TABLES]
+def test_a_dump_and_its_side_tables_hold_every_value(spark, configure, messy, tmp_path, target):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    report = {row[0]: row[1:] for row in rows(loading.dump_values_script(spark, messy, str(tmp_path / "dump")))}
+    dump = Store(spark, str(tmp_path / "dump"))
+    script = dump.read("script_report").first().script
+    parts = sorted(Path(script.removeprefix("file:")).glob("part-*"))
+    tables_in_turn = [line.split()[2] for part in parts for line in part.read_text().splitlines()]
+    assert len(parts) > 1 and [name for name, _ in groupby(tables_in_turn)] == [table.name for table in BASE_TABLES]
 
-    outcomes = loading.load_values_script(spark, str(tmp_path / "dump"), target)
+    outcomes = rows(loading.load_values_script(spark, script, target))
+    assert {row[3] for row in outcomes} == {"ok"}
+    assert sorted({(row[0], row[2]) for row in outcomes}) == list(enumerate(tables_in_turn, start=1))
     ledger, store = Ledger(messy), Store(spark, target)
-    assert outcomes.where("tuple_no > 0").count() == sum(map(len, ledger.tables.values()))
     for table in BASE_TABLES:
-        dumped = [[row[column] for column in table.required] for row in ledger.tables[table].values()]
-        # A script is loaded without nulls, and without times that have fractions of a second.
-        loadable = [row for row in dumped if None not in row and not any(getattr(v, "microsecond", 0) for v in row)]
-        assert_same(store.read(table.name).select(*table.required), loadable)
+        loaded, rest = rows(store.read(table.name)), rows(dump.read(f"{table}_unscripted"))
+        omitted = [row[:-1] for row in rest if not row[-1]]
+        required = len(table.required)
+        optional = {row[0]: row[required:-1] for row in rest if row[-1]}
+        completed = [row[:required] + optional.get(row[0], row[required:]) for row in loaded]
+        assert_same(completed + omitted, ledger.tuples(table))
+        assert omitted and report[table.name] == (len(loaded), len(omitted), len(optional))
