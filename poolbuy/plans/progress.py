@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from poolbuy import facts
 from poolbuy.database import Database, Source
 from poolbuy.functions import first_that_applies, is_live, total
+from poolbuy.operators.frames import ids_to_filter_by, rekeyed
 from poolbuy.plans.changes import changed_order_ids, deciding_changes
 from poolbuy.run import Run
 from poolbuy.schema import GROUPBUY, ORDER, ORDER_CHANGE
+from poolbuy.sources.scratch import materialize
+from poolbuy.sources.store import Store
 
 TALLIES = "exported_tallies"
 OLD_TOTALS = "exported_totals"
@@ -35,17 +38,21 @@ def refresh_progress_from_changes(spark: SparkSession, source: Source, target: s
     if not run.is_finished:
         old_totals = baseline.read(OLD_TOTALS)
         moved = run.step(MOVES, partial(moves, run.db, baseline.read(TALLIES), old_totals))
-        stale = _out_of_date(run.store.read(TOTALS), old_totals, moved)
+        stale = _out_of_date(run.store, old_totals, moved)
         run.finish({TOTALS: run.store.stage_upsert(TOTALS, stale, ["groupbuy_id"])})
     return run.read(MOVES)
 
 
 def moves(db: Database, tallies: DataFrame, old_totals: DataFrame) -> DataFrame:
-    """The group buys whose totals the log changes, before and after, and whether they cross their target."""
-    held = tallies.where("member_id IS NOT NULL").selectExpr("groupbuy_id", "member_id", "orders AS held")
+    """The group buys whose totals the log changes, before and after, and whether they cross their target.
+
+    Orders, tallies and totals are cut down to what the log touches where they are read, before any shuffle.
+    """
+    changes, stake = materialize(_tally_changes(db)), ["groupbuy_id", "member_id"]
+    held = tallies.join(ids_to_filter_by(changes, *stake), stake, "left_semi").selectExpr(*stake, "orders AS held")
+    touched_groupbuys = ids_to_filter_by(changes.select("groupbuy_id").distinct(), "groupbuy_id")
     shifts = (
-        _tally_changes(db)
-        .join(held, ["groupbuy_id", "member_id"], "left")
+        changes.join(held, stake, "left")
         .fillna({"held": 0})
         .groupBy("groupbuy_id")
         .agg(
@@ -62,7 +69,7 @@ def moves(db: Database, tallies: DataFrame, old_totals: DataFrame) -> DataFrame:
         otherwise="none",
     )
     return (
-        shifts.join(old_totals, "groupbuy_id")
+        shifts.join(old_totals.join(touched_groupbuys, "groupbuy_id", "left_semi"), "groupbuy_id")
         .selectExpr(
             "groupbuy_id",
             "target_qty",
@@ -95,8 +102,10 @@ def _tally(signed_orders: DataFrame) -> DataFrame:
 
 def _tally_changes(db: Database) -> DataFrame:
     """What the log adds to the tallies: the changed orders' last versions, less their exported ones."""
-    exported = facts.live_orders(db, "groupbuy_id", "member_id", "quantity")
-    taken_out = exported.join(changed_order_ids(db), "order_id", "left_semi").withColumn("sign", F.lit(-1))
+    changed = db[ORDER].join(ids_to_filter_by(changed_order_ids(db), "order_id"), "order_id", "left_semi")
+    narrowed = db.replace(ORDER, rekeyed(changed, "order_id"))
+    exported = facts.live_orders(narrowed, "groupbuy_id", "member_id", "quantity")
+    taken_out = exported.withColumn("sign", F.lit(-1))
     last_versions = deciding_changes(db[ORDER_CHANGE]).where(is_live() & ~F.col("is_deleted"))
     return _tally(taken_out.unionByName(last_versions.selectExpr(*exported.columns, "1 AS sign")))
 
@@ -112,8 +121,10 @@ def _totals(db: Database, tallies: DataFrame) -> DataFrame:
     )
 
 
-def _out_of_date(stored: DataFrame, old_totals: DataFrame, moved: DataFrame) -> DataFrame:
-    """The right totals wherever the stored ones differ, which includes moves that the log has since undone."""
+def _out_of_date(store: Store, old_totals: DataFrame, moved: DataFrame) -> DataFrame:
+    """The right totals wherever the stored ones differ, which can only be where this log or the last one moves them."""
+    doubtful = ids_to_filter_by(moved.union(store.read(MOVES)) if MOVES in store else moved, "groupbuy_id")
+    stored, old_totals = (rows.join(doubtful, "groupbuy_id", "left_semi") for rows in (store.read(TOTALS), old_totals))
     right = old_totals.join(moved, "groupbuy_id", "left").selectExpr(
         "groupbuy_id",
         "target_qty",
