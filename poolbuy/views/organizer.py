@@ -1,4 +1,8 @@
-"""What organizers see: the totals of their group buys and the orders behind them."""
+"""What organizers see: the totals of their group buys and the orders behind them.
+
+These views are read with a filter on ``organizer_id``. That column is therefore part of every grouping, which lets
+Spark move the filter down to the group buys, and drop other organizers' orders before it drops their copies.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,15 @@ from pyspark.sql import functions as F
 
 from poolbuy import facts
 from poolbuy.database import Database
-from poolbuy.functions import order_amount
-from poolbuy.operators.frames import ids_to_filter_by
+from poolbuy.functions import is_live, order_amount, total
+from poolbuy.operators.frames import ids_to_filter_by, rekeyed, union_all
 from poolbuy.schema import GROUPBUY, MEMBER, ORDER, PRODUCT
 
 
 def of_organizer(db: Database, organizer_id: int) -> Database:
     """The database narrowed to one organizer's group buys and their orders.
 
-    Filtering a finished view gives the same rows, but first shuffles every other organizer's orders.
+    Filtering a finished view gives the same rows, but Spark cannot tell beforehand how few are left.
     """
     own = db[GROUPBUY].where(F.col("organizer_id") == organizer_id)
     return facts.only_orders_in(db, ids_to_filter_by(own, "groupbuy_id")).replace(GROUPBUY, own)
@@ -23,20 +27,20 @@ def of_organizer(db: Database, organizer_id: int) -> Database:
 
 def groupbuy_summary(db: Database) -> DataFrame:
     """Every group buy with the number, units and value of its live orders."""
-    totals = (
-        facts.live_orders(db, "groupbuy_id", "quantity", F.expr("status = 'pending' AS is_pending"))
-        .groupBy("groupbuy_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_if("is_pending").alias("pending_count"),
-            F.sum("quantity").alias("ordered_qty"),
-        )
-    )
+    keys, terms = ["organizer_id", "groupbuy_id"], ["product_id", "status", "target_qty", "group_price"]
+    figures = {"order_count": "1", "pending_count": "int(status = 'pending')", "ordered_qty": "quantity"}
+    sums = [total(name).alias(name) for name in figures]
+
+    live = db[ORDER].where(is_live())
+    orders = live.selectExpr("order_id", "groupbuy_id", *(f"{value} AS {name}" for name, value in figures.items()))
+    if not db.has_copies(ORDER):
+        orders = orders.groupBy("groupbuy_id").agg(*sums)
+    totals = _under_organizers(db, orders).groupBy(keys).agg(*sums)
     return (
-        facts.groupbuys(db, "organizer_id", "product_id", "status", "target_qty", "group_price")
+        union_all([facts.groupbuys(db, "organizer_id", *terms), totals])
+        .groupBy(keys)
+        .agg(*(F.max(term).alias(term) for term in terms), *sums)
         .join(db.rows(PRODUCT, "product_name"), "product_id", "left")
-        .join(totals, "groupbuy_id", "left")
-        .fillna({"order_count": 0, "pending_count": 0, "ordered_qty": 0})
         .select(
             "organizer_id",
             "groupbuy_id",
@@ -54,8 +58,7 @@ def groupbuy_summary(db: Database) -> DataFrame:
 def groupbuy_orders(db: Database) -> DataFrame:
     """Every order of a known buyer under its organizer, cancelled orders included."""
     return (
-        db.rows(ORDER, "groupbuy_id", "member_id", "quantity", "status")
-        .join(facts.groupbuys(db, "organizer_id", "group_price"), "groupbuy_id")
+        _under_organizers(db, db[ORDER].select(*ORDER.required), "group_price")
         .join(db.rows(MEMBER, "member_name"), "member_id")
         .select(
             "organizer_id",
@@ -68,3 +71,9 @@ def groupbuy_orders(db: Database) -> DataFrame:
             F.col("status").alias("order_status"),
         )
     )
+
+
+def _under_organizers(db: Database, orders: DataFrame, *terms: str) -> DataFrame:
+    """``orders`` with the organizer and ``terms`` of their group buy, and only then without their copies."""
+    joined = rekeyed(orders.join(facts.groupbuys(db, "organizer_id", *terms), "groupbuy_id"), "groupbuy_id")
+    return joined.distinct() if db.has_copies(ORDER) else joined
