@@ -33,6 +33,10 @@ MARKET_WEIGHT = 0.01
 # Shelves are fetched by page. The first holds this many places, and each later one as many as all before it.
 FIRST_PAGE = 32
 
+# A page gets one copy for this many members who want it. Only so many pages, the most wanted, get more than one.
+MEMBERS_PER_COPY = 2000
+MAX_COPIED_PAGES = 10_000
+
 
 def purchases(db: Database) -> DataFrame:
     """Buyer, product, organizer and time of each live order; only the organizer may be missing."""
@@ -73,19 +77,34 @@ def weigh_tastes(picks: DataFrame) -> DataFrame:
     )
 
 
-def suggest(tastes: DataFrame, shelves: DataFrame, owned: DataFrame, top: int) -> DataFrame:
-    """Each member's ``top`` products by score that are not among those ``owned``; ties go to the lesser id."""
+def candidates(tastes: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """Each member's ``score`` for every place on their shelves that could hold one of their ``top`` new products.
+
+    All members want the market's first page, and each gets a page of rows for it. Adaptive execution sees only
+    the rows that go into a join, so the members of such a page are spread over copies of it here.
+    """
+    page = ["shelf", "page"]
     wanted = tastes.withColumn("depth", F.col("owned") + top).withColumn(
         "page", F.explode(F.sequence(F.lit(0), _page("depth")))
     )
-    candidates = (
-        wanted.join(shelves.withColumn("page", _page("place")), ["shelf", "page"])
+    demand = wanted.groupBy(page).agg(F.ceil(F.count("*") / MEMBERS_PER_COPY).alias("copies"))
+    copied = F.broadcast(demand.where("copies > 1").orderBy(F.desc("copies"), *page).limit(MAX_COPIED_PAGES))
+    copies = F.coalesce("copies", F.lit(1))
+    readers = wanted.join(copied, page, "left").withColumn("copy", F.pmod(F.xxhash64("member_id"), copies))
+    pages = shelves.withColumn("page", _page("place")).join(copied, page, "left")
+    return (
+        readers.join(pages.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))), [*page, "copy"])
         .where("place <= depth")
         .selectExpr("member_id", "product_id", "weight * share AS score")
     )
+
+
+def suggest(tastes: DataFrame, shelves: DataFrame, owned: DataFrame, top: int) -> DataFrame:
+    """Each member's ``top`` products by score that are not among those ``owned``; ties go to the lesser id."""
     best_first = Window.partitionBy("member_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy("member_id", "product_id")
+        candidates(tastes, shelves, top)
+        .groupBy("member_id", "product_id")
         .agg(F.max("score").alias("score"))
         .join(owned, ["member_id", "product_id"], "left_anti")
         .select("member_id", F.row_number().over(best_first).alias("rank_no"), "product_id", "score")
