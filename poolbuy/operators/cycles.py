@@ -3,7 +3,8 @@
 Two baskets and two items that they share form a cycle of four. It is found from its best-connected corner, as
 two paths of two steps that end in the same place and pass only less connected nodes (Chiba and Nishizeki, 1985).
 An entry thus costs the lesser of its two ends' degrees. A few baskets that share millions of items take linear
-work, and so do millions of baskets that share a few items.
+work, and so do millions of baskets that share a few items. Baskets with the same shared items are merged before
+the search, so that many baskets which all hold the same many items take linear work too.
 """
 
 from __future__ import annotations
@@ -21,18 +22,29 @@ def links_by_two_items(entries: DataFrame) -> DataFrame:
     ``entries`` holds distinct, non-null ``basket`` and ``item``, and is read several times. Baskets that hold
     the same two items may be linked to just the least of them. A link may come more than once.
     """
-    paths = _descending_paths(materialize(_with_degrees(entries)))
+    twins = materialize(_twins(entries))
+    distinct = materialize(entries.join(twins, "basket", "left_anti"))
+    paths = _descending_paths(materialize(_with_degrees(distinct, "basket", "item")))
     ends = ["via_basket", "top", "far"]
     cycles = paths.groupBy(*ends).agg(F.count("*").alias("paths"), F.min("middle").alias("anchor")).where("paths > 1")
     between_ends = cycles.where("NOT via_basket").select("top", "far")
     between_middles = paths.where("via_basket").join(rekeyed(cycles, "top"), ends).select("middle", "anchor")
-    return between_ends.union(between_middles).toDF("a", "b").where("a <> b")
+    return between_ends.union(between_middles).union(twins).toDF("a", "b").where("a <> b")
 
 
-def _with_degrees(entries: DataFrame) -> DataFrame:
-    """Add ``basket_degree`` and ``item_degree``. An end that has no other entry is on no cycle, and is left out."""
+def _twins(entries: DataFrame) -> DataFrame:
+    """Each ``basket`` whose two or more shared items are those of a lesser one, with the ``least`` such basket."""
+    digests = (F.bit_xor(F.xxhash64("item", F.lit(seed))).alias(f"digest_{seed}") for seed in (0, 1))
+    contents = _with_degrees(entries, "item").groupBy("basket").agg(F.count("*").alias("items"), *digests)
+    contents, same = contents.where("items > 1"), contents.columns[1:]
+    firsts = contents.groupBy(same).agg(F.min("basket").alias("least"))
+    return contents.join(rekeyed(firsts, *same), same).where("basket > least").select("basket", "least")
+
+
+def _with_degrees(entries: DataFrame, *sides: str) -> DataFrame:
+    """Add ``<side>_degree`` for each side. An end that has no other entry is on no cycle, and is left out."""
     measured = entries
-    for side in ("basket", "item"):
+    for side in sides:
         degrees = entries.groupBy(side).agg(F.count("*").alias(f"{side}_degree")).where(f"{side}_degree > 1")
         measured = measured.join(rekeyed(degrees, side), side)
     return measured

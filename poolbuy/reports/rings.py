@@ -1,12 +1,13 @@
 """Group buys that look further along than they are, because a ring of members orders and does not pay.
 
 One unpaid order is forgetfulness, and non-payers meet by chance in any large group buy. So three things must
-come together: members who hardly ever pay, who leave orders unpaid side by side again and again, and whose
-units matter to the group buy.
+come together: members who hardly ever pay, who leave orders unpaid side by side more often than the sizes of
+those group buys explain, and whose units matter to the group buy.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -26,23 +27,33 @@ from poolbuy.views import admin
 # A non-payer has paid in at most this share of their group buys; a token payment does not clear them.
 MAX_PAID_SHARE = 0.25
 
+# A market is taken to have at least this many possible buyers, however few have ordered so far.
+MIN_MARKET = 1000
 
-def unpaid_stakes(db: Database, as_of: datetime) -> DataFrame:
-    """Each non-payer's ``quantity`` in each group buy where payment is overdue and nothing has been paid."""
+# Meeting in a group buy proves nothing if chance puts this many non-payers there, unless it has so many standard
+# deviations more.
+CROWD_NON_PAYERS = 20
+CROWD_DEVIATIONS = 4
+
+# A ring stands if chance would give fewer than this many like it among all non-payers.
+MAX_CHANCE_RINGS = 0.01
+
+
+def overdue_stakes(db: Database, as_of: datetime) -> DataFrame:
+    """Each member's ``quantity`` in each group buy where payment is due, and if it ``is_unpaid`` by a non-payer."""
     is_due = F.col("ordered_at") <= instant(as_of - timedelta(hours=PAYMENT_TERM_HOURS))
     counted = is_live() & is_due & F.expr("groupbuy_id IS NOT NULL AND member_id IS NOT NULL AND quantity > 0")
-    stakes = materialize(
+    stakes = (
         facts.with_paid_amount(db, db.rows(ORDER, "groupbuy_id", "member_id", "quantity", where=counted))
         .groupBy("groupbuy_id", "member_id")
         .agg(F.sum("quantity").alias("quantity"), F.expr("sum(paid_amount) > 0 AS has_paid"))
     )
-    non_payers = (
-        stakes.groupBy("member_id")
-        .agg(F.expr("avg(int(has_paid)) AS paid_share"))
-        .where(F.col("paid_share") <= MAX_PAID_SHARE)
+    stakes = materialize(stakes)
+    habits = stakes.groupBy("member_id").agg(F.expr("avg(int(has_paid)) AS paid_share"))
+    is_unpaid = ~F.col("has_paid") & (F.col("paid_share") <= MAX_PAID_SHARE)
+    return stakes.join(rekeyed(habits, "member_id"), "member_id").select(
+        "groupbuy_id", "member_id", "quantity", is_unpaid.alias("is_unpaid")
     )
-    unpaid = stakes.where("NOT has_paid").drop("has_paid")
-    return unpaid.join(rekeyed(non_payers, "member_id"), "member_id", "left_semi")
 
 
 def ring_members(stakes: DataFrame) -> DataFrame:
@@ -54,13 +65,49 @@ def ring_members(stakes: DataFrame) -> DataFrame:
     return connected_components(ties, "a", "b").selectExpr("node AS member_id", "component AS ring_id")
 
 
+def rings_beyond_chance(stakes: DataFrame) -> DataFrame:
+    """The ``ring_members`` of ``overdue_stakes`` whose meetings are too unlikely for members who order on their own.
+
+    A member is in a group buy by chance as often as its ``reach``, its share of all buyers. A ring's evidence is
+    the log of how unlikely its turnouts then are, so that a small group buy weighs much and a huge one nothing.
+    It must outweigh the log of the number of ways to pick so many non-payers.
+    """
+    heads = [F.count("*").alias("buyers"), F.count_if("is_unpaid").alias("non_payers")]
+    buyers, non_payers = stakes.groupBy("member_id").agg(F.max("is_unpaid").alias("is_unpaid")).agg(*heads).first()
+    sizes = stakes.groupBy("groupbuy_id").agg(*heads).withColumn("reach", F.col("buyers") / max(buyers, MIN_MARKET))
+    by_chance = F.col("reach") * non_payers
+    is_crowd = (by_chance >= CROWD_NON_PAYERS) & (F.col("non_payers") <= by_chance + CROWD_DEVIATIONS * by_chance**0.5)
+    telling = rekeyed(sizes.where(~is_crowd & (F.col("non_payers") > 1)), "groupbuy_id")
+    unpaid = materialize(stakes.where("is_unpaid").join(telling, "groupbuy_id"))
+    members = materialize(ring_members(unpaid))
+
+    # The Chernoff bound on so many coming, less the freedom to pick any group buy that one of them is in.
+    surprise = F.expr(
+        "came * ln(came / (size * reach)) + coalesce((size - came) * ln(try_divide(1 - came / size, 1 - reach)), 0)"
+        " + ln(least(size * reach, 1))"
+    )
+    ring_sizes = rekeyed(members.groupBy("ring_id").agg(F.count("*").alias("size")), "ring_id")
+    ways_to_pick = F.col("size") * (1 + F.log(non_payers / F.col("size")))
+    proven = (
+        unpaid.join(members, "member_id")
+        .groupBy("ring_id", "groupbuy_id", "reach")
+        .agg(F.count("*").alias("came"))
+        .join(ring_sizes, "ring_id")
+        .where("came > greatest(1, size * reach)")
+        .groupBy("ring_id", "size")
+        .agg(F.sum(surprise).alias("evidence"))
+        .where(F.col("evidence") >= ways_to_pick - math.log(MAX_CHANCE_RINGS))
+    )
+    return members.join(rekeyed(proven, "ring_id"), "ring_id", "left_semi").select(members.columns)
+
+
 def inflated_groupbuys(db: Database, as_of: datetime, min_share: float) -> DataFrame:
     """Each group buy in which non-payers hold unpaid units, with the part of them that rings hold.
 
     It ``is_inflated`` if the rings' units are ``min_share`` of all, or if it would miss its target without them.
     """
-    stakes = materialize(unpaid_stakes(db, as_of))
-    suspect = stakes.groupBy("groupbuy_id").agg(F.sum("quantity").alias("non_payer_qty"))
+    stakes = materialize(overdue_stakes(db, as_of))
+    suspect = stakes.where("is_unpaid").groupBy("groupbuy_id").agg(F.sum("quantity").alias("non_payer_qty"))
     terms = facts.groupbuys(db, "organizer_id", "status", "target_qty")
     return (
         facts.with_ordered_qty(db, terms)
@@ -82,9 +129,10 @@ def _ring_presence(db: Database, stakes: DataFrame) -> DataFrame:
     ``ring_id`` is the ring that holds most. ``dormant_members`` have an account that is not active, or none.
     """
     accounts = admin.active_members(db).selectExpr("member_id", "true AS is_active")
-    members = ring_members(stakes).join(accounts, "member_id", "left")
+    members = rings_beyond_chance(stakes).join(accounts, "member_id", "left")
     return (
-        stakes.join(rekeyed(members, "member_id"), "member_id")
+        stakes.where("is_unpaid")
+        .join(rekeyed(members, "member_id"), "member_id")
         .groupBy("groupbuy_id", "ring_id")
         .agg(F.count("*").alias("members"), F.count("is_active").alias("active"), F.sum("quantity").alias("quantity"))
         .where("members >= 2")

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from poolbuy.definitions import sql
+from poolbuy.operators import cycles
 from poolbuy.operators.frames import literal_rows
 from poolbuy.reports import jobs, rings
 from poolbuy.schema import FULFILLMENT, GROUPBUY, MEMBER, ORDER, PAYMENT, PRODUCT
@@ -253,3 +254,21 @@ def test_a_few_non_payers_in_every_group_buy_form_a_ring_without_pairing_the_gro
     # Pairing up each member's group buys would take fifteen billion rows.
     stakes = spark.range(300_000).selectExpr("id div 3 AS groupbuy_id", "7 + id % 3 AS member_id")
     assert_same(rings.ring_members(stakes), [(7, 7), (8, 7), (9, 7)])
+
+
+def test_a_dense_ring_is_searched_as_one_member(spark, monkeypatch):
+    searched, paths_of = [], cycles._descending_paths
+    monkeypatch.setattr(cycles, "_descending_paths", lambda entries: searched.append(entries) or paths_of(entries))
+    stakes = spark.range(1_000_000).selectExpr("id div 1000 AS groupbuy_id", "id % 1000 AS member_id")
+    assert_same(rings.ring_members(stakes).groupBy("ring_id").count(), [(0, 1000)])
+    assert searched[0].count() <= 1000
+
+
+def test_strangers_who_meet_in_very_large_group_buys_are_no_ring(spark):
+    dice = random.Random(4)
+    stakes = [(key, member, member < 300) for key in range(3) for member in range(3000) if dice.random() < 0.4]
+    stakes += [(key, member, member < 300) for key in range(3, 60) for member in dice.sample(range(3000), 100)]
+    stakes += [(key, member, True) for key in (60, 61, 62) for member in (-1, -2, -3, -4)]
+    stakes += [(key, -1, True) for key in range(3)]
+    frame = literal_rows(spark, stakes, "groupbuy_id long, member_id long, is_unpaid boolean")
+    assert_same(rings.rings_beyond_chance(frame), [(member, -4) for member in (-1, -2, -3, -4)])
