@@ -10,7 +10,7 @@ from poolbuy.database import Database, Source
 from poolbuy.functions import is_live, total
 from poolbuy.schema import ORDER
 from poolbuy.sources.store import Store, Tables
-from poolbuy.streaming.runtime import Pace, first_arrivals, publish_batches, read_stream
+from poolbuy.streaming.runtime import Pace, publish_batches, read_stream, without_nearby_copies
 
 PROGRESS = "live_progress"
 TRENDING = "trending_groupbuys"
@@ -22,10 +22,13 @@ def running_totals(orders: DataFrame) -> DataFrame:
     A stream cannot count distinct values. So each order is split into two sightings, of the order and of its
     buyer in the group buy, and only the first of equal sightings is counted.
     """
-    split = "stack(2, true, order_id, quantity, false, member_id, NULL) AS (is_order, id, quantity)"
-    sightings = orders.where(is_live()).selectExpr("groupbuy_id", split).dropna(subset=["groupbuy_id", "id"])
+    live = orders.where(is_live()).select("order_id", "groupbuy_id", "member_id", "quantity")
+    split = "stack(2, true, order_id, quantity, false, IF(is_new, member_id, NULL), NULL) AS (is_order, id, quantity)"
     return (
-        first_arrivals(sightings, ["groupbuy_id", "is_order", "id"])
+        without_nearby_copies(live, is_new=["groupbuy_id", "member_id"])
+        .selectExpr("groupbuy_id", split)
+        .dropna(subset=["groupbuy_id", "id"])
+        .dropDuplicates(["groupbuy_id", "is_order", "id"])
         .groupBy("groupbuy_id")
         .agg(
             F.expr("count_if(is_order) AS order_count"),
@@ -54,10 +57,12 @@ def stream_groupbuy_progress(
 
 def buyers_per_window(orders: DataFrame) -> DataFrame:
     """Each group buy's distinct buyers in windows of 24 hours that start every six, over a stream."""
-    window_start = F.window("ordered_at", "24 hours", "6 hours")["start"].alias("window_start")
-    sightings = orders.where(is_live()).select(window_start, "groupbuy_id", "member_id").dropna()
+    slot = F.window("ordered_at", "6 hours")["start"].alias("slot")
+    visits = orders.where(is_live()).select(slot, "groupbuy_id", "member_id").dropna()
     return (
-        first_arrivals(sightings, sightings.columns)
+        without_nearby_copies(visits)
+        .select(F.window("slot", "24 hours", "6 hours")["start"].alias("window_start"), "groupbuy_id", "member_id")
+        .dropDuplicates()
         .groupBy("window_start", "groupbuy_id")
         .agg(F.count("*").alias("buyer_count"))
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from poolbuy.database import Database, Source
 from poolbuy.functions import first_that_applies, is_running
-from poolbuy.operators.frames import rekeyed, union_all
+from poolbuy.operators.frames import clustered_by, rekeyed, union_all
 from poolbuy.plans.changes import deciding_changes
 from poolbuy.schema import CREATE_REQUEST, FULFILLMENT, ORDER, ORDER_CHANGE
-from poolbuy.sources.scratch import materialize
+from poolbuy.sources.scratch import materialize_all
 from poolbuy.sources.store import Store, Tables
 from poolbuy.streaming.runtime import NO_BATCH, Pace, cached, publish_batches, read_stream
 from poolbuy.views import admin, member
@@ -33,11 +33,16 @@ def stream_order_intake(
     """
     store, db = Store(spark, target), Database.open(spark, source)
     requests = read_stream(spark, source, CREATE_REQUEST, pace).where(CREATE_ORDER.is_requested())
-    # Worked out once, as it takes two joins of whole tables that every batch would otherwise repeat.
-    windows = materialize(member.offered_groupbuys(db).select("groupbuy_id", "start_at", "end_at"))
+    # Stored once and sorted by id, so that a batch reads only the files that its own ids fall in.
+    known = [
+        db[ORDER].selectExpr("order_id", "true AS is_taken").distinct(),
+        admin.active_members(db).selectExpr("member_id", "true AS may_order"),
+        member.offered_groupbuys(db).select("groupbuy_id", "start_at", "end_at"),
+    ]
+    lookups = materialize_all(*(clustered_by(rows, rows.columns[0]) for rows in known))
 
     def stage(batch: DataFrame) -> Tables:
-        with cached(_with_fault(batch, db, windows)) as checked:
+        with cached(_with_fault(batch, lookups)) as checked:
             outcomes = _with_outcome(checked, store.read(ACCEPTED) if ACCEPTED in store else None)
             return {
                 ACCEPTED: store.stage_append(ACCEPTED, CREATE_ORDER.new_rows(outcomes)),
@@ -49,20 +54,17 @@ def stream_order_intake(
     return union_all(outcomes).groupBy("order_id", "outcome").agg(F.count("*").alias("request_count"))
 
 
-def _with_fault(requests: DataFrame, db: Database, windows: DataFrame) -> DataFrame:
+def _with_fault(requests: DataFrame, lookups: list[DataFrame]) -> DataFrame:
     """Add ``fault``, the first guard that a request fails whatever other requests there are."""
-    # The orders are first cut down to the batch's keys, which for a small batch takes a scan and no shuffle.
-    asked = requests.select("order_id").distinct()
-    taken = db[ORDER].select("order_id").distinct().join(asked, "order_id", "left_semi")
-    buyers = admin.active_members(db).selectExpr("member_id", "true AS may_order")
+    checked, keys = requests, [rows.columns[0] for rows in lookups]
+    ranges = requests.agg(*(F.struct(F.min(key), F.max(key)) for key in keys)).first()
+    for rows, key, (least, greatest) in zip(lookups, keys, ranges):
+        asked = requests.select(key).distinct()
+        found = rows.where(F.col(key).between(least, greatest)).join(asked, key, "left_semi")
+        checked = checked.join(rekeyed(found, key), key, "left")
     is_eligible = F.coalesce(F.col("may_order") & is_running(F.col("requested_at")), F.lit(False))
     faults = CREATE_ORDER.row_faults() | {"duplicate_key": F.col("is_taken"), "parent_not_eligible": ~is_eligible}
-    return (
-        requests.join(rekeyed(taken, "order_id").withColumn("is_taken", F.lit(True)), "order_id", "left")
-        .join(buyers, "member_id", "left")
-        .join(windows, "groupbuy_id", "left")
-        .select(*requests.columns, first_that_applies(faults).alias("fault"))
-    )
+    return checked.select(*requests.columns, first_that_applies(faults).alias("fault"))
 
 
 def _with_outcome(checked: DataFrame, accepted: DataFrame | None) -> DataFrame:

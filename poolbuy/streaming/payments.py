@@ -11,8 +11,8 @@ from poolbuy.database import Source
 from poolbuy.defaults import AS_OF, PAYMENT_TERM_HOURS
 from poolbuy.functions import first_that_applies, instant, is_live, money, total
 from poolbuy.schema import ORDER, PAYMENT
-from poolbuy.sources.store import Store, Tables
-from poolbuy.streaming.runtime import Pace, cached, first_arrivals, publish_batches, read_stream
+from poolbuy.sources.store import Store, Tables, Written
+from poolbuy.streaming.runtime import Pace, cached, publish_batches, read_stream, without_nearby_copies
 
 HOURLY = "hourly_payments"
 QUARANTINE = "hourly_payments_quarantine"
@@ -31,7 +31,8 @@ def stream_hourly_payments(
     store = Store(spark, target)
     is_known = F.coalesce(F.col("status").isin(*PAYMENT.statuses), F.lit(False))
     reason = first_that_applies({"missing_time": F.isnull("paid_at"), "unknown_status": ~is_known})
-    payments = first_arrivals(read_stream(spark, source, PAYMENT, pace), ["payment_id"]).withColumn("reason", reason)
+    arrivals = without_nearby_copies(read_stream(spark, source, PAYMENT, pace))
+    payments = arrivals.dropDuplicates(["payment_id"]).withColumn("reason", reason)
 
     def stage(batch: DataFrame) -> Tables:
         with cached(batch):
@@ -100,12 +101,17 @@ def stream_unpaid_orders(
     orders, payments = (read_stream(spark, source, table, pace) for table in (ORDER, PAYMENT))
     is_due = F.col("due_at") <= instant(as_of)
 
+    def upsert(name: str, verdicts: DataFrame) -> Written:
+        """A timely payment leaves a row only where it has a flag to lift."""
+        changes = verdicts.where("NOT was_timely")
+        if name in store:
+            changes = changes.union(verdicts.where("was_timely").join(store.read(name), "order_id", "left_semi"))
+        return store.stage_upsert(name, changes, ["order_id"], deleted="was_timely")
+
     def stage(updated: DataFrame) -> Tables:
         with cached(updated.withColumn("was_timely", F.expr("(first_paid_at <= due_at) IS TRUE"))) as verdicts:
-            return {
-                name: store.stage_upsert(name, verdicts.where(belongs), ["order_id"], deleted="was_timely")
-                for name, belongs in ((UNPAID, is_due), (NOT_YET_DUE, ~is_due))
-            }
+            belongs = {UNPAID: is_due, NOT_YET_DUE: ~is_due}
+            return {name: upsert(name, verdicts.where(belongs[name])) for name in belongs}
 
     publish_batches(payment_deadlines(orders, payments, term_hours), store, UNPAID, stage, pace, term_hours=term_hours)
     return store.read(UNPAID)

@@ -7,12 +7,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolbuy.database import Source, export_path, places_of
 from poolbuy.operators.frames import literal_rows
 from poolbuy.schema import Table
+from poolbuy.session import is_local
 from poolbuy.sources import files
 from poolbuy.sources.store import Store, Tables
 
@@ -26,6 +30,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Streams of one session start one at a time, as they share its settings.
 _STARTING = threading.Lock()
 
@@ -41,8 +47,8 @@ class Pace:
     it is stopped. Without one it works off the files that are there and returns, and its next run goes on
     from there.
 
-    Every partition of a stream's state costs time in every batch, so by default there is one per core. The
-    first start fixes their number for good; give ``partitions`` if the cluster is not at full size by then.
+    The first start fixes the number of partitions of a stream's state for good. It is ``partitions``, or else the
+    session's ``spark.sql.shuffle.partitions``. Only a local session that sets neither gets one per core.
     """
 
     files_per_batch: int = 256
@@ -60,18 +66,23 @@ def read_stream(spark: SparkSession, source: Source, table: Table, pace: Pace) -
     raise FileNotFoundError(f"No export of {table} is in {source}")
 
 
-def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
-    """The first row of each ``key`` that the stream ever brings. Rows with the same key must be copies.
+def without_nearby_copies(stream: DataFrame, **firsts: list[str]) -> DataFrame:
+    """The stream without the copies that lie in one batch of rows read, to go before its ``dropDuplicates``.
 
-    Unlike a grouping, a stream's ``dropDuplicates`` combines nothing before its shuffle, and would send every
-    copy of a much-repeated row to one task. So copies are first dropped within each batch of rows read.
+    Unlike a grouping, that combines nothing before its shuffle, and would send every copy of a much-repeated row
+    to one task. Each of ``firsts`` adds a flag, set in one of a batch's rows that agree in the given columns.
     """
 
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            numbered = rows.append_column("row", pa.array(np.arange(len(rows))))
+            for flag, columns in firsts.items():
+                least = numbered.group_by(columns, use_threads=False).aggregate([("row", "min")])["row_min"]
+                rows = rows.append_column(flag, pc.is_in(numbered["row"], least))
+            yield from rows.to_batches()
 
-    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(key)
+    return stream.mapInArrow(distinct_rows, stream.withColumns({flag: F.lit(True) for flag in firsts}).schema)
 
 
 def publish_batches(
@@ -129,7 +140,8 @@ def _stream_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
     """Hold the settings for a stream just while it starts, which is when it takes its own copy of them."""
     with _STARTING:
         settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(pace.partitions or spark.sparkContext.defaultParallelism)
+        unless_set = str(spark.sparkContext.defaultParallelism) if is_local(spark) else spark.conf.get(_PARTITIONS)
+        settings[_PARTITIONS] = str(pace.partitions or spark.conf.get(_PARTITIONS, unless_set))
         earlier = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
             spark.conf.set(key, value)

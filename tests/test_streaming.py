@@ -77,6 +77,7 @@ def test_a_timely_payment_that_arrives_late_lifts_the_flag(spark, tmp_path, targ
         return payments.stream_unpaid_orders(spark, export, target).select("order_id", "first_paid_at")
 
     assert_same(flagged(), [(1001, None), (1002, None), (1004, january(8))])
+    assert sum(Store(spark, target).tables[payments.UNPAID].folders.values()) == 3, "the paid order has left a row"
     late = rows_of(PAYMENT, (5, 1001, 270, "paid", january(6)), (6, 1002, 90, "paid", january(6, 0, 1)))
     marketplace.add_file(export, PAYMENT, late)
     assert_same(flagged(), [(1002, january(6, 0, 1)), (1004, january(8))])
@@ -136,6 +137,13 @@ def test_a_stream_has_settings_of_its_own_and_leaves_the_session_as_it_was(spark
     assert "RocksDBStateStoreProvider" in first_batch and '"spark.sql.shuffle.partitions":"3"' in first_batch
 
 
+def test_the_sessions_own_partition_count_reaches_the_checkpoint(spark, configure, handmade, target):
+    configure("spark.sql.shuffle.partitions", 5)
+    orders.stream_latest_fulfillment(spark, handmade, target)
+    first_batch = Path(target, "checkpoints", orders.FULFILLMENT_STATE, "offsets", "0").read_text()
+    assert '"spark.sql.shuffle.partitions":"5"' in first_batch
+
+
 def test_a_stream_without_files_publishes_an_empty_table_and_goes_on_later(spark, tmp_path, target):
     export = tmp_path / "export"
     (export / "gb_payment.parquet").mkdir(parents=True)
