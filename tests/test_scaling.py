@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from poolbuy import Database, Store
 from poolbuy.defaults import AS_OF
-from poolbuy.operators import frames, ordered
-from poolbuy.plans import loading
-from poolbuy.reports import groupbuys, sales, timelines
+from poolbuy.models import recommendations
+from poolbuy.operators import frames, ordered, pagerank
+from poolbuy.plans import flows, integrity, loading, progress
+from poolbuy.reports import groupbuys, payments, sales, supply, timelines
 from poolbuy.reports import jobs as reports
-from poolbuy.schema import CREATE_REQUEST, DELETE_REQUEST, GROUPBUY, MEMBER, ORDER
+from poolbuy.schema import CREATE_REQUEST, DELETE_REQUEST, GROUPBUY, MEMBER, ORDER, PAYMENT
+from poolbuy.sources import scratch
 from poolbuy.sources.scratch import materialize
-from poolbuy.views import admin, organizer
+from poolbuy.streaming.orders import stream_order_intake
+from poolbuy.views import admin, catalog, organizer
 from poolbuy.views import jobs as views
 from poolbuy.writes import rules
 from tests.compare import plan_of
@@ -29,6 +32,36 @@ def scans(frame, table):
     return [line for line in plan_of(frame).splitlines() if "FileScan" in line and f"/{table.name}." in line]
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that jobs write, by folder."""
+    frames_by_folder, write = {}, scratch.write_measured
+
+    def note_and_write(frame, folder, **options):
+        frames_by_folder[folder] = frame
+        return write(frame, folder, **options)
+
+    monkeypatch.setattr(scratch, "write_measured", note_and_write)
+    return frames_by_folder
+
+
+def ways_up(frame, marker):
+    """For each scan whose description holds ``marker``, the operators from there to the top of the plan."""
+    above, ways = {}, []
+    for line in plan_of(frame).splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        above = {level: other for level, other in above.items() if level < depth} | {depth: operator}
+        if operator.startswith("FileScan") and marker in operator:
+            ways.append(list(reversed(above.values())))
+    assert ways
+    return ways
+
+
+def is_cut_down_before_any_shuffle(way):
+    return next(step for step in way if re.match("Exchange|BroadcastHashJoin", step)).startswith("BroadcastHashJoin")
+
+
 def test_filters_reach_the_scans(spark, sample):
     (orders,) = scans(views.v_m_create_pending_order(spark, sample), ORDER)
     assert "EqualTo(status,pending)" in orders
@@ -56,6 +89,58 @@ def test_an_organizers_group_buys_are_broadcast_only_if_few(spark, sample, confi
     assert re.search(f"{join} .* LeftSemi", plan_of(views.v_o_my_groupbuy_orders_by_organizer(spark, sample)))
 
 
+@pytest.mark.parametrize("view", ["v_o_my_groupbuy_summary", "v_o_my_groupbuy_orders"])
+def test_a_filter_on_the_organizer_restricts_the_orders_before_their_copies_are_dropped(spark, sample, view):
+    catalog.register(Database.open(spark, sample), "organizer")
+    result = spark.sql(f"SELECT * FROM {view} WHERE organizer_id = 1")
+    assert all("EqualTo(organizer_id,1)" in scan for scan in scans(result, GROUPBUY))
+    assert all(map(is_cut_down_before_any_shuffle, ways_up(result, "/gb_order.")))
+
+
+def test_a_load_with_quarantine_shuffles_the_notes_once(spark, handmade, configure, written):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    loading.load_with_quarantine(spark, handmade)
+    (way,) = (way for frame in written.values() if "note#" in plan_of(frame) for way in ways_up(frame, "note#"))
+    assert sum(step.startswith("Exchange") for step in way) == 1
+
+
+def test_a_batch_reads_its_requests_once_and_validates_only_the_keys_it_touches(spark, messy, monkeypatch, written):
+    validated = []
+    monkeypatch.setattr(integrity, "require_none", validated.append)
+    flows.apply_write_batch(spark, messy)
+    decisions = [frame for folder, frame in written.items() if re.search("/(create|delete)_", folder)]
+    assert len(decisions) == len(rules.WRITES)
+    assert not any(scans(frame, requests) for frame in decisions for requests in (CREATE_REQUEST, DELETE_REQUEST))
+    assert all(map(is_cut_down_before_any_shuffle, ways_up(validated[0], "/gb_")))
+    assert len(scans(validated[0], PAYMENT)) == len(scans(validated[0], ORDER)) == 1
+
+
+def test_a_refresh_shuffles_only_what_the_log_touches(spark, messy, configure, written):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    progress.refresh_progress_from_changes(spark, messy)
+    *_, changes, moves, totals = written.values()
+    for frame, marker in ((changes, "/gb_order."), (moves, "/exported_"), (totals, "/exported_")):
+        assert all(map(is_cut_down_before_any_shuffle, ways_up(frame, marker)))
+
+
+def test_a_batch_of_order_requests_reads_only_its_own_range_of_the_stored_keys(spark, messy, written):
+    stream_order_intake(spark, messy)
+    (accepted,) = (frame for folder, frame in written.items() if "/accepted_orders/" in folder)
+    assert not scans(accepted, ORDER) and not scans(accepted, MEMBER)
+    assert all("GreaterThanOrEqual(order_id," in way[0] for way in ways_up(accepted, "is_taken"))
+
+
+def test_the_markets_first_page_is_spread_over_the_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.enabled", False)
+    tastes = spark.range(60_000).selectExpr("id AS member_id", "'market' AS shelf", "1D AS weight", "1 AS owned")
+    shelves = spark.range(40).selectExpr("'market' AS shelf", "id + 1 AS place", "id AS product_id", "1D AS share")
+    found = recommendations.candidates(materialize(tastes), materialize(shelves), top=2)
+    per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3 * 60_000 and max(per_task) < sum(per_task) / 4
+
+
 @pytest.fixture
 def lopsided(spark, sample, configure, monkeypatch):
     """A third of the orders in one group buy, a third of the requests for one order, and nothing broadcast."""
@@ -81,6 +166,7 @@ def no_refusals(db):
     ("build", "hot_key"),
     [
         pytest.param(admin.order_detail, "groupbuy_id", id="order detail"),
+        pytest.param(organizer.groupbuy_orders, "groupbuy_id", id="organizers' orders"),
         pytest.param(sales.order_funnel, "groupbuy_id", id="funnel"),
         pytest.param(timelines.contradictions, "groupbuy_id", id="contradictions"),
         pytest.param(lambda db: groupbuys.daily_progress(db, AS_OF), "groupbuy_id", id="daily progress"),
@@ -96,6 +182,23 @@ def test_spark_can_split_the_join_on_a_hot_key(lopsided, build, hot_key):
     assert re.search(rf"Join\(skew=true\) \[{hot_key}#", plan_of(result))
 
 
+@pytest.mark.parametrize("build", [groupbuys.tipping_orders, supply.stock_allocation, payments.statements])
+def test_spark_can_split_the_join_before_a_running_sum(lopsided, written, build):
+    build(lopsided)
+    joined = next(iter(written.values()))
+    joined.collect()
+    assert re.search(r"Join\(skew=true\) \[groupbuy_id#", plan_of(joined))
+
+
+def test_spark_can_split_a_hop_from_a_node_with_most_links(spark, lopsided):
+    routes = materialize(spark.range(0, 30_000, 1, 4).selectExpr("IF(id % 3 = 0, 1, id) AS source", "id AS target"))
+    state = materialize(spark.range(30_000).selectExpr("id AS node", "1D AS score"))
+    for _ in range(2):
+        state = pagerank._hop(state, routes.selectExpr("*", "1 / (1 + target) AS share"), {}, "score", "score")
+    state.collect()
+    assert len(re.findall(r"Join\(skew=true\) \[source#", plan_of(state))) == 2
+
+
 def test_a_window_spreads_one_huge_group_whose_times_all_tie(spark, configure):
     configure(ordered.SLICE_ROWS_SETTING, 200)
     configure("spark.sql.shuffle.partitions", 16)
