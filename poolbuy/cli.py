@@ -15,7 +15,21 @@ from poolbuy.database import Database
 from poolbuy.defaults import AS_OF
 from poolbuy.models import cancellation, delivery, recommendations, segments, success
 from poolbuy.operators.frames import literal_rows
-from poolbuy.plans import changes, flows, history, integrity, loading, progress, purge, roles, settlement, setup
+from poolbuy.plans import (
+    archive,
+    changes,
+    erasure,
+    flows,
+    history,
+    integrity,
+    loading,
+    period,
+    progress,
+    purge,
+    roles,
+    settlement,
+    setup,
+)
 from poolbuy.reports import jobs as reports
 from poolbuy.session import start_session
 from poolbuy.sources.store import Store
@@ -31,7 +45,7 @@ _SOURCE_HELP = "an export or a store; if repeated, each table comes from the fir
 
 _MODULES = (
     *(setup, loading, integrity, views, roles),
-    *(writes, flows, changes, progress, history, settlement, purge),
+    *(writes, flows, changes, progress, history, settlement, period, purge, archive, erasure),
     *(reports, groupbuys, orders, payments),
     *(success, cancellation, delivery, recommendations, segments),
 )
@@ -104,7 +118,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     if isinstance(default, Pace):
         _add_option(command, "files_per_batch", default.files_per_batch)
         command.add_argument("--interval", help='keep running, with a batch at this interval, such as "1 minute"')
-        command.add_argument("--partitions", type=int, help="of the stream's state; default: one per core")
+        command.add_argument("--partitions", type=int, help="of the stream's state; default: the session's")
         return
     convert = {datetime: datetime.fromisoformat, type(None): str}.get(type(default), type(default))
     parsing = {"action": argparse.BooleanOptionalAction} if convert is bool else {"type": convert}

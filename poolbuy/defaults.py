@@ -17,3 +17,9 @@ PAYMENT_TERM_HOURS = 48
 # Models learn from what happened before these dates and are assessed on what came later.
 PREDICTION_CUTOFF = datetime(2023, 11, 1)
 RECOMMENDATION_CUTOFF = datetime(2023, 10, 1)
+
+# The end of the period that the change log covers.
+PERIOD_END = datetime(2024, 1, 29)
+
+# Group buys that finished before this are moved to the archive.
+ARCHIVE_CUTOFF = datetime(2023, 11, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from poolbuy.database import Database, Source
 from poolbuy.defaults import AS_OF
 from poolbuy.operators.frames import clustered_by
-from poolbuy.reports import estimates, groupbuys, network, payments, rings, sales, supply, timelines
+from poolbuy.reports import estimates, groupbuys, names, network, payments, rings, sales, supply, timelines
 from poolbuy.sources.store import Store
 
 
@@ -111,6 +111,11 @@ def flag_inflated_groupbuys(
     return rings.inflated_groupbuys(Database.open(spark, source), as_of, min_share)
 
 
+def match_requested_names(spark: SparkSession, source: Source) -> DataFrame:
+    """Warn of requested suppliers and products whose name is within two edits of an existing one."""
+    return names.lookalike_requests(Database.open(spark, source))
+
+
 def approx_supplier_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many members buy from each supplier, per month and to date."""
     return estimates.supplier_buyers(Database.open(spark, source))
