@@ -96,7 +96,7 @@ class _PrefixCounter:
         )
 
     def check_model(self) -> None:
-        """Raise ``ValueError`` for a model that rewrites texts, merges across words or has characters that it cannot spell."""
+        """Raise ``ValueError`` for a model that rewrites texts, merges across words or cannot spell all characters."""
         probe = f"\ufb01  A\n{_BARRIER} "
         is_verbatim = self._library.normalize(probe) == f" {probe}".replace(" ", SPACE_SIGN)
         if not is_verbatim or self._library.unk_id() in self._library.encode(probe):

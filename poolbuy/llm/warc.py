@@ -18,10 +18,8 @@ from datetime import datetime
 from itertools import chain, count, groupby
 from operator import itemgetter
 from typing import Any, BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from poolbuy.operators.frames import rekeyed
 from poolbuy.sources import files
+from poolbuy.sources.arrow_files import locate
 from poolbuy.sources.scratch import materialize
 
 CHUNK_BYTES = 2**16
@@ -109,7 +108,7 @@ def write_archives(records: DataFrame, chunks: DataFrame, folder: str) -> DataFr
         rows = (row for some in slices for row in some.to_pylist())
         if first := next(rows, None):
             name, written = f"part-{TaskContext.get().partitionId():06d}.warc.gz", 0
-            system, place = _locate(folder)
+            system, place = locate(folder)
             draft = posixpath.join(place, f".{uuid.uuid4().hex}.draft")
             with system.open_output_stream(draft, buffer_size=_BATCH_BYTES) as stream:
                 for _, record in groupby(chain([first], rows), itemgetter("record_id")):
@@ -136,7 +135,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, place = _locate(path)
+            system, place = locate(path)
             with io.BufferedReader(system.open_input_stream(place), CHUNK_BYTES) as stream:
                 for chunk in _chunks_in(stream, chunk_bytes):
                     rows.append({"path": path, **chunk})
@@ -201,14 +200,6 @@ def _base32(sha1_hex: Column) -> Column:
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path, and the path within it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _record_parts(rows: Iterator[dict[str, Any]]) -> Iterator[bytes]:
     """One record's bytes, from the rows of its chunks."""
     first = next(rows)
