@@ -29,6 +29,9 @@ TARGET_RECALL = 0.98
 SAMPLE_VECTORS = 256
 TILE_SIDE = 1024
 
+# Vectors that would need more probes per table than this get fewer and larger buckets instead.
+MAX_PROBES = 128
+
 # In fewer dimensions, signs and Hadamard transforms give too few different rotations.
 _MIN_WIDTH = 32
 _BLOCK_VALUES = 2**20
@@ -98,10 +101,10 @@ def fit(
 
     row_of = {vec_id: row for row, vec_id in enumerate(sample["vec_id"].to_pylist())}
     askers = [row_of[query_id] for query_id in truth["query_id"].to_pylist()]
-    homes = hashing.nearest_buckets(_matrix(truth["embedding"].combine_chunks(), width), 1)
-    for tried in (2**bit for bit in range(hashing.bits + 1)):
-        probed = hashing.nearest_buckets(_matrix(sample["embedding"].combine_chunks(), width), tried)
-        hits = np.array([(probed[asker] == home).any(axis=0) for asker, home in zip(askers, homes)])
+    asked, wanted = (_matrix(rows["embedding"].combine_chunks(), width) for rows in (sample, truth))
+    for bits in range(hashing.bits, 0, -1):
+        hashing = replace(hashing, bits=bits)
+        hits = (hashing.nearest_buckets(asked, MAX_PROBES)[askers] == hashing.nearest_buckets(wanted, 1)).any(axis=1)
         recalls = np.maximum.accumulate(hits, axis=1).mean(axis=0)
         if recalls[-1] >= target_recall:
             probes = int(np.argmax(recalls >= target_recall)) + 1
@@ -113,23 +116,22 @@ def search(queries: DataFrame, vectors: DataFrame, k: int, hashing: Hashing, til
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     A vector with the query's own id is no candidate. Ties go to the smaller id, and repeated rows count once. A
-    query that finds fewer than ``k`` probes more buckets, until it has them or has seen all vectors.
+    query that finds fewer than ``k`` tries again with larger buckets, until it has them or has seen all vectors.
     """
-    queries = _usable(queries)
-    indexed = _in_buckets(_usable(vectors), hashing, 1)
+    queries, vectors, found = _usable(queries), _usable(vectors), None
     rerank = partial(_nearest, k=k, width=hashing.width)
-    found, probes = None, hashing.probes
     while True:
-        probing = _in_buckets(queries, hashing, probes)
+        probing, indexed = _in_buckets(queries, hashing, hashing.probes), _in_buckets(vectors, hashing, 1)
         scored = compare_in_buckets(probing, indexed, "vec_id", tile_side, rerank, _SCORED)
         found = materialize(_ranked(scored if found is None else scored.unionByName(found.drop("rank")), k))
-        if probes >= 2**hashing.bits:
+        if hashing.probes == 2**hashing.bits:
             break
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
         queries, left = materialize_measured(queries.join(served, "vec_id", "left_anti"), count=F.count("*"))
         if not left["count"]:
             break
-        probes = min(8 * probes, 2**hashing.bits)
+        bits = max(hashing.bits - 3, 0)
+        hashing = replace(hashing, bits=bits, probes=min(hashing.probes, 2**bits))
     return found.select("query_id", "rank", "vec_id", "score")
 
 

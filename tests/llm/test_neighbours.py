@@ -57,6 +57,14 @@ def test_recall_with_two_rotations_per_table_and_a_crowded_bucket(spark, tmp_pat
     assert [vec_id for vec_id, _ in found[0]] == [3, 6, 9, 12, 15]
 
 
+def test_buckets_grow_where_the_recall_would_take_too_many_probes(spark, sample, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_PROBES", 2)
+    vectors = spark.read.parquet(f"{sample}/embeddings.parquet")
+    hashing = neighbours.fit(vectors, 5)
+    found = by_query(neighbours.search(vectors.where("vec_id % 50 = 0"), vectors, 5, hashing))
+    assert hashing.probes <= 2 and 1 < hashing.bits < 7 and recall_against_brute_force(found, sample) >= 0.9
+
+
 def test_a_few_odd_vectors_all_come_back_in_order(spark, tmp_path):
     usable = [(0, [1.0, 0.0]), (7, [1e300, 1e300]), *[(3, [1e-300, 1e-300])] * 6, (4, [-2.0]), (50, [0.0, 0.0, 5.0])]
     folder = write_vectors(tmp_path, [*usable, *UNUSABLE, (None, [1.0, 0.0])], pa.float64())
