@@ -56,7 +56,7 @@ def take(docs: DataFrame, wanted: DataFrame, also_by: Sequence[str] = ()) -> Dat
     """
     key, place = unused_name(docs, "document"), unused_name(docs, "place")
     keyed = docs.withColumn(key, F.struct(doc_id(), text_hash(), *also_by))
-    details = F.to_json(F.struct(*docs.drop("text")))
+    details = F.to_json(F.struct(docs.drop("text")["*"]))
     first = F.row_number().over(Window.partitionBy(key).orderBy(details))
     once = keyed.withColumn(place, first).where(F.col(place) == 1)
 

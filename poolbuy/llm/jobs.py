@@ -148,3 +148,20 @@ def scan_secrets(spark: SparkSession, folder: str, target: str | None = None) ->
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        score_documents,
+        archive_pages,
+        group_near_duplicates,
+        remove_repeated_passages,
+        mix_sources,
+        count_tokens,
+        pack_documents,
+        find_neighbours,
+        judge_quality,
+        scan_secrets,
+    )
+}

@@ -119,7 +119,7 @@ def _seeds(anchors: DataFrame, slice_seeds: int) -> DataFrame:
     counted = anchors.groupBy("anchor").agg(is_shared, F.ceil(F.count("*") / slice_seeds).alias("slices"))
     seeds = anchors.join(rekeyed(counted.where("is_shared"), "anchor"), "anchor")
     seed = F.struct("position", "before", "after", "slices")
-    return seeds.groupBy(_DOCUMENT).agg(F.collect_list(seed).alias("seeds"))
+    return seeds.groupBy(_DOCUMENT).agg(F.collect_set(seed).alias("seeds"))
 
 
 def _with_flanks(seeds: DataFrame, texts: DataFrame, anchor_words: int) -> DataFrame:
