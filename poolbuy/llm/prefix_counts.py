@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import lru_cache
 
 import ahocorasick
@@ -103,6 +104,10 @@ class _PrefixCounter:
             raise ValueError("The model must have byte fallback, add a leading space and normalize nothing.")
         if any(map(spans_segments, self._pieces.keys())):
             raise ValueError("The model's pieces must not reach across words.")
+        # Only a unigram model can offer a second best encoding.
+        with suppress(RuntimeError):
+            self._library.nbest_encode(probe, nbest_size=2)
+            raise ValueError("The model must be of the BPE type.")
 
     def steps_of_all(self, segments: list[str]) -> list[bytes]:
         return [self._steps(segment.replace(SPACE_SIGN, " ")) for segment in segments]
