@@ -170,7 +170,7 @@ class Database:
         def check_files(table: Table) -> None:
             exported = self.paths(table) if self.store_of(table) is None else []
             for path in exported:
-                for schema in arrow_files.parquet_schemas(self.spark, path):
+                for schema in arrow_files.parquet_schemas(self.spark, path, list(table.columns)):
                     table.check(schema)
 
         in_parallel(self.spark, check_files, tables)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -32,8 +32,8 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def parquet_schemas(spark: SparkSession, path: str) -> list[StructType]:
-    """Each distinct schema among the Parquet files at a qualified ``path``, read from all footers by the executors.
+def parquet_schemas(spark: SparkSession, path: str, columns: Sequence[str]) -> list[StructType]:
+    """Each distinct way that the Parquet files at a qualified ``path`` have ``columns``. Executors read all footers.
 
     Where Arrow cannot reach the files, this is the one schema that Spark merges from them, in which a column
     that only some files lack goes unnoticed.
@@ -44,11 +44,11 @@ def parquet_schemas(spark: SparkSession, path: str) -> list[StructType]:
         log.warning("Arrow cannot open %s, so its files are checked together and not one by one.", path)
         return [_merged_schema(spark, path)]
     if files.FileSystem(spark, path).is_file(path):
-        return [_schema_of(path)]
+        return [_schema_of(path, columns)]
 
     def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"schema": [_schema_of(file).json() for file in batch["path"].to_pylist()]})
+            yield pa.record_batch({"schema": [_schema_of(file, columns).json() for file in batch["path"].to_pylist()]})
 
     listed = files.listing(spark, path)
     partition_columns = listed.drop("path", "length", "modificationTime").schema.fields
@@ -56,9 +56,10 @@ def parquet_schemas(spark: SparkSession, path: str) -> list[StructType]:
     return [StructType([*StructType.fromJson(json.loads(schema)), *partition_columns]) for (schema,) in found]
 
 
-def _schema_of(file: str) -> StructType:
+def _schema_of(file: str, columns: Sequence[str]) -> StructType:
     system, place = locate(file)
-    return from_arrow_schema(pq.read_schema(place, filesystem=system), prefer_timestamp_ntz=True)
+    fields = [field for field in pq.read_schema(place, filesystem=system) if field.name in columns]
+    return from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
 
 
 def _merged_schema(spark: SparkSession, path: str) -> StructType:
