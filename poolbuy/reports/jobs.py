@@ -111,6 +111,11 @@ def flag_inflated_groupbuys(
     return rings.inflated_groupbuys(Database.open(spark, source), as_of, min_share)
 
 
+def find_link_order_rings(spark: SparkSession, source: Source) -> DataFrame:
+    """List the members who order together through shared links, more than chance explains, and do not pay."""
+    return rings.link_order_rings(Database.open(spark, source))
+
+
 def match_requested_names(spark: SparkSession, source: Source) -> DataFrame:
     """Warn of requested suppliers and products whose name is within two edits of an existing one."""
     return names.lookalike_requests(Database.open(spark, source))

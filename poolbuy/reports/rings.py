@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolbuy import facts
@@ -20,7 +20,7 @@ from poolbuy.functions import instant, is_live
 from poolbuy.operators.components import connected_components
 from poolbuy.operators.cycles import links_by_two_items
 from poolbuy.operators.frames import rekeyed
-from poolbuy.schema import ORDER
+from poolbuy.schema import LINK_ORDER, ORDER
 from poolbuy.sources.scratch import materialize
 from poolbuy.views import admin
 
@@ -40,15 +40,16 @@ MAX_CHANCE_RINGS = 0.01
 
 
 def overdue_stakes(db: Database, as_of: datetime) -> DataFrame:
-    """Each member's ``quantity`` in each group buy where payment is due, and if it ``is_unpaid`` by a non-payer."""
+    """The ``stakes_in`` the orders whose payment is due."""
     is_due = F.col("ordered_at") <= instant(as_of - timedelta(hours=PAYMENT_TERM_HOURS))
-    counted = is_live() & is_due & F.expr("groupbuy_id IS NOT NULL AND member_id IS NOT NULL AND quantity > 0")
-    stakes = (
-        facts.with_paid_amount(db, db.rows(ORDER, "groupbuy_id", "member_id", "quantity", where=counted))
-        .groupBy("groupbuy_id", "member_id")
-        .agg(F.sum("quantity").alias("quantity"), F.expr("sum(paid_amount) > 0 AS has_paid"))
-    )
-    stakes = materialize(stakes)
+    orders = db.rows(ORDER, "groupbuy_id", "member_id", "quantity", where=_holds_units() & is_due)
+    return stakes_in(facts.with_paid_amount(db, orders))
+
+
+def stakes_in(orders: DataFrame) -> DataFrame:
+    """Each member's ``quantity`` in each group buy, and whether it ``is_unpaid`` by a non-payer."""
+    figures = [F.sum("quantity").alias("quantity"), F.expr("sum(paid_amount) > 0 AS has_paid")]
+    stakes = materialize(orders.groupBy("groupbuy_id", "member_id").agg(*figures))
     habits = stakes.groupBy("member_id").agg(F.expr("avg(int(has_paid)) AS paid_share"))
     is_unpaid = ~F.col("has_paid") & (F.col("paid_share") <= MAX_PAID_SHARE)
     return stakes.join(rekeyed(habits, "member_id"), "member_id").select(
@@ -66,7 +67,7 @@ def ring_members(stakes: DataFrame) -> DataFrame:
 
 
 def rings_beyond_chance(stakes: DataFrame) -> DataFrame:
-    """The ``ring_members`` of ``overdue_stakes`` whose meetings are too unlikely for members who order on their own.
+    """The ``ring_members`` among ``stakes`` whose meetings are too unlikely for members who order on their own.
 
     A member is in a group buy by chance as often as its ``reach``, its share of all buyers. A ring's evidence is
     the log of how unlikely its turnouts then are, so that a small group buy weighs much and a huge one nothing.
@@ -123,6 +124,23 @@ def inflated_groupbuys(db: Database, as_of: datetime, min_share: float) -> DataF
     )
 
 
+def link_order_rings(db: Database) -> DataFrame:
+    """Each ring member among the buyers through shared links, with the group buys and units they left unpaid.
+
+    An order whose ``paid_amount`` is not known counts neither way.
+    """
+    counted = _holds_units() & F.isnotnull("paid_amount")
+    orders = db.rows(LINK_ORDER, "groupbuy_id", "member_id", "quantity", "paid_amount", where=counted)
+    stakes = materialize(stakes_in(orders))
+    unpaid = stakes.where("is_unpaid").groupBy("member_id")
+    totals = unpaid.agg(F.count("*").alias("unpaid_groupbuys"), F.sum("quantity").alias("unpaid_qty"))
+    return rings_beyond_chance(stakes).join(totals, "member_id")
+
+
+def _holds_units() -> Column:
+    return is_live() & F.expr("groupbuy_id IS NOT NULL AND member_id IS NOT NULL AND quantity > 0")
+
+
 def _ring_presence(db: Database, stakes: DataFrame) -> DataFrame:
     """Per group buy, the members and units of the rings that have at least two members in it.
 

@@ -172,4 +172,19 @@ DELETE_REQUEST = Table(
 
 SCRIPT_LINE = Table("gb_script_line", {"line_id": ID, "line_text": TEXT})
 
-ALL_TABLES = (*BASE_TABLES, ORDER_CHANGE, CREATE_REQUEST, DELETE_REQUEST, SCRIPT_LINE)
+# Orders placed through a group buy's shared link, and paid at checkout if at all. No other table reflects them.
+LINK_ORDER = Table(
+    "gb_link_order",
+    {
+        "link_order_id": ID,
+        "groupbuy_id": ID,
+        "member_id": ID,
+        "quantity": QUANTITY,
+        "status": TEXT,
+        "ordered_at": TIME,
+        "paid_amount": PRICE,
+    },
+    redelivered=True,
+)
+
+ALL_TABLES = (*BASE_TABLES, ORDER_CHANGE, CREATE_REQUEST, DELETE_REQUEST, SCRIPT_LINE, LINK_ORDER)

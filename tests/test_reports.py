@@ -8,7 +8,7 @@ from poolbuy.definitions import sql
 from poolbuy.operators import cycles
 from poolbuy.operators.frames import literal_rows
 from poolbuy.reports import jobs, rings
-from poolbuy.schema import FULFILLMENT, GROUPBUY, MEMBER, ORDER, PAYMENT, PRODUCT
+from poolbuy.schema import FULFILLMENT, GROUPBUY, LINK_ORDER, MEMBER, ORDER, PAYMENT, PRODUCT
 from tests import marketplace
 from tests.compare import assert_matches_sql, assert_same, query, rows
 from tests.graphs import exact_pagerank
@@ -272,3 +272,19 @@ def test_strangers_who_meet_in_very_large_group_buys_are_no_ring(spark):
     stakes += [(key, -1, True) for key in range(3)]
     frame = literal_rows(spark, stakes, "groupbuy_id long, member_id long, is_unpaid boolean")
     assert_same(rings.rings_beyond_chance(frame), [(member, -4) for member in (-1, -2, -3, -4)])
+
+
+def test_of_the_groups_that_order_through_links_only_those_that_never_pay_are_rings(spark, tmp_path):
+    # The buyers are made up. The last group's membership shifts from one group buy to the next.
+    dice, paid_by_group = random.Random(2), {1000: 0, 2000: 5, 3000: None}
+    stakes = [(key, member, 5 * (member % 4)) for member in range(900) for key in (0, dice.randrange(1, 300))]
+    for first, paid in paid_by_group.items():
+        stakes += [(key, first + member, paid) for key in dice.sample(range(1, 300), 4) for member in range(4)]
+    stakes += [(300 + turn, 4000 + (turn + member) % 8, 0) for turn in range(8) for member in range(4)]
+    orders = [(key, *stake[:2], 3, "pending", january(2), stake[2]) for key, stake in enumerate(stakes)]
+
+    export = marketplace.write_export(tmp_path, {LINK_ORDER: rows_of(LINK_ORDER, *orders, *orders[-9:])})
+    assert_same(
+        jobs.find_link_order_rings(spark, export),
+        [(first + member, first, 4, 12) for first, size in ((1000, 4), (4000, 8)) for member in range(size)],
+    )
