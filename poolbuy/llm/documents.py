@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolbuy.sources.scratch import materialize_measured
+
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The most keys or spans that are sent to every executor: some hundred megabytes as a hash table.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 
 def text() -> Column:
     """The ``text`` column, in which null stands for the empty text."""
@@ -43,10 +48,16 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") ->
     return joined.drop(key_name), value_name
 
 
+def broadcast_if_few(facts: DataFrame, entries: Column) -> DataFrame:
+    """``facts``, computed once, and broadcast if the aggregate ``entries`` is small, so that no text is shuffled."""
+    facts, measured = materialize_measured(facts, entries=F.zeroifnull(entries))
+    return F.broadcast(facts) if measured["entries"] <= MAX_BROADCAST_ENTRIES else facts
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` but for the rows whose ``doc_id`` and ``text_hash`` are in ``unwanted``."""
-    keys = unwanted.select(F.struct("doc_id", "text_hash"), F.lit(True))
-    return attach(docs, F.struct(doc_id(), text_hash()), keys, "left_anti")[0]
+    keys = unwanted.select(F.struct("doc_id", "text_hash").alias("document"), F.lit(True).alias("is_unwanted"))
+    return attach(docs, F.struct(doc_id(), text_hash()), broadcast_if_few(keys, F.count("*")), "left_anti")[0]
 
 
 def take(docs: DataFrame, wanted: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -173,8 +173,7 @@ def judge(
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> DataFrame:
     """The whole rows of ``docs`` that ``judge`` keeps."""
-    rejected = judge(docs, rules, min_quality=min_quality).where("NOT kept").select("doc_id", "text_hash")
-    return documents.without(docs, materialize(rejected))
+    return documents.without(docs, judge(docs, rules, min_quality=min_quality).where("NOT kept"))
 
 
 def _accuracies(texts: Mapping[tuple[int, ...], float], truth: int, rules: int) -> tuple[float, ...]:
