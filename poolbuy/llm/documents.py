@@ -61,16 +61,17 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def take(docs: DataFrame, wanted: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """Each document as many times as the ``copies`` of its rows in ``wanted`` add up to.
+    """Each document as many times as the ``copies`` of its rows in ``wanted`` add up to, in one shuffle of the texts.
 
     Rows that agree in ``doc_id``, text and the columns ``also_by`` are one document, and one stands for all.
     """
+    # A struct would be cast for the join, which could then not share the window's shuffle.
     key, place = unused_name(docs, "document"), unused_name(docs, "place")
-    keyed = docs.withColumn(key, F.struct(doc_id(), text_hash(), *also_by))
+    keyed = docs.withColumn(key, F.to_json(F.struct(doc_id(), text_hash(), *also_by)))
     details = F.to_json(F.struct(docs.drop("text")["*"]))
     first = F.row_number().over(Window.partitionBy(key).orderBy(details))
     once = keyed.withColumn(place, first).where(F.col(place) == 1)
 
-    counts = wanted.groupBy(F.struct("doc_id", "text_hash", *also_by)).agg(F.sum("copies").alias("copies"))
+    counts = wanted.groupBy(F.to_json(F.struct("doc_id", "text_hash", *also_by))).agg(F.sum("copies").alias("copies"))
     joined, copies = attach(once, F.col(key), counts.where("copies > 0"), "inner")
     return joined.withColumn(place, F.explode(F.sequence(F.lit(1), copies))).drop(key, place, copies)
