@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2**20
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks, each with one whole text and at most ``BLOCK_BYTES`` of further ones."""
+def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks, each with one whole text and at most ``block_bytes`` of further ones."""
     for batch in batches:
         if len(batch):
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
             for start, stop in pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(start, stop - start)
         # A worker outlives its tasks, and Arrow would keep all that any of them has needed.

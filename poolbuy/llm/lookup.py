@@ -12,15 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolbuy.llm import documents
-from poolbuy.llm.blocks import in_blocks, offsets_of
+from poolbuy.llm.blocks import in_blocks
 from poolbuy.llm.scratch import materialize_and_free
 
-# A task adds up its counts whenever it has this many new ones, and passes them on if as many remain.
-_TALLY_ROWS = 600_000
+# Blocks are smaller where a task also holds the common keys.
+_LOOKUP_BLOCK_BYTES = 2**18
 
 # Longer keys are always joined, so that a bound on the number of common keys also bounds their bytes.
 _MAX_COMMON_KEY_BYTES = 32
@@ -37,29 +38,8 @@ class Keys:
 
 def count_keys(docs: DataFrame, keys: Keys, learn_from: Column) -> DataFrame:
     """Each ``key`` with its ``uses`` in all of ``docs``, and its count ``n`` in those where ``learn_from`` holds."""
-
-    def add_up(counts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("n", "sum"), ("uses", "sum")])
-        return sums.select(["key", "n_sum", "uses_sum"]).rename_columns(["key", "n", "uses"])
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, fresh = [], 0
-        for block in in_blocks(batches):
-            lists = keys.of_texts(block["text"])
-            coded = lists.values.dictionary_encode()
-            codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-            is_learnt = np.repeat(block["learn"].to_numpy(zero_copy_only=False), lists.value_lengths())
-            learnt = np.bincount(codes[is_learnt], minlength=distinct)
-            counts.append(pa.table({"key": coded.dictionary, "n": learnt, "uses": np.bincount(codes)}))
-            if (fresh := fresh + distinct) >= _TALLY_ROWS:
-                counts, fresh = [add_up(counts)], 0
-                if len(counts[0]) >= _TALLY_ROWS:
-                    yield from counts.pop().to_batches()
-        if counts:
-            yield from add_up(counts).to_batches()
-
     texts = docs.select(documents.text(), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    partial = texts.mapInArrow(tally, f"key {keys.type}, n long, uses long")
+    partial = texts.mapInArrow(lambda batches: _tally(batches, keys), f"key {keys.type}, n long, uses long")
     return partial.groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
@@ -75,11 +55,11 @@ def sum_weights(docs: DataFrame, keys: Keys, table: DataFrame) -> DataFrame:
         index = pd.Index(common.value["key"].to_numpy())
         # A key that is not found has place -1, and so gets the zero at the end.
         values = {name: np.append(common.value[name].to_numpy(), 0.0) for name in weights}
-        for block in in_blocks(batches):
+        for block in in_blocks(batches, _LOOKUP_BLOCK_BYTES):
             lists = keys.of_texts(block["text"])
-            coded, offsets = lists.values.dictionary_encode(), lists.offsets.to_numpy()
-            places = index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices]
-            rare = pa.ListArray.from_arrays(offsets_of(places < 0)[offsets], lists.values.filter(places < 0))
+            places, offsets = _places_in(index, lists.values), lists.offsets.to_numpy()
+            missed = np.flatnonzero(places < 0)
+            rare = pa.ListArray.from_arrays(np.searchsorted(missed, offsets), lists.values.take(missed))
             sums = {name: np.add.reduceat(values[name][places], offsets[:-1]) for name in weights}
             names = {name: block[name] for name in ("doc_id", "text_hash")}
             yield pa.record_batch({**names, "n_keys": np.diff(offsets), "rare": rare, **sums})
@@ -98,6 +78,32 @@ def sum_weights(docs: DataFrame, keys: Keys, table: DataFrame) -> DataFrame:
     return partial.join(rest, "row", "left").select("doc_id", "text_hash", "n_keys", *totals)
 
 
+def _tally(batches: Iterable[pa.RecordBatch], keys: Keys) -> Iterator[pa.RecordBatch]:
+    """The counts of each block. Spark adds up those of a task before the shuffle, in memory that it can spill."""
+    for block in in_blocks(batches):
+        for is_learnt in (True, False):
+            if len(texts := block["text"].filter(pc.equal(block["learn"], is_learnt))):
+                distinct, uses = _count_values(keys.of_texts(texts).values)
+                yield pa.record_batch({"key": distinct, "n": uses * is_learnt, "uses": uses})
+
+
+def _count_values(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values and their counts. Numbers are sorted faster than they are hashed."""
+    if pa.types.is_integer(values.type):
+        distinct, counts = np.unique(values.to_numpy(), return_counts=True)
+        return pa.array(distinct), counts
+    distinct, counts = values.value_counts().flatten()
+    return distinct, counts.to_numpy()
+
+
+def _places_in(index: pd.Index, values: pa.Array) -> np.ndarray:
+    """Each value's place, or -1. Of strings, only the distinct ones become Python objects."""
+    if pa.types.is_integer(values.type):
+        return index.get_indexer(values.to_numpy())
+    coded = values.dictionary_encode()
+    return index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices]
+
+
 def _most_used(table: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows, chosen by a histogram of their uses so that no task has to rank them all."""
     is_short = F.octet_length(F.col("key").cast("string")) <= _MAX_COMMON_KEY_BYTES
