@@ -16,12 +16,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from poolbuy.llm.blocks import bytes_of, offsets_of, ranges, split_words
 from poolbuy.llm.lookup import Keys, count_keys, sum_weights
 from poolbuy.llm.scratch import materialize_and_free
+from poolbuy.operators.frames import union_all
 
 ORDER = 5
 MAX_ORDER = 6
@@ -88,18 +89,28 @@ def _trie_level(counts: DataFrame, depth: int) -> DataFrame:
     """Add what it takes to code with the ``counts`` of the contexts of ``depth`` bytes.
 
     That is each context's ``total`` count and number of distinct ``symbols``, and for a byte that it has not seen,
-    the score ``after_escape``. No context has over 256 bytes or longer contexts, so no group or join key is large.
+    the score ``after_escape``. One shuffle brings each shorter context, the ``parent``, together with its longer
+    ones. No context has over 256 bytes or longer contexts, so no group is large.
     """
-    context, is_seen = Window.partitionBy(F.shiftright("key", 8)), F.col("n") > 0
-    totals = {"total": F.sum("n").over(context), "symbols": F.count_if(is_seen).over(context)}
+    is_seen = F.col("n") > 0
+
+    def totals(context: WindowSpec) -> dict[str, Column]:
+        return {"total": F.sum("n").over(context), "symbols": F.count_if(is_seen).over(context)}
+
     if depth == 0:
-        return counts.withColumns(totals).withColumn("after_escape", -F.log10(ALPHABET - F.col("symbols")))
+        root = counts.withColumns(totals(Window.partitionBy(F.shiftright("key", 8))))
+        return root.withColumn("after_escape", -F.log10(ALPHABET - F.col("symbols")))
 
     linked = counts.withColumn("suffix", F.col("key").bitwiseAND(ALPHABET**depth - 1))
     shorter = linked.groupBy(F.col("suffix").alias("key")).agg(F.count_if(is_seen).alias("n"))
     shorter = _trie_level(shorter, depth - 1).select(
         F.col("key").alias("suffix"), F.struct("n", "total", "symbols", "after_escape").alias("shorter")
     )
+    families = union_all([linked, shorter]).withColumn("parent", F.shiftright("suffix", 8)).repartition("parent")
+    of_suffix = F.first("shorter", ignorenulls=True).over(Window.partitionBy("parent", "suffix"))
+    level = families.withColumn("shorter", of_suffix).where("key IS NOT NULL").withColumn("node", F.expr("key >> 8"))
+
+    context = Window.partitionBy("parent", "node")
     excluded = F.sum(F.when(is_seen, F.col("shorter.n")).otherwise(0)).over(context)
     after_escape = _code(
         F.col("shorter.n"),
@@ -107,8 +118,8 @@ def _trie_level(counts: DataFrame, depth: int) -> DataFrame:
         F.col("shorter.symbols") - F.col("symbols"),
         F.col("shorter.after_escape"),
     )
-    level = linked.join(shorter, "suffix").withColumns({**totals, "excluded": excluded})
-    return level.select(*counts.columns, *totals, F.when(~is_seen, after_escape).alias("after_escape"))
+    level = level.withColumns({**totals(context), "excluded": excluded})
+    return level.select(*counts.columns, "total", "symbols", F.when(~is_seen, after_escape).alias("after_escape"))
 
 
 def _code(n: Column, total: Column, symbols: Column, after_escape: Column) -> Column:

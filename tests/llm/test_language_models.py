@@ -3,10 +3,12 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from poolbuy.llm import jobs, ppm, unigram
+from poolbuy.llm import jobs, lookup, ppm, unigram
+from tests.compare import plan_of
 from tests.llm.corpus import frame_of, lower_words_of, prose, read_documents
 
 END = 0xFF
@@ -88,6 +90,24 @@ def test_joined_words_score_like_those_sent_to_the_tasks(spark):
     assert [tuple(row) for row in few] == [pytest.approx(tuple(row)) for row in all_]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+@pytest.mark.parametrize("keys", [ppm._keys(2, 0), lookup.Keys(unigram._tokens, "string", 0)], ids=["bytes", "words"])
+def test_a_task_counts_alike_however_its_rows_are_batched(keys, batch_rows):
+    texts = ["", "漢字 漢字", *(prose(seed % 9, 60) for seed in range(22))]
+    rows = pa.table({"text": texts, "learn": [place % 5 > 0 for place in range(len(texts))]})
+    n, uses = Counter(), Counter()
+    for row in pa.Table.from_batches(lookup._tally(rows.to_batches(batch_rows), keys)).to_pylist():
+        n[row["key"]] += row["n"]
+        uses[row["key"]] += row["uses"]
+    for found, counted in ((uses, rows), (n, rows.filter(rows["learn"]))):
+        assert found == Counter(keys.of_texts(counted["text"].combine_chunks()).values.to_pylist())
+
+
+def test_a_level_of_the_trie_meets_the_shorter_one_in_one_shuffle(spark):
+    plan = plan_of(ppm._log_probabilities(spark.range(9).selectExpr("id AS key", "id AS n", "id AS uses"), 3))
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning(parent#") == 3
+
+
 def test_with_nothing_learnt_a_symbol_takes_eight_bits(spark):
     [row] = ppm.score(frame_of(spark, [(1, " Two  words ")]), order=1).collect()
     assert (row.n_symbols, row.code_bits) == (10, pytest.approx(80))
