@@ -2,7 +2,8 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. A word is a run of characters other than space,
 tab, line feed, vertical tab, form feed and carriage return. Every operator reads only the columns that it names,
-so other columns may have any name, and gives an empty result for an empty table.
+so other columns may have any name, and gives an empty result for an empty table. Spark lets a string hold bytes
+that are not UTF-8, as crawled text often does. Operators read these as U+FFFD, and archives keep them as they are.
 """
 
 import sys

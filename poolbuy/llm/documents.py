@@ -16,8 +16,8 @@ MAX_BROADCAST_ENTRIES = 1_000_000
 
 
 def text() -> Column:
-    """The ``text`` column, in which null stands for the empty text."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text`` column, in which null stands for the empty text, and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def words(of: Column) -> Column:

@@ -94,7 +94,8 @@ def redact(docs: DataFrame, scanned: DataFrame, placeholder: str = PLACEHOLDER)
     findings = rekeyed(scanned, "blob_id").select("blob_id", F.inline("findings")).distinct()
     merged = documents.broadcast_if_few(merge_spans(findings, "blob_id"), F.sum(F.size("spans")))
     joined, spans = documents.attach(docs, blob_id(), merged)
-    parts = F.transform(between_spans(F.split("text", ""), F.col(spans)), lambda part: F.concat_ws("", part))
+    characters = F.split(documents.text(), "")
+    parts = F.transform(between_spans(characters, F.col(spans)), lambda part: F.concat_ws("", part))
     redacted = F.when(F.isnull(spans), F.col("text")).otherwise(F.concat_ws(placeholder, parts))
     return joined.withColumn("text", redacted).drop(spans)
 

@@ -67,7 +67,7 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int
     headers = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Date": F.lit(f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}"),
-        "WARC-Target-URI": F.coalesce("url", F.lit("about:blank")),
+        "WARC-Target-URI": F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank")),
         "WARC-Page-ID": F.col("page_id").cast("string"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("digest"))),
         "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
