@@ -112,17 +112,33 @@ def fit(
     raise ValueError("The recall cannot exceed 1.")
 
 
+def build_index(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    """Each vector with its ``buckets``, one per table. Stored, it serves any number of calls to ``search_index``.
+
+    A row depends only on its vector, so the index of new vectors can be appended to it.
+    """
+    return _with_buckets(_usable(vectors), hashing, 1)
+
+
 def search(queries: DataFrame, vectors: DataFrame, k: int, hashing: Hashing, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Index ``vectors`` for one call of ``search_index``."""
+    return search_index(queries, materialize(build_index(vectors, hashing)), k, hashing, tile_side)
+
+
+def search_index(
+    queries: DataFrame, index: DataFrame, k: int, hashing: Hashing, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     A vector with the query's own id is no candidate. Ties go to the smaller id, and repeated rows count once. A
     query that finds fewer than ``k`` tries again with larger buckets, until it has them or has seen all vectors.
+    ``hashing`` must be the one that ``index`` was built with, but for its number of probes.
     """
-    queries, vectors, found = _usable(queries), _usable(vectors), None
+    queries, found = _usable(queries), None
     rerank = partial(_nearest, k=k, width=hashing.width)
     while True:
-        probing, indexed = _in_buckets(queries, hashing, hashing.probes), _in_buckets(vectors, hashing, 1)
-        scored = compare_in_buckets(probing, indexed, "vec_id", tile_side, rerank, _SCORED)
+        probing = materialize(_with_buckets(queries, hashing, hashing.probes))
+        scored = compare_in_buckets(_per_bucket(probing), _per_bucket(index), "vec_id", tile_side, rerank, _SCORED)
         found = materialize(_ranked(scored if found is None else scored.unionByName(found.drop("rank")), k))
         if hashing.probes == 2**hashing.bits:
             break
@@ -132,6 +148,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int, hashing: Hashing, til
             break
         bits = max(hashing.bits - 3, 0)
         hashing = replace(hashing, bits=bits, probes=min(hashing.probes, 2**bits))
+        index = materialize(build_index(index, hashing))
     return found.select("query_id", "rank", "vec_id", "score")
 
 
@@ -143,16 +160,22 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _in_buckets(vectors: DataFrame, hashing: Hashing, count: int) -> DataFrame:
-    """Each vector once for each of its ``count`` nearest buckets in each table."""
-    copies = hashing.tables * count
+def _with_buckets(vectors: DataFrame, hashing: Hashing, count: int) -> DataFrame:
+    """Add each vector's ``buckets``: the ``count`` nearest of each table."""
+    per_vector = hashing.tables * count
 
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _slices(batches, max(_BLOCK_VALUES // (copies * hashing.width), 1)):
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _slices(batches, max(_BLOCK_VALUES // (per_vector * hashing.width), 1)):
             buckets = hashing.nearest_buckets(_matrix(block["embedding"], hashing.width), count).ravel()
-            yield block.take(np.repeat(np.arange(len(block)), copies)).append_column("bucket", pa.array(buckets))
+            offsets = per_vector * np.arange(len(block) + 1)
+            yield block.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
+
+    embedding_type = dict(vectors.dtypes)["embedding"]
+    return vectors.mapInArrow(hashed, f"vec_id long, embedding {embedding_type}, buckets array<long>")
+
 
-    return vectors.mapInArrow(spread, f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, bucket long")
+def _per_bucket(hashed: DataFrame) -> DataFrame:
+    return hashed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
 
 
 def _true_neighbours(sample: pa.Table, vectors: DataFrame, k: int, width: int) -> DataFrame:

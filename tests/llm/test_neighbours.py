@@ -65,6 +65,19 @@ def test_buckets_grow_where_the_recall_would_take_too_many_probes(spark, sample,
     assert hashing.probes <= 2 and 1 < hashing.bits < 7 and recall_against_brute_force(found, sample) >= 0.9
 
 
+def test_a_stored_index_can_grow_and_still_gives_every_query_its_neighbours(spark, tmp_path):
+    folder = write_vectors(tmp_path, list(enumerate(np.random.RandomState(2).normal(size=(120, 16)).tolist())))
+    vectors, hashing = spark.read.parquet(f"{folder}/embeddings.parquet"), neighbours.Hashing(32, bits=6, tables=2)
+    for part in ("vec_id < 70", "vec_id >= 70"):
+        neighbours.build_index(vectors.where(part), hashing).write.parquet(f"{folder}/index", mode="append")
+    index, queries = spark.read.parquet(f"{folder}/index"), vectors.where("vec_id < 9")
+
+    found = by_query(neighbours.search_index(queries, index, 8, hashing))
+    assert index.where("size(buckets) = 2").count() == 120
+    assert [len(answers) for answers in found.values()] == [8] * 9
+    assert found == by_query(neighbours.search(queries, vectors, 8, hashing))
+
+
 def test_a_few_odd_vectors_all_come_back_in_order(spark, tmp_path):
     usable = [(0, [1.0, 0.0]), (7, [1e300, 1e300]), *[(3, [1e-300, 1e-300])] * 6, (4, [-2.0]), (50, [0.0, 0.0, 5.0])]
     folder = write_vectors(tmp_path, [*usable, *UNUSABLE, (None, [1.0, 0.0])], pa.float64())
