@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType
 
-from poolbuy.database import Database, Source
+from poolbuy.database import Source
 from poolbuy.defaults import ARCHIVE_CUTOFF
 from poolbuy.functions import instant, month_of
+from poolbuy.operators.children import distinct_with_parent, tasks_for
 from poolbuy.operators.frames import clustered_by, union_all
 from poolbuy.plans import integrity
 from poolbuy.run import Run
-from poolbuy.schema import FULFILLMENT, GROUPBUY, ORDER, PAYMENT, Table
+from poolbuy.schema import FULFILLMENT, GROUPBUY, ID, ORDER, PAYMENT, Table
+from poolbuy.session import in_parallel
 from poolbuy.sources.store import Written
 
 TABLES = (GROUPBUY, ORDER, PAYMENT, FULFILLMENT)
@@ -32,36 +36,78 @@ def archive_finished_groupbuys(
     """
     run = Run("archive_finished_groupbuys", spark, source, target, TABLES, cutoff)
     if not run.is_finished:
-        moves, tables = run.step(MOVES, partial(finished_rows, run.db, cutoff)), {}
-        for table in TABLES:
-            going = moves.where(F.col("table_name") == table.name).selectExpr(f"row_id AS {table.key}", "archive_month")
-            tables[table.name] = run.db.without(table, going).rows(table)
-            moved = run.db.rows(table).join(going, table.key)
-            tables[f"{table}_moved"] = clustered_by(moved, "archive_month", table.key)
-        run.steps(tables)
-        integrity.require_none(union_all(_unaccounted_rows(run, table) for table in TABLES))
+        _split_groupbuys(run, cutoff)
+        _split_children(run, GROUPBUY)
+        _split_children(run, ORDER)
+        run.steps({MOVES: partial(_moves, run)})
+        in_parallel(spark, partial(_require_every_row_once, run), TABLES)
         run.finish({f"{table}_archive": partial(_grown_archive, run, table) for table in TABLES})
     return run.read(MOVES)
 
 
-def finished_rows(db: Database, cutoff: datetime) -> DataFrame:
-    """``table_name`` and ``row_id`` of each row to archive, with its ``groupbuy_id`` and ``archive_month``."""
+def _split_groupbuys(run: Run, cutoff: datetime) -> None:
+    """Write the group buys that stay, and the finished ones with their ``archive_month``."""
     is_finished = F.col("status").isin("closed", "cancelled") & (F.col("end_at") < instant(cutoff))
-    found = {GROUPBUY: db.rows(GROUPBUY, month_of("end_at").alias("archive_month"), where=is_finished)}
-    for table, parent in ((ORDER, GROUPBUY), (PAYMENT, ORDER), (FULFILLMENT, ORDER)):
-        found[table] = db.rows(table, parent.key).join(found[parent], parent.key)
+    dated = run.db.rows(GROUPBUY).withColumn("archive_month", F.when(is_finished, month_of("end_at")))
+    moved = clustered_by(dated.where("archive_month IS NOT NULL"), "archive_month", GROUPBUY.key)
+    run.steps({GROUPBUY.name: dated.where("archive_month IS NULL").drop("archive_month"), f"{GROUPBUY}_moved": moved})
+
+
+def _split_children(run: Run, parent: Table) -> None:
+    """Write, in one pass over each child table of ``parent``, the rows that stay and those that follow a moved row."""
+    going = _moved(run, parent).select(*dict.fromkeys([parent.key, "groupbuy_id", "archive_month"]))
+
+    def split(table: Table) -> dict[str, Written]:
+        dated = distinct_with_parent(run.db[table], table.key, going, parent.key)
+        in_order = dated.sortWithinPartitions(F.isnotnull("archive_month"), "archive_month", table.key)
+        kept, moved = run.store.stage_apart(table.name, in_order, "archive_month", by_value=True)
+        return {table.name: _showing(kept, table), f"{table}_moved": _showing(moved, table, archive_month=DateType())}
+
+    unwritten = [child for child, _ in parent.children if child.name not in run.written]
+    for parts in in_parallel(run.db.spark, split, unwritten).values():
+        run.steps(parts)
+
+
+def _showing(written: Written, table: Table, **more: DataType) -> Written:
+    """The same files, of which readers see the columns of ``table`` and ``more``."""
+    return replace(written, schema=replace(table, columns={**table.columns, **more}).schema.json())
+
+
+def _moved(run: Run, table: Table) -> DataFrame:
+    """This run's moved rows with their ``groupbuy_id``, which their files hold also where the table does not."""
+    return run.store.read(_showing(run.written[f"{table}_moved"], table, groupbuy_id=ID, archive_month=DateType()))
+
+
+def _moves(run: Run) -> DataFrame:
+    """``table_name`` and ``row_id`` of each moved row, with its ``groupbuy_id`` and ``archive_month``."""
+    origin = ("groupbuy_id", "archive_month")
     return union_all(
-        rows.selectExpr(f"'{table}' AS table_name", f"{table.key} AS row_id", "groupbuy_id", "archive_month")
-        for table, rows in found.items()
+        _moved(run, table).selectExpr(f"'{table}' AS table_name", f"{table.key} AS row_id", *origin) for table in TABLES
     )
 
 
+def _require_every_row_once(run: Run, table: Table) -> None:
+    """Raise ``IntegrityError`` unless the kept and the moved rows together are the distinct rows of the input.
+
+    A lost, doubled or changed row shows in the number or the exact sum of the rows' digests, for which nothing that
+    was written is shuffled. Where these differ, the rows are compared key by key.
+    """
+    totals = ("count(*)", "sum(CAST(digest AS decimal(20, 0)))")
+    expected = run.db[table].select(_digest(table)).repartition(tasks_for(run.db[table]), "digest").distinct()
+    written = union_all(run.read(name).select(_digest(table)) for name in (table.name, f"{table}_moved"))
+    if expected.selectExpr(*totals).first() != written.selectExpr(*totals).first():
+        integrity.require_none(_unaccounted_rows(run, table))
+
+
+def _digest(table: Table) -> Column:
+    return F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("digest")
+
+
 def _unaccounted_rows(run: Run, table: Table) -> DataFrame:
     """Counts, by their keys and digests, the rows that are not in the input and exactly once in what was written."""
-    digest = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("digest")
     sides = ((run.db[table], True), (run.read(table.name), False), (run.read(f"{table}_moved"), False))
     return (
-        union_all(rows.select(table.key, digest, F.lit(is_input).alias("is_input")) for rows, is_input in sides)
+        union_all(rows.select(table.key, _digest(table), F.lit(is_input).alias("is_input")) for rows, is_input in sides)
         .groupBy(table.key, "digest")
         .agg(F.expr("any(is_input) AND count_if(NOT is_input) = 1 AS is_sound"))
         .selectExpr(f"'{table}' AS table_name", "'unaccounted_row' AS rule", "count_if(NOT is_sound) AS violations")

@@ -115,13 +115,17 @@ class Store:
         log.info("Wrote %d rows for %s", measured["rows"], name)
         return Written(rows.schema.json(), {folder: measured["rows"]})
 
-    def stage_apart(self, name: str, rows: DataFrame, mark: str) -> tuple[Written, Written]:
-        """Stage two tables in one pass: the rows whose column ``mark`` is null, without it, and the others."""
+    def stage_apart(self, name: str, rows: DataFrame, mark: str, by_value: bool = False) -> tuple[Written, Written]:
+        """Stage two tables in one pass: the rows whose column ``mark`` is null, without it, and the others.
+
+        With ``by_value``, each value of ``mark``, which must have few, gets files of its own for a filter to pick.
+        """
         folder, is_marked = files.join("data", name, uuid.uuid4().hex), F.col("_is_marked")
+        splits = {"_is_marked": F.isnotnull(mark)} | ({"_mark": F.col(mark)} if by_value else {})
         counts = scratch.write_measured(
-            rows.withColumn("_is_marked", F.isnotnull(mark)),
+            rows.withColumns(splits),
             files.join(self.root, folder),
-            split_by=["_is_marked"],
+            split_by=list(splits),
             false=F.count_if(~is_marked),
             true=F.count_if(is_marked),
         )
@@ -211,7 +215,7 @@ class Store:
         schema = StructType.fromJson(json.loads(table.schema))
         if not table.folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*self.paths(table))
+        return self.spark.read.schema(schema).parquet(*self.paths(table), recursiveFileLookup=True)
 
     def _resolve(self, table: Written) -> DataFrame:
         """The latest row of each key. Rows of the oldest folder that were never touched skip the grouping."""

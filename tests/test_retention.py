@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from poolbuy import Store
 from poolbuy.defaults import PERIOD_END
@@ -72,6 +74,37 @@ def test_an_archive_that_lacks_rows_is_not_published(spark, handmade, target, mo
     assert Store(spark, target).tables == {}
 
 
+@pytest.mark.parametrize(
+    "damage",
+    [
+        pytest.param(lambda dated, one, two: dated.union(dated.where(one)), id="doubled"),
+        pytest.param(lambda dated, one, two: dated.where(~one).union(dated.where(two)), id="one lost, one doubled"),
+        pytest.param(lambda dated, one, two: dated.withColumn("status", F.when(~one, F.col("status"))), id="changed"),
+    ],
+)
+def test_an_archive_run_that_damages_a_row_is_not_published(spark, handmade, target, monkeypatch, damage):
+    chosen = [F.col("payment_id") == key for (key,) in query(handmade, "SELECT DISTINCT payment_id FROM gb_payment")]
+    join = archive.distinct_with_parent
+
+    def join_and_damage(children, key, *parents):
+        dated = join(children, key, *parents)
+        return damage(dated, *chosen[:2]) if key == "payment_id" else dated
+
+    monkeypatch.setattr(archive, "distinct_with_parent", join_and_damage)
+    with pytest.raises(IntegrityError, match="gb_payment: [12] x unaccounted_row"):
+        archive.archive_finished_groupbuys(spark, handmade, target, PERIOD_END)
+    assert Store(spark, target).tables == {}
+
+
+def test_a_stopped_archive_run_resumes_and_keeps_each_month_in_its_own_files(spark, messy, target):
+    with stop_before_writing(archive.MOVES):
+        archive.archive_finished_groupbuys(spark, messy, target)
+    assert Store(spark, target).tables == {}
+    assert_matches_sql(archive.archive_finished_groupbuys(spark, messy, target), messy, sql("plans", "archive_moves"))
+    files = Store(spark, target).read("gb_order_archive").inputFiles()
+    assert {len(pq.read_table(file)["archive_month"].unique()) for file in files} == {1}
+
+
 def test_erasure_changes_only_the_logged_texts_and_leaves_nothing_to_erase(spark, messy, target):
     log = erasure.erase_member_data(spark, messy, target)
     assert_matches_sql(log, messy, sql("plans", "erased_texts"))

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from poolbuy import Database, Store
 from poolbuy.defaults import AS_OF
 from poolbuy.models import recommendations
-from poolbuy.operators import frames, ordered, pagerank
-from poolbuy.plans import flows, integrity, loading, progress
+from poolbuy.operators import children, frames, ordered, pagerank
+from poolbuy.plans import archive, flows, integrity, loading, progress
 from poolbuy.reports import groupbuys, payments, sales, supply, timelines
 from poolbuy.reports import jobs as reports
-from poolbuy.schema import CREATE_REQUEST, DELETE_REQUEST, GROUPBUY, MEMBER, ORDER, PAYMENT
+from poolbuy.schema import CREATE_REQUEST, DELETE_REQUEST, FULFILLMENT, GROUPBUY, MEMBER, ORDER, PAYMENT
 from poolbuy.sources import scratch
 from poolbuy.sources.scratch import materialize
 from poolbuy.streaming.orders import stream_order_intake
 from poolbuy.views import admin, catalog, organizer
 from poolbuy.views import jobs as views
 from poolbuy.writes import rules
-from tests.compare import plan_of
+from tests.compare import assert_same, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -104,6 +104,27 @@ def test_a_load_with_quarantine_shuffles_the_notes_once(spark, handmade, configu
     assert sum(step.startswith("Exchange") for step in way) == 1
 
 
+def test_archiving_splits_each_large_table_in_one_shuffle(spark, messy, configure, written):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    archive.archive_finished_groupbuys(spark, messy)
+    for table in (ORDER, PAYMENT, FULFILLMENT):
+        (frame,) = (frame for frame in written.values() if scans(frame, table))
+        (way,) = (way for way in ways_up(frame, f"/{table}.") if "status#" in way[0])
+        assert sum(step.startswith("Exchange") for step in way) == 1
+
+
+@pytest.mark.parametrize("crowded", ["1", "NULL"])
+def test_the_children_of_a_crowded_parent_are_spread_over_the_tasks(spark, configure, monkeypatch, crowded):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(children, "TASK_ROWS", 2000)
+    monkeypatch.setattr(children, "LANE_ROWS", 200)
+    items = spark.range(30_000).selectExpr("id % 20000 AS item", f"IF(id % 2 = 0, {crowded}, id % 1000) AS parent")
+    parents = spark.range(500).selectExpr("id AS parent", "-id AS label")
+    joined = children.distinct_with_parent(items, "item", parents, "parent")
+    assert_same(joined, items.distinct().join(parents, "parent", "left").select("item", "parent", "label"))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 20_000 / 5
+
+
 def test_a_batch_reads_its_requests_once_and_validates_only_the_keys_it_touches(spark, messy, monkeypatch, written):
     validated = []
     monkeypatch.setattr(integrity, "require_none", validated.append)
