@@ -48,13 +48,16 @@ def rekeyed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def ids_to_filter_by(rows: DataFrame, *key: str) -> DataFrame:
+def ids_to_filter_by(rows: DataFrame, *key: str, hashed: bool = False) -> DataFrame:
     """The ``key`` columns of ``rows`` for a semi join: counted, and broadcast if there are few enough.
 
     Spark sizes a filtered table like the whole one, and so would shuffle the other side before it found out.
+    If there are more, then with ``hashed`` each task holds only its share of them, and the other side is not sorted.
     """
     ids = rows.select(*key)
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return F.broadcast(ids)
+    return ids.hint("shuffle_hash") if hashed else ids
 
 
 def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:

@@ -44,18 +44,22 @@ def added_violations(
     """Like ``violations``, for the repeats of and the orphans of ``tables``' keys that ``before`` did not have.
 
     They are compared key by key, so that a fault that has gone cannot hide a new one. With ``touched``, rows of
-    ``keys_in``, only these keys are shuffled. Each version of a table is scanned once.
+    ``keys_in``, only these keys are counted, and if they are few no others are shuffled. Each version of a table is
+    scanned once.
     """
     holders = list(dict.fromkeys([*tables, *(child for table in tables for child, _ in table.children)]))
-    scans = []
+    scans, flags = [], []
     for holder in holders:
-        old, new = f"true AS old_{holder}", f"true AS new_{holder}"
+        old, new = f"old_{holder}", f"new_{holder}"
         is_same = before.paths(holder) and before.paths(holder) == after.paths(holder)
-        for db, flags in [(before, [old, new])] if is_same else [(before, [old]), (after, [new])]:
-            scans.append(keys_in(db[holder], holder, tables).selectExpr("*", *flags))
+        for db, versions in [(before, [old, new])] if is_same else [(before, [old]), (after, [new])]:
+            flags += [f"scan = {len(scans)} AS {version}" for version in versions]
+            scans.append(keys_in(db[holder], holder, tables).selectExpr("*", f"{len(scans)} AS scan"))
     mentions = union_all(scans)
     if touched is not None:
-        mentions = rekeyed(mentions.join(ids_to_filter_by(touched, *_KEY_OF), _KEY_OF, "left_semi"), *_KEY_OF)
+        # Spark would repeat a semi join for every scan. An inner join with distinct keys is done once.
+        keys = ids_to_filter_by(rekeyed(touched.select(*_KEY_OF).distinct(), *_KEY_OF), *_KEY_OF, hashed=True)
+        mentions = rekeyed(mentions.join(keys, _KEY_OF), *_KEY_OF)
 
     rules = {}
     for place, table in enumerate(tables):
@@ -64,7 +68,7 @@ def added_violations(
             for child, column in table.children
         }
         rules |= {rule: f"IF(owner = {place}, greatest({count}, 0), 0)" for rule, count in added.items()}
-    return _count_by_key(mentions, rules, _KEY_OF)
+    return _count_by_key(mentions.selectExpr(*_KEY_OF, *flags), rules, _KEY_OF)
 
 
 def keys_in(rows: DataFrame, holder: Table, tables: Sequence[Table]) -> DataFrame:

@@ -136,6 +136,22 @@ def test_a_batch_reads_its_requests_once_and_validates_only_the_keys_it_touches(
     assert len(scans(validated[0], PAYMENT)) == len(scans(validated[0], ORDER)) == 1
 
 
+def test_validating_a_large_batch_joins_its_keys_once_and_sorts_no_table(spark, messy, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
+    before, tables = Database.open(spark, messy), [MEMBER, GROUPBUY]
+    lost, repeated = before[MEMBER].where("member_id % 2 = 0"), before[GROUPBUY].where("groupbuy_id % 2 = 0")
+    after = before.replace(MEMBER, before[MEMBER].where("member_id % 2 != 0"))
+    after = after.replace(GROUPBUY, before[GROUPBUY].union(repeated))
+    touched = integrity.keys_in(lost, MEMBER, tables).union(integrity.keys_in(repeated, GROUPBUY, tables))
+
+    report = integrity.added_violations(before, after, tables, touched.union(touched))
+    assert re.findall(r"\w+Join|Sort ", plan_of(report)) == ["ShuffledHashJoin"]
+    expected = integrity.added_violations(before, after, tables).collect()
+    assert {row.rule for row in expected if row.violations} >= {"duplicate_key", "orphan_member_id"}
+    assert_same(report, expected)
+
+
 def test_a_refresh_shuffles_only_what_the_log_touches(spark, messy, configure, written):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     progress.refresh_progress_from_changes(spark, messy)
