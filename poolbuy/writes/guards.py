@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from poolbuy.database import Database
 from poolbuy.functions import any_null, first_that_applies
-from poolbuy.operators.frames import rekeyed, union_all
+from poolbuy.operators.frames import ids_to_filter_by, rekeyed, union_all
 from poolbuy.schema import CREATE_REQUEST, DELETE_REQUEST, Table
 
 # The rows of a parent table that a new row may point at, at a given moment.
@@ -103,7 +103,8 @@ class Create(Write):
         requests = db[CREATE_REQUEST].where(self.is_requested()).select(*columns)
 
         claims = requests.select(key)
-        holders = db[self.table].select(key).distinct().join(claims.distinct(), key, "left_semi")
+        claimed = ids_to_filter_by(claims.distinct(), key, hashed=True)
+        holders = db[self.table].select(key).join(claimed, key, "left_semi").distinct()
         contested = claims.unionByName(holders).groupBy(key).agg(F.count("*").alias("claims")).where("claims > 1")
         checked = requests.join(rekeyed(contested, key), key, "left")
 

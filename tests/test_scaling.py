@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from poolbuy import Database, Store
 from poolbuy.defaults import AS_OF
+from poolbuy.definitions import sql
 from poolbuy.models import recommendations
 from poolbuy.operators import children, frames, ordered, pagerank
 from poolbuy.plans import archive, flows, integrity, loading, progress
@@ -20,7 +21,7 @@ from poolbuy.streaming.orders import stream_order_intake
 from poolbuy.views import admin, catalog, organizer
 from poolbuy.views import jobs as views
 from poolbuy.writes import rules
-from tests.compare import assert_same, plan_of
+from tests.compare import assert_matches_sql, assert_same, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -152,6 +153,16 @@ def test_validating_a_large_batch_joins_its_keys_once_and_sorts_no_table(spark,
     assert_same(report, expected)
 
 
+@pytest.mark.parametrize(("most_ids", "join"), [(100_000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_taken_keys_are_found_without_holding_the_tables_keys(spark, messy, configure, monkeypatch, most_ids, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", most_ids)
+    outcomes = rules.CREATE_ORDER.decide(Database.open(spark, messy), AS_OF)
+    (way,) = ways_up(outcomes, "/gb_order.")
+    assert next(step for step in way if re.match(r"Sort|HashAggregate|\w+Join", step)).startswith(join)
+    assert_matches_sql(rules.CREATE_ORDER.report(outcomes), messy, sql("writes", "order_create_outcomes"))
+
+
 def test_a_refresh_shuffles_only_what_the_log_touches(spark, messy, configure, written):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     progress.refresh_progress_from_changes(spark, messy)
