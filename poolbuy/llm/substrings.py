Shuffle each seed's data once in remove_repeated_passages

Symptom: Substring dedup (remove_repeated_passages) shuffled 8.14 times its input: 4,148 MB written and as many read for 0.51 GB of documents.
Evidence: Anchors (652 + 426 MB) and left over windows (317 + 257 MB) were each shuffled twice, to be counted and to be joined back, and the overlapping flanks of neighbouring seeds were scattered over all tasks (863 MB).
Fix: Rows are settled in the task that they first meet in. A window counts the anchors, with crowded ones dealt over lanes from a broadcast list of bounded size. The seeds along a passage travel together, and their task matches their left over windows and chains touching spans; only undecided windows of sliced anchors are shuffled again.
Effect: at 0.6 GB of input CPU 962 -> 854 s, shuffle 6.11 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.85 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 344 -> 354 MB; at 6 GB of input CPU 7186 -> 5945 s, shuffle 70.01 -> 45.88 GB, spill 0.89 -> 0.00 GB, read 33.36 -> 31.69 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 0.6 GB of input CPU 539 -> 518 s, shuffle 1.76 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.87 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 178 MB.

@@ -2,10 +2,11 @@
 
 1. Winnowing (Schleimer et al., 2003) gives every window of ``min_words`` an anchor: the few words in it with the
    least hash. Equal windows get the same anchor at the same place, and neighbouring windows mostly share theirs.
-2. Documents are joined on their anchors. Those that are in several documents are the seeds, and only they
+2. Documents meet at their anchors. Those that are in several documents are the seeds, and only they
    fetch the words on either side.
 3. Each seed is extended to the left and to the right against the earliest one of its anchor, word by word. The
-   windows that this match falls short of may still be in another document, and are matched with each other.
+   windows that this match falls short of may still be in another document, and are matched with each other: on
+   the spot, and in a further shuffle only if their anchor's seeds lie in several slices.
 4. Matches of at least ``min_words`` are chained into maximal repeats.
 
 Hashes only choose the seeds. Words are compared as they are, so the result is exact, and no step pairs up the
@@ -35,6 +36,16 @@ ANCHOR_WORDS = 5
 # The seeds of a more frequent anchor are extended in slices of about this size, each against its own earliest.
 SLICE_SEEDS = 256
 
+# A crowded anchor is counted in lanes of about this many slices, and recognized from this many of a lane's rows.
+_LANE_SLICES = 4
+_PROBES_PER_LANE = 8
+
+# In a corpus of any size, at most as many anchors are probed as this many average texts have.
+_PROBED_TEXTS = 4096
+
+# Seeds travel together if their anchors first occur in the same stretch of this many words.
+_STRETCH_WORDS = 128
+
 _DOCUMENT = ["doc_id", "text_hash"]
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,10 +61,12 @@ def find_repeats(
     """
     anchor_words = min(anchor_words, min_words)
     texts = docs.select(documents.doc_id(), documents.text_hash(), documents.text()).where("doc_id IS NOT NULL")
-    seeds = materialize_and_free(_seeds(_anchors(texts, min_words, anchor_words), slice_seeds))
-    matches = materialize_and_free(_extend(_with_flanks(seeds, texts, anchor_words), min_words, anchor_words))
-    repeats = matches.where("is_repeat").select(*_DOCUMENT, "start", "end")
-    return merge_spans(repeats.unionByName(_match_leftovers(matches, min_words)), *_DOCUMENT)
+    anchors = _in_lanes(_anchors(texts, min_words, anchor_words), texts.count(), _LANE_SLICES * slice_seeds)
+    seeds = materialize_and_free(_seeds(anchors, slice_seeds))
+    extended = _extend(_with_flanks(seeds, texts, anchor_words), min_words, anchor_words)
+    matches = materialize_and_free(_match_within_slices(extended, min_words))
+    repeats = matches.where("passage IS NULL").drop("passage")
+    return merge_spans(repeats.unionByName(_match_leftovers(matches)), *_DOCUMENT)
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -113,28 +126,60 @@ def _run_hashes(words: pa.Array, length: int) -> np.ndarray:
     return hashes
 
 
+def _in_lanes(anchors: DataFrame, n_texts: int, lane_rows: int) -> DataFrame:
+    """All ``anchors``, with a ``lane`` in place of the hash. An anchor that ``is_crowded`` has several, any other one.
+
+    Which are crowded is an estimate, on which only the balance of the tasks depends. The probes thin out as the
+    corpus grows, so the list that is broadcast does not grow with it.
+    """
+    stride = max(1, lane_rows // _PROBES_PER_LANE, n_texts // _PROBED_TEXTS)
+    crowded = (
+        anchors.where(F.pmod(F.xxhash64("doc_id", "position"), F.lit(stride)) == 0)
+        .groupBy("anchor")
+        .agg(F.count("*").alias("probes"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+        .where(F.col("is_shared") & (F.col("probes") > _PROBES_PER_LANE))
+        .select("anchor", F.ceil(F.col("probes") * stride / lane_rows).alias("lanes"))
+    )
+    is_crowded = F.isnotnull("lanes")
+    lane = F.when(is_crowded, F.xxhash64("anchor", F.pmod(F.hash("doc_id"), "lanes"))).otherwise(F.col("anchor"))
+    return anchors.join(F.broadcast(crowded), "anchor", "left").select(
+        *_DOCUMENT, is_crowded.alias("is_crowded"), lane.alias("lane"), "position", "before", "after"
+    )
+
+
 def _seeds(anchors: DataFrame, slice_seeds: int) -> DataFrame:
-    """Each document's ``seeds``, which also tell how many ``slices`` their anchor has."""
-    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    counted = anchors.groupBy("anchor").agg(is_shared, F.ceil(F.count("*") / slice_seeds).alias("slices"))
-    seeds = anchors.join(rekeyed(counted.where("is_shared"), "anchor"), "anchor")
-    seed = F.struct("position", "before", "after", "slices")
-    return seeds.groupBy(_DOCUMENT).agg(F.collect_set(seed).alias("seeds"))
+    """Each document's ``seeds`` in order, with their ``slice``. An anchor that ``is_sliced`` may have several.
+
+    A slice is named after the place where its anchor first occurs. So the seeds along a repeated passage go to one
+    task side by side, and the shuffle's compression removes the words that their flanks have in common.
+    """
+    in_order = Window.partitionBy("lane").orderBy("doc_id", "position")
+    in_lane = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = anchors.withColumns(
+        {
+            "earliest": F.min("doc_id").over(in_lane),
+            "latest": F.max("doc_id").over(in_lane),
+            "stretch": F.floor(F.first("position").over(in_lane) / _STRETCH_WORDS),
+            "slices": F.ceil(F.count("*").over(in_lane) / slice_seeds),
+        }
+    )
+    seed = F.struct(
+        "position",
+        "before",
+        "after",
+        F.hash("earliest", "stretch", F.pmod(F.xxhash64("doc_id"), "slices")).alias("slice"),
+        F.expr("is_crowded OR slices > 1").alias("is_sliced"),
+    )
+    shared = counted.where("is_crowded OR earliest < latest")
+    return shared.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_set(seed)).alias("seeds"))
 
 
 def _with_flanks(seeds: DataFrame, texts: DataFrame, anchor_words: int) -> DataFrame:
-    """A row per seed, with the words of its anchor as ``core`` and those on its ``left`` and ``right``."""
-
-    def passage(start: Column, length: Column | int) -> Column:
-        return F.concat_ws(" ", F.slice("words", start + 1, length))
+    """A row per seed, with the words of its anchor and those on either side as ``passage``."""
 
     def flanked(seed: Column) -> Column:
-        return F.struct(
-            *(seed[name].alias(name) for name in ("position", "before", "after", "slices")),
-            passage(seed["position"] - seed["before"], seed["before"]).alias("left"),
-            passage(seed["position"], anchor_words).alias("core"),
-            passage(seed["position"] + anchor_words, seed["after"]).alias("right"),
-        )
+        start, length = seed["position"] - seed["before"], seed["before"] + anchor_words + seed["after"]
+        return seed.withField("passage", F.concat_ws(" ", F.slice("words", start + 1, length)))
 
     seeded = texts.join(seeds, _DOCUMENT).withColumn("words", documents.words(F.col("text")))
     return seeded.select(*_DOCUMENT, F.inline(F.transform("seeds", flanked)))
@@ -146,9 +191,17 @@ def _extend(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     A seed with windows outside its match keeps its words as ``leftover``, which begin at ``leftover_start``. The
     earliest of one slice among several may itself repeat that of another, so all its windows are left over.
     """
-    in_slice = Window.partitionBy("core", F.pmod(F.xxhash64("doc_id"), "slices")).orderBy("doc_id")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    paired = seeds.withColumns({f"first_{name}": F.first(name).over(so_far) for name in ("doc_id", "left", "right")})
+    # Spark would merge partitions by their compressed size, which here says little of a task's memory. There are
+    # twice as many as usual, as a task goes on to sort its left over windows.
+    dealt = seeds.repartition(2 * int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slice")
+    parted = dealt.selectExpr(
+        "* EXCEPT (passage)",
+        "substring_index(passage, ' ', before) AS left",
+        f"substring_index(substring_index(passage, ' ', before + {anchor_words}), ' ', -{anchor_words}) AS core",
+        "substring_index(passage, ' ', -after) AS right",
+    )
+    so_far = Window.partitionBy("slice", "core").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    paired = parted.withColumns({f"first_{name}": F.first(name).over(so_far) for name in ("doc_id", "left", "right")})
 
     def reach(side: str, whole: str) -> Column:
         flanks = [F.split(name, " ") for name in (side, f"first_{side}")]
@@ -157,7 +210,7 @@ def _extend(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         return F.when(F.col(side) == F.col(f"first_{side}"), F.col(whole)).otherwise(agreeing.cast("int"))
 
     position, is_later = F.col("position"), F.col("first_doc_id") < F.col("doc_id")
-    is_compared = is_later | (F.col("slices") == 1)
+    is_compared = is_later | ~F.col("is_sliced")
     matched = paired.withColumns(
         {
             "start": position - F.when(is_compared, reach("left", "before")).otherwise(0),
@@ -168,6 +221,8 @@ def _extend(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     falls_short = length < F.col("before") + anchor_words + F.col("after")
     return matched.select(
         *_DOCUMENT,
+        "slice",
+        "is_sliced",
         "start",
         "end",
         (is_later & (length >= min_words)).alias("is_repeat"),
@@ -176,20 +231,49 @@ def _extend(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     )
 
 
-def _match_leftovers(matches: DataFrame, min_words: int) -> DataFrame:
-    """The left over windows that an earlier document has. The earliest such document has them left over too."""
+def _match_within_slices(matches: DataFrame, min_words: int) -> DataFrame:
+    """The repeats that each slice finds by itself, and with their ``passage`` the windows that it cannot decide on.
+
+    Equal windows have the same anchor, so only those of a sliced anchor can have their like in another slice.
+    """
+    # A seed gives a row for each left over window, and one with a null shift for its match.
+    shifts = F.array_append(F.sequence(F.lit(0), F.array_size("words") - min_words), F.lit(None).cast("int"))
     start = F.col("leftover_start") + F.col("shift")
-    windows = (
-        matches.where("leftover IS NOT NULL")
-        .withColumn("words", F.split("leftover", " "))
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - min_words)))
-        .where((start < F.col("start")) | (start + min_words > F.col("end")))
+    is_outside = (start < F.col("start")) | (start + min_words > F.col("end"))
+    candidates = (
+        matches.withColumn("words", F.split("leftover", " "))
+        .withColumn("shift", F.explode_outer(shifts))
+        .where(F.coalesce(is_outside, "is_repeat"))
         .select(
             *_DOCUMENT,
-            start.alias("start"),
-            F.concat_ws(" ", F.slice("words", F.col("shift") + 1, min_words)).alias("passage"),
+            "slice",
+            "is_sliced",
+            F.coalesce(start, "start").alias("start"),
+            F.coalesce(start + min_words, "end").alias("end"),
+            F.array_join(F.slice("words", F.col("shift") + 1, min_words), " ").alias("passage"),
         )
     )
+    earliest = F.first("doc_id").over(Window.partitionBy("slice", "passage").orderBy(*_DOCUMENT, "start"))
+    chained = _chained(candidates.withColumn("is_earliest", earliest == F.col("doc_id")))
+    undecided = chained.withColumn("passage", F.when(F.col("is_earliest"), F.col("passage")))
+    return undecided.where("passage IS NULL OR is_sliced").select(*_DOCUMENT, "start", "end", "passage")
+
+
+def _chained(spans: DataFrame) -> DataFrame:
+    """One row for each run of touching ``spans`` of a text that agree in slice and passage, and so share their fate.
+
+    No span lies within another, as each window of a text belongs to one seed.
+    """
+    in_order = Window.partitionBy("slice", "passage", *_DOCUMENT).orderBy("start")
+    opening = F.when(F.lag("end", 1, -1).over(in_order) < F.col("start"), F.col("start"))
+    goes_on = F.lead("start").over(in_order) <= F.col("end")
+    marked = spans.withColumns({"opening": opening, "goes_on": goes_on})
+    return marked.withColumn("start", F.max("opening").over(in_order)).where("goes_on IS NOT TRUE")
+
+
+def _match_leftovers(matches: DataFrame) -> DataFrame:
+    """The undecided windows that an earlier document has. In the earliest such document they are undecided too."""
+    windows = matches.where("passage IS NOT NULL")
     holders = windows.groupBy("passage").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     repeats = windows.join(rekeyed(holders.where("earliest < latest"), "passage"), "passage").where("earliest < doc_id")
-    return repeats.select(*_DOCUMENT, "start", (F.col("start") + min_words).alias("end"))
+    return repeats.select(*_DOCUMENT, "start", "end")

@@ -1,11 +1,26 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from poolbuy.llm import jobs, substrings
-from tests.llm.corpus import Document, frame_of, read_documents, rows_of, words_of
+from tests.compare import plan_of
+from tests.llm.corpus import Document, frame_of, prose, read_documents, rows_of, words_of
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The frames that are computed on the way to the repeats: the seeds, and then the matches."""
+    frames, materialize = [], substrings.materialize_and_free
+
+    def note_and_materialize(frame):
+        frames.append(frame)
+        return materialize(frame)
+
+    monkeypatch.setattr(substrings, "materialize_and_free", note_and_materialize)
+    return frames
 
 
 def trimmed_window_by_window(docs, length):
@@ -48,3 +63,56 @@ def test_repeats_are_maximal_and_other_columns_stay(spark):
     assert [(row.doc_id, list(map(tuple, row.spans))) for row in repeats.collect()] == [(3, [(1, 9), (13, 16)])]
     trimmed = substrings.remove_repeats(docs, repeats).where("doc_id = 3")
     assert rows_of(trimmed, "words", "value", "n_words", "kept_text") == {(1, 2, 16, "x y a b z"): 1}
+
+
+def test_anchors_are_shuffled_once_and_windows_of_rare_ones_not_at_all(spark, configure, steps):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    chance = random.Random(1)
+    docs = [Document(number, " ".join(chance.choices("ab", k=40))) for number in range(40)]
+    assert not substrings.find_repeats(frame_of(spark, docs), slice_seeds=9999).isEmpty()
+    seeds, matches = steps
+    assert "SortMergeJoin" not in plan_of(seeds)
+    assert len(re.findall(r"Exchange hashpartitioning\(lane", plan_of(seeds))) == 1
+    assert matches.where("passage IS NOT NULL").isEmpty()
+
+
+def test_the_seeds_along_a_copied_passage_travel_together(spark, steps):
+    text = " ".join(f"word{place}" for place in range(250))
+    substrings.find_repeats(frame_of(spark, [(1, text), (2, f"a new opening {text}")]))
+    original, copy = ([seed.slice for seed in row.seeds] for row in steps[0].orderBy("doc_id").collect())
+    assert len(original) > 25 and len(set(original)) == 2 and set(copy) == set(original)
+
+
+def test_a_phrase_that_texts_repeat_over_and_over_leaves_each_slice_as_one_span(spark, steps):
+    repeats = substrings.find_repeats(frame_of(spark, [(number, "ha " * 300) for number in range(9)]), slice_seeds=50)
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in repeats.collect()} == {
+        number: [(0, 300)] for number in range(1, 9)
+    }
+    matches = steps[1]
+    assert matches.count() == 9 and plan_of(matches).count("Sort [slice") == 2
+
+
+def test_a_crowded_anchor_is_counted_in_lanes_even_if_few_texts_have_it(spark):
+    anchors = spark.range(40_000).selectExpr(
+        "id DIV 100 AS doc_id",
+        "0L AS text_hash",
+        "IF(id DIV 100 % 5 = 0, -1, id) AS anchor",
+        "int(id % 100) AS position",
+        "4 AS before",
+        "4 AS after",
+    )
+    lanes = substrings._in_lanes(anchors, n_texts=400, lane_rows=200).groupBy("lane", "is_crowded").count().collect()
+    crowded = [lane["count"] for lane in lanes if lane.is_crowded]
+    assert sum(lane["count"] for lane in lanes) == 40_000 and sum(crowded) == 8000 and max(crowded) <= 1000
+
+
+@pytest.mark.parametrize("slice_seeds", [2, 256])
+def test_a_crowded_passage_among_nulls_copies_and_shared_ids(spark, slice_seeds):
+    footer = prose(0, 20)
+    docs = [Document(number % 50, f"{prose(number % 7 + 1, number % 16)} {footer}") for number in range(60)]
+    docs += [*docs[:5], Document(None, footer), Document(60, None), Document(61, ""), Document(62, " \n")]
+    docs += [Document(63, "0 " * 80), Document(64, "0 " * 13), Document(-1, "1 " * 80)]
+    frame = frame_of(spark, docs)
+    trimmed = substrings.remove_repeats(frame, substrings.find_repeats(frame, slice_seeds=slice_seeds))
+    expected = Counter(trimmed_window_by_window(docs, 13))
+    assert rows_of(trimmed, "doc_id", "n_words", "n_removed", "kept_text") == expected
