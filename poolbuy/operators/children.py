@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from poolbuy.operators.frames import literal_rows
+
 # About how many rows one task gets, and how many of these may be the children of one parent.
 TASK_ROWS = 1_000_000
 LANE_ROWS = 100_000
@@ -15,9 +17,9 @@ LANE_ROWS = 100_000
 _PROBES_PER_LANE = 100
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """How many partitions ``rows`` need. Spark goes by compressed bytes, which says little of a task's memory."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions so many rows need. Spark goes by compressed bytes, which says little of a task's memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
 
 
 def distinct_with_parent(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
@@ -27,16 +29,10 @@ def distinct_with_parent(children: DataFrame, key: str, parents: DataFrame, pare
     null included, are dealt over several lanes by their ``key``, and the parent is sent to each. The number of lanes
     is an estimate, on which only the balance of the tasks depends.
     """
-    stride = max(1, LANE_ROWS // _PROBES_PER_LANE)
-    crowded = (
-        children.where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0)
-        .groupBy(F.col(parent_key).alias("_crowded"))
-        .agg(F.ceil(F.count("*") * stride / LANE_ROWS).alias("_lanes"))
-        .where("_lanes > 1")
-    )
+    n_children, crowded = _count_with_crowded(children, key, parent_key)
     lanes, is_crowded = F.coalesce("_lanes", F.lit(1)), F.col(parent_key).eqNullSafe(F.col("_crowded"))
     own_lane, every_lane = F.pmod(F.hash(key), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
-    tasks, by = tasks_for(children), [parent_key, "_lane"]
+    tasks, by = tasks_for(children.sparkSession, n_children), [parent_key, "_lane"]
     dealt, sent = (
         rows.join(F.broadcast(crowded), is_crowded, "left")
         .select(*rows.columns, lane.alias("_lane"))
@@ -44,3 +40,19 @@ def distinct_with_parent(children: DataFrame, key: str, parents: DataFrame, pare
         for rows, lane in ((children, own_lane), (parents, every_lane))
     )
     return dealt.distinct().join(sent, by, "left").select(*children.columns, *parents.drop(parent_key).columns)
+
+
+def _count_with_crowded(children: DataFrame, key: str, parent_key: str) -> tuple[int, DataFrame]:
+    """From one scan, the number of ``children``, and the ``_crowded`` parents with the ``_lanes`` that each needs."""
+    stride = max(1, LANE_ROWS // _PROBES_PER_LANE)
+    is_probe, total = F.pmod(F.xxhash64(key), F.lit(stride)) == 0, Observation()
+    crowded = (
+        children.groupBy(is_probe.alias("_is_probe"), F.when(is_probe, F.col(parent_key)).alias("_crowded"))
+        .count()
+        .observe(total, F.zeroifnull(F.sum("count")).alias("rows"))
+        .where("_is_probe")
+        .select("_crowded", F.ceil(F.col("count") * stride / LANE_ROWS).alias("_lanes"))
+        .where("_lanes > 1")
+    )
+    listed = literal_rows(children.sparkSession, crowded.collect(), crowded.schema)
+    return total.get["rows"], listed

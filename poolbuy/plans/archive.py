@@ -93,8 +93,10 @@ def _require_every_row_once(run: Run, table: Table) -> None:
     was written is shuffled. Where these differ, the rows are compared key by key.
     """
     totals = ("count(*)", "sum(CAST(digest AS decimal(20, 0)))")
-    expected = run.db[table].select(_digest(table)).repartition(tasks_for(run.db[table]), "digest").distinct()
-    written = union_all(run.read(name).select(_digest(table)) for name in (table.name, f"{table}_moved"))
+    parts = (table.name, f"{table}_moved")
+    tasks = tasks_for(run.db.spark, sum(rows for name in parts for rows in run.written[name].folders.values()))
+    expected = run.db[table].select(_digest(table)).repartition(tasks, "digest").distinct()
+    written = union_all(run.read(name).select(_digest(table)) for name in parts)
     if expected.selectExpr(*totals).first() != written.selectExpr(*totals).first():
         integrity.require_none(_unaccounted_rows(run, table))
 

@@ -114,6 +114,34 @@ def test_archiving_splits_each_large_table_in_one_shuffle(spark, messy, configur
         assert sum(step.startswith("Exchange") for step in way) == 1
 
 
+def test_archiving_scans_a_large_table_only_to_size_to_split_and_to_validate_it(spark, messy, monkeypatch):
+    rows_read, stored = spark.sparkContext.accumulator(0), Database.__getitem__
+    n_payments = Database.open(spark, messy)[PAYMENT].count()
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted(db, table):
+        return stored(db, table).mapInArrow(count_rows, table.schema) if table is PAYMENT else stored(db, table)
+
+    monkeypatch.setattr(Database, "__getitem__", counted)
+    archive.archive_finished_groupbuys(spark, messy)
+    assert rows_read.value == 3 * n_payments
+
+
+@pytest.mark.parametrize("n_items", [0, 3000])
+def test_children_with_null_keys_or_copies_all_count_toward_the_tasks(spark, monkeypatch, n_items):
+    monkeypatch.setattr(children, "TASK_ROWS", 50)
+    monkeypatch.setattr(children, "LANE_ROWS", 300)
+    items = spark.range(n_items).selectExpr("nullif(id % 900, 7) AS item", "nullif(id % 3, 0) AS parent")
+    parents = spark.range(2).selectExpr("id AS parent", "-id AS label")
+    joined = children.distinct_with_parent(items, "item", parents, "parent")
+    assert_same(joined, items.distinct().join(parents, "parent", "left").select("item", "parent", "label"))
+    assert not n_items or joined.rdd.getNumPartitions() == children.tasks_for(spark, n_items)
+
+
 @pytest.mark.parametrize("crowded", ["1", "NULL"])
 def test_the_children_of_a_crowded_parent_are_spread_over_the_tasks(spark, configure, monkeypatch, crowded):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
