@@ -75,16 +75,16 @@ def stream_trending_groupbuys(
     store = Store(spark, target)
     ranking = Window.partitionBy("window_start").orderBy(F.desc("buyer_count"), "groupbuy_id")
 
+    def leaders(counts: DataFrame) -> DataFrame:
+        rank_no = F.row_number().over(ranking).alias("rank_no")
+        return counts.select("window_start", rank_no, "groupbuy_id", "buyer_count").where(F.col("rank_no") <= top)
+
     def stage(updated: DataFrame) -> Tables:
-        # Counts only rise, so a new leader is an old one or has just been updated.
-        contenders = updated.unionByName(store.read(TRENDING).drop("rank_no")) if TRENDING in store else updated
-        leaders = (
-            contenders.groupBy("window_start", "groupbuy_id")
-            .agg(F.max("buyer_count").alias("buyer_count"))
-            .select("window_start", F.row_number().over(ranking).alias("rank_no"), "groupbuy_id", "buyer_count")
-            .where(F.col("rank_no") <= top)
-        )
-        return {TRENDING: leaders}
+        if TRENDING not in store:
+            return {TRENDING: leaders(updated)}
+        # Counts only rise, so a new leader is an old one or leads among the updated. Each task picks its own first.
+        contenders = leaders(updated).unionByName(store.read(TRENDING)).groupBy("window_start", "groupbuy_id")
+        return {TRENDING: leaders(contenders.agg(F.max("buyer_count").alias("buyer_count")))}
 
     publish_batches(buyers_per_window(read_stream(spark, source, ORDER, pace)), store, TRENDING, stage, pace, top=top)
     return store.read(TRENDING)

@@ -14,7 +14,7 @@ from poolbuy.streaming import groupbuys, orders, payments
 from poolbuy.streaming.runtime import NO_BATCH, Pace
 from poolbuy.views import jobs as views
 from tests import marketplace
-from tests.compare import assert_matches_sql, assert_same, query
+from tests.compare import assert_matches_sql, assert_same, plan_of, query
 from tests.failures import Stopped
 from tests.marketplace import january, rows_of
 
@@ -70,6 +70,27 @@ def test_result_is_the_same_over_shuffled_batches_and_stops(
     assert_matches_sql(job(spark, export, target, pace=FILE_BY_FILE), export, definition)
 
 
+def test_a_later_batch_shuffles_only_its_own_leaders_to_the_trending_list(spark, tmp_path, target, monkeypatch):
+    export, plans, stage = str(tmp_path / "export"), [], Store.stage
+
+    def note_and_stage(store, name, rows):
+        plans.append(plan_of(rows))
+        return stage(store, name, rows)
+
+    monkeypatch.setattr(Store, "stage", note_and_stage)
+    # Group buy 1 leads at first. It then gains a buyer and is overtaken, like 2, which gains none.
+    first = [(1, 1), (1, 2), (2, 1), (3, None), (None, 1)]
+    second = [(1, 1), (1, 3), *((groupbuy, member) for groupbuy in (3, 4, 5) for member in range(4))]
+    for batch, visits in enumerate([first, second]):
+        placed = [(100 * batch + place, *visit, 1, None, january(2)) for place, visit in enumerate(visits)]
+        marketplace.add_file(export, ORDER, rows_of(ORDER, *placed, *placed))
+        trending = groupbuys.stream_trending_groupbuys(spark, export, target, top=2, pace=FILE_BY_FILE)
+
+    assert_same(trending.select("rank_no", "groupbuy_id", "buyer_count"), [(1, 3, 4), (2, 4, 4)] * 4)
+    before_any_shuffle = plans[-1].partition("ExistingRDD")[0].rpartition("Exchange")[2]
+    assert "WindowGroupLimit" in before_any_shuffle
+
+
 def test_a_timely_payment_that_arrives_late_lifts_the_flag(spark, tmp_path, target):
     export = marketplace.write_export(tmp_path / "export", marketplace.handmade())
 
